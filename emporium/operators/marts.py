@@ -76,17 +76,19 @@ def fct_orders(
     items_agg: DataFrame,
     stg_payments: DataFrame,
     stg_reviews: DataFrame,
+    extra_customer_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every order row with its customer, item totals, payment totals and review.
 
     The three ``order_id`` joins are written together so they share one
     partitioning of the orders; the customer join, on another key, comes last.
-    Unmatched sides stay NULL.
+    Unmatched sides stay NULL. ``extra_customer_columns`` carries more
+    attributes of the joined customer record after the standard columns.
     """
     reviews = stg_reviews.select("order_id", "review_score", "has_review_comment", "review_answer_days")
     customers = stg_customers.select(
         "customer_id", "customer_unique_id", "customer_age_group",
-        "customer_city", "customer_state", "customer_segment",
+        "customer_city", "customer_state", "customer_segment", *extra_customer_columns,
     )
     joined = (
         stg_orders.join(items_agg, "order_id", "left")
@@ -94,7 +96,7 @@ def fct_orders(
         .join(reviews, "order_id", "left")
         .join(customers, "customer_id", "left")
     )
-    return joined.select(*FCT_ORDERS_COLUMNS)
+    return joined.select(*FCT_ORDERS_COLUMNS, *extra_customer_columns)
 
 
 def fct_order_items(
@@ -102,6 +104,7 @@ def fct_order_items(
     stg_orders: DataFrame,
     stg_products: DataFrame,
     stg_sellers: DataFrame,
+    extra_order_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every item row with its order, product and seller attributes and gross profit.
 
@@ -109,9 +112,11 @@ def fct_order_items(
     the product's cost and is NULL when either is missing. Products and
     sellers are catalog-sized; Spark broadcasts them when their measured size
     is below the broadcast threshold and shuffles otherwise.
+    ``extra_order_columns`` carries more attributes of the joined order row.
     """
     orders = stg_orders.select(
-        "order_id", "order_status", "purchase_date", "purchase_month", "is_delivered", "is_canceled"
+        "order_id", "order_status", "purchase_date", "purchase_month", "is_delivered", "is_canceled",
+        *extra_order_columns,
     )
     products = stg_products.select(
         "product_id", "product_category_name", "product_name", "product_brand", "cost",
@@ -124,7 +129,7 @@ def fct_order_items(
         .join(sellers, "seller_id", "left")
     )
     profit = F.round(F.col("net_item_revenue") - F.col("cost"), 2).cast(MONEY)
-    return joined.withColumn("gross_profit", profit).select(*FCT_ORDER_ITEMS_COLUMNS)
+    return joined.withColumn("gross_profit", profit).select(*FCT_ORDER_ITEMS_COLUMNS, *extra_order_columns)
 
 
 def dim_date(stg_orders: DataFrame) -> DataFrame:

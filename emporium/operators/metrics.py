@@ -59,12 +59,14 @@ def order_measures(fct_orders_df: DataFrame, *keys: str) -> DataFrame:
     return g.select(*keys, *ORDER_MEASURES)
 
 
-def item_measures(items: DataFrame, *keys: str) -> DataFrame:
+def item_measures(items: DataFrame, *keys: str, extra: dict | None = None) -> DataFrame:
     """Item rows, distinct orders, revenue, profit, margin and revenue per item per group.
 
-    An item without a cost adds revenue but no profit.
+    An item without a cost adds revenue but no profit. ``extra`` maps names
+    to more aggregate columns, placed after the keys.
     """
     g = items.groupBy(*keys).agg(
+        *[agg.alias(name) for name, agg in (extra or {}).items()],
         F.count(F.lit(1)).alias("items_sold"),
         F.count_distinct("order_id").alias("orders_count"),
         money_sum("net_item_revenue").alias("net_revenue"),
@@ -76,7 +78,7 @@ def item_measures(items: DataFrame, *keys: str) -> DataFrame:
             "avg_item_revenue": ratio("net_revenue", "items_sold"),
         }
     )
-    return g.select(*keys, *ITEM_MEASURES)
+    return g.select(*keys, *(extra or {}), *ITEM_MEASURES)
 
 
 def executive_overview(fct_orders_df: DataFrame) -> DataFrame:

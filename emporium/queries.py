@@ -243,3 +243,150 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_geolocation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zip prefixes whose rows disagree on city or state."""
     return quality.dq_geolocation_conflicts(_raw(spark, data_dir).geolocation)
+
+
+# --- further analyses -------------------------------------------------------
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered item measures per seller."""
+    return analytics.seller_performance(_wh(spark, data_dir).fct_order_items)
+
+
+def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows, orders, value and installments per payment type."""
+    return analytics.payment_type_mix(_raw(spark, data_dir).order_payments)
+
+
+def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores and low-score share per category."""
+    wh = _wh(spark, data_dir)
+    return analytics.category_review_scores(wh.fct_order_items, wh.raw.order_reviews)
+
+
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate and average delivery days per purchase month."""
+    return analytics.delivery_timeliness(_raw(spark, data_dir).shop_orders)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payments against its item revenue plus freight."""
+    wh = _wh(spark, data_dir)
+    return analytics.payment_reconciliation(wh.order_items_agg, wh.stg_order_payments)
+
+
+def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per person."""
+    return analytics.customer_rfm_segments(_wh(spark, data_dir).fct_customer_value)
+
+
+def category_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year revenue growth per category and month."""
+    return analytics.category_yoy_growth(metrics.monthly_category_performance(_wh(spark, data_dir).fct_order_items))
+
+
+def cumulative_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with running and year-to-date totals."""
+    return analytics.cumulative_monthly_revenue(metrics.monthly_sales(_wh(spark, data_dir).fct_orders))
+
+
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort revenue per month offset relative to the first month."""
+    wh = _wh(spark, data_dir)
+    return analytics.cohort_revenue_retention(wh.fct_orders, wh.fct_cohort_retention)
+
+
+def review_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review answer speed per month of review creation."""
+    return analytics.review_response_times(_wh(spark, data_dir).stg_order_reviews)
+
+
+def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered flows from seller state to customer state."""
+    from emporium.operators import marts
+
+    wh = _wh(spark, data_dir)
+    items = marts.fct_order_items(
+        wh.stg_order_items, wh.stg_orders, wh.stg_products, wh.stg_sellers, extra_order_columns=("customer_id",)
+    )
+    return analytics.state_to_state_flows(items, wh.stg_customers)
+
+
+def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories bought together in delivered orders."""
+    return analytics.category_pairs(_wh(spark, data_dir).fct_order_items)
+
+
+def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered item measures per discount band."""
+    return analytics.discount_band_performance(_wh(spark, data_dir).fct_order_items)
+
+
+def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's delivered orders numbered in time, with days since the previous."""
+    return analytics.customer_order_gaps(_wh(spark, data_dir).fct_orders)
+
+
+def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active persons and revenue, new versus returning."""
+    return analytics.new_vs_returning_monthly(_wh(spark, data_dir).fct_orders)
+
+
+def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling products per month, ties included."""
+    return analytics.top_products_by_month(_wh(spark, data_dir).fct_order_items)
+
+
+def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight relative to revenue per seller state."""
+    return analytics.freight_share_by_state(_wh(spark, data_dir).fct_order_items)
+
+
+def canceled_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue lost to cancellations per category."""
+    return analytics.canceled_revenue_by_category(_wh(spark, data_dir).fct_order_items)
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders and revenue by items per order."""
+    return analytics.order_size_distribution(_wh(spark, data_dir).fct_orders)
+
+
+def state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline order measures per customer state."""
+    return analytics.state_sales(_wh(spark, data_dir).fct_orders)
+
+
+def zip_geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders and revenue per customer zip prefix with coordinates."""
+    from emporium.operators import marts
+
+    wh = _wh(spark, data_dir)
+    orders = marts.fct_orders(
+        wh.stg_orders, wh.stg_customers, wh.order_items_agg, wh.stg_order_payments, wh.stg_order_reviews,
+        extra_customer_columns=("customer_zip_code_prefix",),
+    )
+    return analytics.zip_geo_sales(orders, wh.stg_geolocation)
+
+
+# --- approximate answers and models -----------------------------------------
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct persons with a delivered order per month."""
+    return approx.approx_distinct_customers_by_month(_wh(spark, data_dir).fct_orders)
+
+
+def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate order revenue percentiles per month."""
+    return approx.approx_order_value_percentiles(_wh(spark, data_dir).fct_orders)
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding a large share of delivered item rows."""
+    return approx.approx_top_products(_wh(spark, data_dir).fct_order_items)
+
+
+def revenue_seasonality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend plus month-of-year model of monthly revenue."""
+    return seasonality.revenue_seasonality_model(metrics.monthly_sales(_wh(spark, data_dir).fct_orders))
