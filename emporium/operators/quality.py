@@ -17,7 +17,7 @@ from emporium.sources.raw import RawTables
 from emporium.sources.schemas import GRAIN_KEYS
 
 
-def _unpivot(one_row: DataFrame) -> DataFrame:
+def unpivot_counts(one_row: DataFrame) -> DataFrame:
     """Turn a one-row frame of named counts into (check_name, value) rows, in column order."""
     pairs = F.array(
         *[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("value")) for c in one_row.columns]
@@ -78,7 +78,7 @@ def dq_grain_counts(raw: RawTables) -> DataFrame:
             _distinct_key(("zip_code_prefix",)).alias("geolocation_distinct_zip_code_prefix"),
         ),
     ]
-    return _union([_unpivot(r) for r in reports])
+    return _union([unpivot_counts(r) for r in reports])
 
 
 # --- orphans --------------------------------------------------------------
@@ -107,7 +107,7 @@ def dq_orphans(raw: RawTables) -> DataFrame:
         _orphan_count(raw.order_items, "product_id", raw.products, "product_id", "order_items_without_product"),
         _orphan_count(raw.order_items, "seller_id", raw.sellers, "seller_id", "order_items_without_seller"),
     ]
-    return _union([_unpivot(c) for c in checks])
+    return _union([unpivot_counts(c) for c in checks])
 
 
 # --- status distribution --------------------------------------------------
@@ -125,7 +125,7 @@ def dq_status_distribution(raw: RawTables) -> DataFrame:
 # --- money checks ---------------------------------------------------------
 
 
-def _money_conditions() -> dict[str, list[tuple[str, Column]]]:
+def money_conditions() -> dict[str, list[tuple[str, Column]]]:
     """The twelve money checks per table, as (check_name, failing-row predicate)."""
     c = F.col
     return {
@@ -150,7 +150,7 @@ def _money_conditions() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
-def _date_conditions() -> list[tuple[str, Column]]:
+def date_conditions() -> list[tuple[str, Column]]:
     """The four lifecycle-order checks; equal times and NULLs pass."""
     c = F.col
     purchase = c("order_purchase_timestamp")
@@ -164,18 +164,18 @@ def _date_conditions() -> list[tuple[str, Column]]:
 
 def item_money_checks(items: DataFrame) -> DataFrame:
     """The six item money checks as one row of counts."""
-    return items.agg(*[count_if(cond).alias(name) for name, cond in _money_conditions()["order_items"]])
+    return items.agg(*[count_if(cond).alias(name) for name, cond in money_conditions()["order_items"]])
 
 
 def dq_money(raw: RawTables) -> DataFrame:
     """Counts of missing and out-of-range money values (12 checks)."""
-    conds = _money_conditions()
+    conds = money_conditions()
     frames = [
         item_money_checks(raw.order_items),
         raw.order_payments.agg(*[count_if(cond).alias(n) for n, cond in conds["order_payments"]]),
         raw.products.agg(*[count_if(cond).alias(n) for n, cond in conds["products"]]),
     ]
-    return _union([_unpivot(f) for f in frames])
+    return _union([unpivot_counts(f) for f in frames])
 
 
 # --- dates ----------------------------------------------------------------
@@ -196,7 +196,7 @@ def dq_date_range(raw: RawTables) -> DataFrame:
 
 def dq_date_logic(raw: RawTables) -> DataFrame:
     """Counts of order rows whose lifecycle timestamps are strictly out of order (4 checks)."""
-    return _unpivot(raw.shop_orders.agg(*[count_if(cond).alias(n) for n, cond in _date_conditions()]))
+    return unpivot_counts(raw.shop_orders.agg(*[count_if(cond).alias(n) for n, cond in date_conditions()]))
 
 
 # --- the combined report --------------------------------------------------
@@ -256,13 +256,13 @@ def _failing(df: DataFrame, table: str, checks: list[tuple[str, Column]], key1:
 
 def dq_failing_rows(raw: RawTables) -> DataFrame:
     """Flag each raw row failing a money or date-order check: one row per failure."""
-    conds = _money_conditions()
+    conds = money_conditions()
     return _union(
         [
             _failing(raw.order_items, "order_items", conds["order_items"], "order_id", "order_item_id"),
             _failing(raw.order_payments, "order_payments", conds["order_payments"], "order_id", "payment_sequential"),
             _failing(raw.products, "products", conds["products"], "product_id", None),
-            _failing(raw.shop_orders, "shop_orders", _date_conditions(), "order_id", None),
+            _failing(raw.shop_orders, "shop_orders", date_conditions(), "order_id", None),
         ]
     )
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, dashboard, metrics, quality, seasonality
+from emporium.operators import analytics, approx, dashboard, marts, metrics, quality, seasonality
+from emporium.plans import refresh
 from emporium.plans.warehouse import Warehouse
-from emporium.sources.raw import RawTables
+from emporium.session import store_root
+from emporium.sources.raw import RawTables, table_path
+from emporium.streaming import jobs as streaming
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -303,8 +306,6 @@ def review_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_to_state_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered flows from seller state to customer state."""
-    from emporium.operators import marts
-
     wh = _wh(spark, data_dir)
     items = marts.fct_order_items(
         wh.stg_order_items, wh.stg_orders, wh.stg_products, wh.stg_sellers, extra_order_columns=("customer_id",)
@@ -359,8 +360,6 @@ def state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered orders and revenue per customer zip prefix with coordinates."""
-    from emporium.operators import marts
-
     wh = _wh(spark, data_dir)
     orders = marts.fct_orders(
         wh.stg_orders, wh.stg_customers, wh.order_items_agg, wh.stg_order_payments, wh.stg_order_reviews,
@@ -390,3 +389,85 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_seasonality_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend plus month-of-year model of monthly revenue."""
     return seasonality.revenue_seasonality_model(metrics.monthly_sales(_wh(spark, data_dir).fct_orders))
+
+
+# --- stored jobs ------------------------------------------------------------
+
+
+def raw_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the eight exports with declared schemas into typed tables."""
+    return refresh.raw_file_load(spark, data_dir, store_root(spark, data_dir, "raw_file_load"))
+
+
+def raw_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each raw table as raw_<table>, replacing earlier contents."""
+    return refresh.raw_table_refresh(_raw(spark, data_dir), store_root(spark, data_dir, "raw_table_refresh"))
+
+
+def keyed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw tables bucketed by their join keys."""
+    return refresh.keyed_layout(_raw(spark, data_dir), store_root(spark, data_dir, "keyed_layout"))
+
+
+def layered_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the staging and mart relations as named views."""
+    return refresh.layered_views(_wh(spark, data_dir))
+
+
+def mart_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the five marts, the facts split by purchase month."""
+    return refresh.mart_export(_wh(spark, data_dir), store_root(spark, data_dir, "mart_export"))
+
+
+def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the five marts."""
+    return refresh.mart_build(_wh(spark, data_dir), store_root(spark, data_dir, "mart_build"))
+
+
+def metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and store the eight metric result sets."""
+    return refresh.metrics_refresh(_wh(spark, data_dir), store_root(spark, data_dir, "metrics_refresh"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute and store the ten dashboard datasets."""
+    return refresh.dashboard_refresh(_wh(spark, data_dir), store_root(spark, data_dir, "dashboard_refresh"))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and store all 40 raw-layer checks."""
+    return refresh.data_quality_job(_raw(spark, data_dir), store_root(spark, data_dir, "data_quality_report"))
+
+
+def dq_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return one row per failed money or date-order check."""
+    return refresh.failing_rows_job(_raw(spark, data_dir), store_root(spark, data_dir, "dq_failing_rows"))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw files to dashboard tables; returns the stored overview."""
+    return refresh.full_refresh(spark, data_dir, store_root(spark, data_dir, "full_refresh"))
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def streaming_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-order status state kept while order rows stream in."""
+    root = store_root(spark, data_dir, "streaming_order_status")
+    streaming.run_order_status(spark, table_path(data_dir, "shop_orders"), root)
+    return streaming.current_order_status(spark, f"{root}/order_status_updates")
+
+
+def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running delivered item sales per month while item rows stream in."""
+    root = store_root(spark, data_dir, "streaming_monthly_sales")
+    streaming.run_monthly_sales(spark, table_path(data_dir, "order_items"), _raw(spark, data_dir).shop_orders, root)
+    return streaming.stored_monthly_sales(spark, root)
+
+
+def streaming_item_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running item money check counts while item rows stream in."""
+    root = store_root(spark, data_dir, "streaming_item_quality")
+    streaming.run_item_quality(spark, table_path(data_dir, "order_items"), root)
+    return streaming.stored_item_quality(spark, root)
