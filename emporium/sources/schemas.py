@@ -7,55 +7,72 @@ are from their documented grain.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DecimalType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
-# Spark DDL for each raw table, in column order.
-RAW_DDL = {
-    "shop_orders": (
-        "order_id string, customer_id string, order_status string, "
-        "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
-        "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
-        "order_estimated_delivery_date timestamp_ntz"
-    ),
-    "order_items": (
-        "order_id string, order_item_id int, product_id string, seller_id string, "
-        "shipping_limit_date timestamp_ntz, price decimal(12,2), freight_value decimal(12,2), "
-        "discount_rate decimal(8,4)"
-    ),
-    "order_payments": (
-        "order_id string, payment_sequential int, payment_type string, "
-        "payment_installments int, payment_value decimal(12,2)"
-    ),
-    "order_reviews": (
-        "review_id string, order_id string, review_score int, review_comment_title string, "
-        "review_comment_message string, review_creation_date timestamp_ntz, "
-        "review_answer_timestamp timestamp_ntz"
-    ),
-    "customers": (
-        "customer_id string, customer_unique_id string, customer_name string, "
-        "customer_gender string, customer_age int, customer_zip_code_prefix string, "
-        "customer_city string, customer_state string, customer_segment string"
-    ),
-    "products": (
-        "product_id string, product_category_name string, product_name string, "
-        "product_brand string, product_weight_g decimal(12,2), product_length_cm decimal(12,2), "
-        "product_height_cm decimal(12,2), product_width_cm decimal(12,2), cost decimal(12,2), "
-        "price decimal(12,2)"
-    ),
-    "sellers": (
-        "seller_id string, seller_company_name string, seller_contact_name string, "
-        "seller_contact_gender string, seller_contact_age int, seller_zip_code_prefix string, "
-        "seller_city string, seller_state string"
-    ),
-    "geolocation": (
-        "zip_code_prefix string, geolocation_lat decimal(12,8), geolocation_lng decimal(12,8), "
-        "geolocation_city string, geolocation_state string"
-    ),
+_TYPES = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "timestamp_ntz": TimestampNTZType(),
+    "money": DecimalType(12, 2),
+    "rate": DecimalType(8, 4),
+    "coord": DecimalType(12, 8),
 }
 
-RAW_TABLES = tuple(RAW_DDL)
+# Columns of each raw table, in order, with their declared types.
+RAW_COLUMNS = {
+    "shop_orders": [
+        ("order_id", "string"), ("customer_id", "string"), ("order_status", "string"),
+        ("order_purchase_timestamp", "timestamp_ntz"), ("order_approved_at", "timestamp_ntz"),
+        ("order_delivered_carrier_date", "timestamp_ntz"), ("order_delivered_customer_date", "timestamp_ntz"),
+        ("order_estimated_delivery_date", "timestamp_ntz"),
+    ],
+    "order_items": [
+        ("order_id", "string"), ("order_item_id", "int"), ("product_id", "string"), ("seller_id", "string"),
+        ("shipping_limit_date", "timestamp_ntz"), ("price", "money"), ("freight_value", "money"),
+        ("discount_rate", "rate"),
+    ],
+    "order_payments": [
+        ("order_id", "string"), ("payment_sequential", "int"), ("payment_type", "string"),
+        ("payment_installments", "int"), ("payment_value", "money"),
+    ],
+    "order_reviews": [
+        ("review_id", "string"), ("order_id", "string"), ("review_score", "int"),
+        ("review_comment_title", "string"), ("review_comment_message", "string"),
+        ("review_creation_date", "timestamp_ntz"), ("review_answer_timestamp", "timestamp_ntz"),
+    ],
+    "customers": [
+        ("customer_id", "string"), ("customer_unique_id", "string"), ("customer_name", "string"),
+        ("customer_gender", "string"), ("customer_age", "int"), ("customer_zip_code_prefix", "string"),
+        ("customer_city", "string"), ("customer_state", "string"), ("customer_segment", "string"),
+    ],
+    "products": [
+        ("product_id", "string"), ("product_category_name", "string"), ("product_name", "string"),
+        ("product_brand", "string"), ("product_weight_g", "money"), ("product_length_cm", "money"),
+        ("product_height_cm", "money"), ("product_width_cm", "money"), ("cost", "money"), ("price", "money"),
+    ],
+    "sellers": [
+        ("seller_id", "string"), ("seller_company_name", "string"), ("seller_contact_name", "string"),
+        ("seller_contact_gender", "string"), ("seller_contact_age", "int"), ("seller_zip_code_prefix", "string"),
+        ("seller_city", "string"), ("seller_state", "string"),
+    ],
+    "geolocation": [
+        ("zip_code_prefix", "string"), ("geolocation_lat", "coord"), ("geolocation_lng", "coord"),
+        ("geolocation_city", "string"), ("geolocation_state", "string"),
+    ],
+}
+
+RAW_TABLES = tuple(RAW_COLUMNS)
 
-RAW_SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in RAW_DDL.items()}
+RAW_SCHEMAS: dict[str, StructType] = {
+    name: StructType([StructField(c, _TYPES[t], True) for c, t in cols]) for name, cols in RAW_COLUMNS.items()
+}
 
 # The documented grain of each table (what one row should stand for).
 GRAIN_KEYS = {
