@@ -18,6 +18,19 @@ from pyspark.sql.types import StructType
 from emporium.sources.schemas import MULTILINE_TEXT_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 
+# CSV dialect of the exports: a header line, double quotes escaped by
+# doubling, ``\N`` for a missing value (so an empty quoted string stays an
+# empty string), spaces kept, and zone-less timestamps with microseconds.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
 class SchemaMismatchError(ValueError):
     """A raw export does not have the declared columns and types."""
 
@@ -51,17 +64,7 @@ def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parque
         check_schema(name, spark.read.parquet(path).schema, schema)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        reader = (
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("escape", '"')
-            # Keep an empty quoted string distinct from a missing value.
-            .option("nullValue", "\\N")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        )
+        reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
         if name in MULTILINE_TEXT_TABLES:
             reader = reader.option("multiLine", True)
         return reader.csv(path)
