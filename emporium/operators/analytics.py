@@ -25,7 +25,7 @@ from emporium.functions.expressions import (
 )
 from emporium.operators import metrics
 from emporium.operators.marts import canceled, delivered
-from emporium.operators.ranking import attach_scalars, count_lower, quintile_score
+from emporium.operators.ranking import attach_scalars, lower_counts, quintile_score
 
 # Discount bands: label and the (exclusive lower, inclusive upper) bounds of
 # the rate; 'none' is exactly 0, rates outside 0..1 are 'invalid' and NULL is
@@ -461,12 +461,14 @@ def customer_rfm_segments(fct_customer_value_df: DataFrame) -> DataFrame:
         F.col("orders_count").alias("frequency"),
         F.col("net_revenue").alias("monetary"),
     )
-    ranked = count_lower(base, "recency_days", "_r", descending=True)
-    ranked = count_lower(ranked, "frequency", "_f")
-    ranked = count_lower(ranked, "monetary", "_m")
-    r = quintile_score("_r", "_r_total")
-    f = quintile_score("_f", "_f_total")
-    m = quintile_score("_m", "_m_total")
+    ranked = lower_counts(
+        base,
+        "customer_unique_id",
+        {"_r": ("recency_days", True), "_f": ("frequency", False), "_m": ("monetary", False)},
+    )
+    r = quintile_score("_r", "rows_total")
+    f = quintile_score("_f", "rows_total")
+    m = quintile_score("_m", "rows_total")
     return ranked.select(
         "customer_unique_id", "recency_days", "frequency", "monetary",
         r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),

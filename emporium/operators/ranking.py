@@ -1,24 +1,30 @@
 """Exact global ranks without funnelling all rows through one task.
 
 A window with an ``orderBy`` but no ``partitionBy`` sorts every row in a
-single task. The helpers here compute the same "number of rows with a
-strictly lower value" by
-
-1. collapsing the input to its distinct values with their row counts,
-2. cutting the value range into buckets at approximate quantiles, so each
-   bucket holds a similar number of distinct values,
-3. ranking inside each bucket with a partitioned window, and
-4. adding the row counts of all lower buckets, taken from a table with one
-   row per bucket.
-
-Only the bucket boundaries (one number per bucket) reach the driver.
+single task. ``lower_counts`` computes the same "number of rows with a
+strictly lower value" for several columns at once:
+
+1. the rows are unpivoted to (id, measure, value) and collapsed to the
+   distinct values of each measure with their row counts;
+2. each measure's value range is cut into buckets at approximate quantiles
+   (an aggregate, so the bounds never leave the cluster), giving buckets of
+   similar size;
+3. values are ranked inside each bucket with a window partitioned by
+   (measure, bucket), and the row counts of all lower buckets are added from
+   a table with one row per bucket;
+4. the counts are joined back to the ids and pivoted to one row per id.
+
+Only bounded tables (one row per measure, or per measure and bucket) are
+broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY = "decimal(38,6)"  # common type for the ranked values (ints, counts, money)
+
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row aggregate to every row of ``df``.
@@ -28,59 +34,66 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(one_row))
 
 
-def _bucket_count(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _buckets(df: DataFrame) -> int:
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def count_lower(df: DataFrame, value: str, out: str, descending: bool = False) -> DataFrame:
-    """Add ``out``: the number of rows of ``df`` whose ``value`` is strictly lower.
+def lower_counts(df: DataFrame, id_col: str, measures: dict[str, tuple[str, bool]]) -> DataFrame:
+    """Add ``<name>`` = rows of ``df`` with a strictly lower value, per measure, and ``rows_total``.
 
-    With ``descending`` the order is reversed (strictly greater values are
-    counted). NULL is treated as lower than any value (greater, when
-    descending), matching how the scores rank missing values.
-    Also adds ``<out>_total``, the number of rows of ``df``.
+    ``measures`` maps an output name to (column, descending). With
+    ``descending`` strictly greater values are counted. NULL ranks below
+    every value (above, when descending). ``id_col`` must be unique.
     """
-    spark = df.sparkSession
-    v = F.col(value)
-    key = (-v if descending else v).alias("_key")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("_m"),
+                ((-F.col(c)) if desc else F.col(c)).cast(KEY).alias("_v"),
+            )
+            for name, (c, desc) in measures.items()
+        ]
+    )
+    long = df.select(id_col, F.inline(pairs))
+    counts = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
-    buckets = _bucket_count(spark)
-    probs = [i / buckets for i in range(1, buckets)]
+    n_buckets = _buckets(df)
+    probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
     bounds = (
-        counts.where(F.col("_key").isNotNull())
-        .select(F.col("_key").cast("double").alias("_key"))
-        .approxQuantile("_key", probs, 0.001)
-        if probs
-        else []
+        counts.where(F.col("_v").isNotNull())
+        .groupBy("_m")
+        .agg(F.percentile_approx(F.col("_v").cast("double"), probs, 10_000).alias("_bounds"))
     )
-    bounds = sorted(set(bounds))
-    edge = F.array(*[F.lit(b) for b in bounds]) if bounds else F.array().cast("array<double>")
-    bucket = F.when(F.col("_key").isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(edge, lambda b: b < F.col("_key").cast("double")))
+    # One row per measure: bounded by the number of measures.
+    with_bounds = counts.join(F.broadcast(bounds), "_m", "left")
+    bucket = F.when(F.col("_v").isNull(), F.lit(-1)).otherwise(
+        F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < F.col("_v").cast("double")))
     )
-    counts = counts.withColumn("_bucket", bucket)
-
-    in_bucket = Window.partitionBy("_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    local = counts.withColumn("_local", F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)))
+    counts = with_bounds.select("_m", "_v", "_n", bucket.alias("_b"))
 
-    per_bucket = counts.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    # At most one row per bucket: this table is small by construction.
+    below = Window.partitionBy("_m", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_local", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    per_bucket = counts.groupBy("_m", "_b").agg(F.sum("_n").alias("_bn"))
+    earlier = Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per measure and bucket: bounded by measures x buckets.
     offsets = per_bucket.select(
-        "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bucket_n").over(everything).alias("_total"),
+        "_m",
+        "_b",
+        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_bn").over(Window.partitionBy("_m")).alias("_total"),
+    )
+    ranked = local.join(F.broadcast(offsets), ["_m", "_b"]).select(
+        F.col("_m").alias("_rm"),
+        F.col("_v").alias("_rv"),
+        (F.col("_local") + F.col("_offset")).alias("_lower"),
+        F.col("_total"),
     )
-    ranked = local.join(F.broadcast(offsets), "_bucket").select(
-        F.col("_key").alias("_rank_key"),
-        (F.col("_local") + F.col("_offset")).cast("bigint").alias(out),
-        F.col("_total").cast("bigint").alias(f"{out}_total"),
+    back = long.join(ranked, (long["_m"] == ranked["_rm"]) & long["_v"].eqNullSafe(ranked["_rv"]))
+    wide = back.groupBy(id_col).agg(
+        *[F.max(F.when(F.col("_m") == name, F.col("_lower"))).cast("bigint").alias(name) for name in measures],
+        F.max("_total").cast("bigint").alias("rows_total"),
     )
-    keyed = df.withColumn("_key", -v if descending else v)
-    joined = keyed.join(ranked, F.col("_key").eqNullSafe(F.col("_rank_key")))
-    return joined.drop("_key", "_rank_key")
+    return df.join(wide, id_col)
 
 
 def quintile_score(lower: Column | str, total: Column | str) -> Column:

@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.operators import dashboard, metrics, quality
+from emporium.operators import dashboard, marts, metrics, quality
 from emporium.plans.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehouse
 from emporium.sources.raw import RawTables
 from emporium.sources.schemas import LAYOUT_KEYS, RAW_TABLES
@@ -24,6 +24,7 @@ from emporium.sources.store import (
     replace_bucketed_table,
     replace_partitions,
     replace_table,
+    replace_tables,
     row_count,
 )
 
@@ -97,10 +98,12 @@ DASHBOARD_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
 
 
 def _store_sets(wh: Warehouse, sets: dict[str, Callable[[Warehouse], DataFrame]], folder: str, label: str) -> DataFrame:
-    counts = []
-    for name, build in sets.items():
-        stored = replace_table(build(wh), f"{folder}/{name}")
-        counts.append(row_count(stored, **{label: name}).withColumnRenamed("rows", "row_count"))
+    frames = {f"{folder}/{name}": build(wh) for name, build in sets.items()}
+    stored = replace_tables(frames)
+    counts = [
+        row_count(stored[f"{folder}/{name}"], **{label: name}).withColumnRenamed("rows", "row_count")
+        for name in sets
+    ]
     return _union(counts)
 
 
@@ -114,11 +117,13 @@ def raw_file_load(spark: SparkSession, data_dir: str, target: str, fmt: str = "p
     exactly as read. Returns one row per table with the rows loaded.
     """
     raw = RawTables.read(spark, data_dir, fmt)
-    counts = []
-    for name, df in raw.items():
-        stored = replace_table(df, f"{target}/{name}")
-        counts.append(row_count(stored, table_name=name).withColumnRenamed("rows", "rows_loaded"))
-    return _union(counts)
+    stored = replace_tables({f"{target}/{name}": df for name, df in raw.items()})
+    return _union(
+        [
+            row_count(stored[f"{target}/{name}"], table_name=name).withColumnRenamed("rows", "rows_loaded")
+            for name in RAW_TABLES
+        ]
+    )
 
 
 def raw_table_refresh(raw: RawTables, target: str) -> DataFrame:
@@ -126,13 +131,14 @@ def raw_table_refresh(raw: RawTables, target: str) -> DataFrame:
 
     Returns rows and columns read back from each stored table.
     """
+    stored = replace_tables({f"{target}/raw_{name}": df for name, df in raw.items()})
     counts = []
-    for name, df in raw.items():
-        stored = replace_table(df, f"{target}/raw_{name}")
+    for name in RAW_TABLES:
+        table = stored[f"{target}/raw_{name}"]
         counts.append(
-            row_count(stored, table_name=name)
+            row_count(table, table_name=name)
             .withColumnRenamed("rows", "rows_stored")
-            .withColumn("columns_stored", F.lit(len(stored.columns)))
+            .withColumn("columns_stored", F.lit(len(table.columns)))
         )
     return _union(counts)
 
@@ -180,8 +186,32 @@ def layered_views(wh: Warehouse) -> DataFrame:
 
 
 def mart_build(wh: Warehouse, target: str) -> DataFrame:
-    """Store the five marts under ``target``, replacing earlier versions."""
-    return _store_sets(wh, {m: (lambda w, m=m: w.relation(m)) for m in MART_RELATIONS}, target, "mart_name")
+    """Store the five marts under ``target``, replacing earlier versions.
+
+    The two facts and the calendar are written first; the customer-value and
+    cohort marts are then derived from the stored order fact, so its joins
+    run once and the later marts start from a cut lineage.
+    """
+    first = {name: wh.relation(name) for name in ("fct_orders", "fct_order_items", "dim_date")}
+    replace_tables({f"{target}/{name}": df for name, df in first.items()})
+    orders = read_table(read_table_session(wh), f"{target}/fct_orders")
+    second = {
+        "fct_customer_value": marts.fct_customer_value(orders),
+        "fct_cohort_retention": marts.fct_cohort_retention(marts.cohort_activity(orders)),
+    }
+    replace_tables({f"{target}/{name}": df for name, df in second.items()})
+    likes = {**first, **second}
+    return _union(
+        [
+            row_count(read_table(read_table_session(wh), f"{target}/{name}", likes[name]), mart_name=name)
+            .withColumnRenamed("rows", "row_count")
+            for name in MART_RELATIONS
+        ]
+    )
+
+
+def read_table_session(wh: Warehouse) -> SparkSession:
+    return wh.raw.shop_orders.sparkSession
 
 
 def metrics_refresh(wh: Warehouse, target: str) -> DataFrame:
@@ -227,9 +257,14 @@ def mart_export(wh: Warehouse, target: str) -> DataFrame:
 
 def data_quality_job(raw: RawTables, target: str) -> DataFrame:
     """Store the 40-check report, the status distribution and the date range; return the stored report."""
-    replace_table(quality.dq_status_distribution(raw), f"{target}/dq_status_distribution")
-    replace_table(quality.dq_date_range(raw), f"{target}/dq_date_range")
-    return replace_table(quality.data_quality_report(raw), f"{target}/data_quality_report")
+    stored = replace_tables(
+        {
+            f"{target}/dq_status_distribution": quality.dq_status_distribution(raw),
+            f"{target}/dq_date_range": quality.dq_date_range(raw),
+            f"{target}/data_quality_report": quality.data_quality_report(raw),
+        }
+    )
+    return stored[f"{target}/data_quality_report"]
 
 
 def failing_rows_job(raw: RawTables, target: str) -> DataFrame:
@@ -253,8 +288,10 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str = "parq
     data_quality_job(raw, f"{root}/quality")
     mart_build(Warehouse(raw), f"{root}/marts")
     marts_wh = StoredMarts(spark, f"{root}/marts", raw)
-    metrics_refresh(marts_wh, f"{root}/metrics")
-    dashboard_refresh(marts_wh, f"{root}/dashboard")
+    # Metrics and dashboard datasets only read the stored marts: store them together.
+    sets = {f"metrics/{k}": v for k, v in METRIC_SETS.items()}
+    sets.update({f"dashboard/{k}": v for k, v in DASHBOARD_SETS.items()})
+    _store_sets(marts_wh, sets, root, "result_set")
     return read_table(spark, f"{root}/metrics/executive_overview")
 
 

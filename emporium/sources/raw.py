@@ -56,12 +56,33 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         )
 
 
+# Exports already checked in this process, keyed by path and file listing, so
+# that repeated queries over an unchanged local export skip the footer read.
+_CHECKED: set[tuple] = set()
+
+
+def _local_signature(path: str) -> tuple | None:
+    """Names, sizes and modification times of a local export, or None when not local."""
+    if not os.path.exists(path):
+        return None
+    if os.path.isfile(path):
+        st = os.stat(path)
+        return ((path, st.st_size, st.st_mtime_ns),)
+    with os.scandir(path) as it:
+        return tuple(sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in it if e.is_file()))
+
+
 def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw export with its declared schema, failing on a mismatch."""
     schema = RAW_SCHEMAS[name]
     if fmt == "parquet":
-        # Reading the footer is enough to compare the schema; no rows are scanned.
-        check_schema(name, spark.read.parquet(path).schema, schema)
+        signature = _local_signature(path)
+        key = (name, path, signature)
+        if signature is None or key not in _CHECKED:
+            # Reading the footer is enough to compare the schema; no rows are scanned.
+            check_schema(name, spark.read.parquet(path).schema, schema)
+            if signature is not None:
+                _CHECKED.add(key)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")

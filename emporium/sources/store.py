@@ -8,9 +8,15 @@ executor's partial files never become visible.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Independent writes submitted at once; Spark schedules their tasks side by
+# side, so small result sets do not leave the cluster idle between jobs.
+CONCURRENT_WRITES = 4
+
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` to ``path`` as Parquet, replacing any earlier content, and return the stored table."""
@@ -21,6 +27,15 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return read_table(df.sparkSession, path, df)
 
 
+def replace_tables(frames: dict[str, DataFrame], workers: int = CONCURRENT_WRITES) -> dict[str, DataFrame]:
+    """Write several independent tables (path -> DataFrame) concurrently; return the stored tables."""
+    if len(frames) <= 1 or workers <= 1:
+        return {path: replace_table(df, path) for path, df in frames.items()}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {path: pool.submit(replace_table, df, path) for path, df in frames.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a stored table; with ``like``, restore its schema and column order exactly."""
     if like is None:

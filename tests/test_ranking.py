@@ -2,31 +2,32 @@
 
 from decimal import Decimal as D
 
-from emporium.operators.ranking import count_lower, quintile_score
+from emporium.operators.ranking import lower_counts, quintile_score
 
 
-def brute(values, descending=False):
+def brute_lower(values, descending=False):
     out = []
     for v in values:
-        if descending:
-            lower = sum(1 for w in values if (v is None and False) or (v is not None and (w is None or w > v)))
+        if v is None:
+            out.append(0)
+        elif descending:
+            out.append(sum(1 for w in values if w is None or w > v))
         else:
-            lower = sum(1 for w in values if v is not None and (w is None or w < v))
-        out.append(lower)
+            out.append(sum(1 for w in values if w is None or w < v))
     return out
 
 
-def test_count_lower_matches_brute_force(spark):
+def test_lower_counts_match_brute_force(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     try:
-        values = [D("5.00"), D("1.00"), None, D("5.00"), D("3.50"), D("-2.00"), None, D("9.99"), D("3.50"), D("0.00")] * 3
-        df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v decimal(12,2)")
-        got = {r["id"]: r["lo"] for r in count_lower(df, "v", "lo").collect()}
-        assert [got[i] for i in range(len(values))] == brute(values)
-        got_desc = {r["id"]: r["lo"] for r in count_lower(df, "v", "lo", descending=True).collect()}
-        assert [got_desc[i] for i in range(len(values))] == brute(values, descending=True)
-        totals = {r["lo_total"] for r in count_lower(df, "v", "lo").collect()}
-        assert totals == {len(values)}
+        money = [D("5.00"), D("1.00"), None, D("5.00"), D("3.50"), D("-2.00"), None, D("9.99"), D("3.50"), D("0.00")] * 3
+        days = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3] * 3
+        rows = [(i, m, d) for i, (m, d) in enumerate(zip(money, days))]
+        df = spark.createDataFrame(rows, "id int, money decimal(12,2), days int")
+        out = lower_counts(df, "id", {"m": ("money", False), "d": ("days", True)})
+        got = {r["id"]: (r["m"], r["d"], r["rows_total"]) for r in out.collect()}
+        want_m, want_d = brute_lower(money), brute_lower(days, descending=True)
+        assert [got[i] for i in range(len(rows))] == [(a, b, len(rows)) for a, b in zip(want_m, want_d)]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
