@@ -195,22 +195,30 @@ def category_yoy_growth(monthly_category_df: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_month(fct_order_items_df: DataFrame, top: int = TOP_PRODUCTS_PER_MONTH) -> DataFrame:
+def top_products_by_month(
+    fct_order_items_df: DataFrame, stg_products: DataFrame, top: int = TOP_PRODUCTS_PER_MONTH
+) -> DataFrame:
     """The ``top`` products by delivered revenue in each month, ties included.
 
     The rank filter lets Spark keep only each month's leading products on
-    the map side before the exchange.
+    the map side before the exchange. The name is looked up afterwards for
+    the few products kept: every listing of a sold product joins to each of
+    its item rows, so the largest name over the month's rows is the largest
+    name over the product's listings.
     """
     rows = delivered(fct_order_items_df).where(
         F.col("purchase_month").isNotNull() & F.col("product_id").isNotNull()
     )
     g = rows.groupBy("purchase_month", "product_id").agg(
-        F.max("product_name").alias("product_name"),
         money_sum("net_item_revenue").alias("net_revenue"),
         F.count(F.lit(1)).alias("items_sold"),
     ).where(F.col("net_revenue").isNotNull())
     rank = F.rank().over(Window.partitionBy("purchase_month").orderBy(F.col("net_revenue").desc()))
-    return g.withColumn("product_rank", rank.cast("int")).where(F.col("product_rank") <= top)
+    leaders = g.withColumn("product_rank", rank.cast("int")).where(F.col("product_rank") <= top)
+    names = stg_products.groupBy("product_id").agg(F.max("product_name").alias("product_name"))
+    return leaders.join(names, "product_id", "left").select(
+        "purchase_month", "product_id", "product_name", "net_revenue", "items_sold", "product_rank"
+    )
 
 
 # --- orders -----------------------------------------------------------------

@@ -335,7 +335,8 @@ def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products per month, ties included."""
-    return analytics.top_products_by_month(_wh(spark, data_dir).fct_order_items)
+    wh = _wh(spark, data_dir)
+    return analytics.top_products_by_month(wh.fct_order_items, wh.stg_products)
 
 
 def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
