@@ -25,7 +25,7 @@ from emporium.functions.expressions import (
 )
 from emporium.operators import metrics
 from emporium.operators.marts import canceled, delivered
-from emporium.operators.ranking import attach_scalars, lower_counts, quintile_score
+from emporium.operators.ranking import attach_scalars, lower_counts, number_within, quintile_score
 
 # Discount bands: label and the (exclusive lower, inclusive upper) bounds of
 # the rate; 'none' is exactly 0, rates outside 0..1 are 'invalid' and NULL is
@@ -423,7 +423,9 @@ def customer_order_gaps(fct_orders_df: DataFrame) -> DataFrame:
     Orders are numbered within (person, purchase day) by order id, and each
     day learns from a per-person table of active days (bounded by the
     calendar) how many orders came before it and which day was the previous
-    one. No window ever holds all of a person's orders.
+    one. No window ever holds all of a person's orders, and a person-day
+    with a large share of all orders is numbered in ranges of its order ids
+    (``number_within``).
     """
     orders = (
         delivered(fct_orders_df)
@@ -441,8 +443,7 @@ def customer_order_gaps(fct_orders_df: DataFrame) -> DataFrame:
         ).alias("_before"),
         F.lag("purchase_date").over(person).alias("_prev_day"),
     )
-    within_day = Window.partitionBy("customer_unique_id", "purchase_date").orderBy("order_id")
-    numbered = orders.withColumn("_n", F.row_number().over(within_day))
+    numbered = number_within(orders, ["customer_unique_id", "purchase_date"], "order_id", "_n")
     j = numbered.join(days, ["customer_unique_id", "purchase_date"])
     gap = F.when(F.col("_n") > 1, F.lit(0)).otherwise(whole_days("purchase_date", "_prev_day"))
     return j.select(

@@ -16,6 +16,11 @@ strictly lower value" for several columns at once:
 
 Only bounded tables (one row per measure, or per measure and bucket) are
 broadcast.
+
+``number_within`` gives ``row_number()`` inside groups the same way when a
+single group may hold a large share of all rows: such hot groups are cut
+into ordered ranges of the sort key, numbered range by range, and shifted
+by the sizes of the earlier ranges.
 """
 
 from __future__ import annotations
@@ -25,6 +30,11 @@ from pyspark.sql import functions as F
 
 KEY = "decimal(38,6)"  # common type for the ranked values (ints, counts, money)
 
+# A group is split when it holds more than this many rows and more than
+# 1 / MAX_HOT_GROUPS of all rows, so at most MAX_HOT_GROUPS groups are split.
+MIN_SPLIT_ROWS = 1_000_000
+MAX_HOT_GROUPS = 256
+
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row aggregate to every row of ``df``.
@@ -96,6 +106,72 @@ def lower_counts(df: DataFrame, id_col: str, measures: dict[str, tuple[str, bool
     return df.join(wide, id_col)
 
 
+def _string_order_proxy(col: str) -> Column:
+    """The first six bytes of a string as a number.
+
+    It never decreases as the string grows in binary order, and six bytes
+    fit a double exactly, so ranges of the proxy are ranges of the string.
+    """
+    head = F.substring(F.col(col).cast("binary"), 1, 6)
+    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
+
+
+def number_within(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    out: str,
+    min_split_rows: int = MIN_SPLIT_ROWS,
+    max_hot_groups: int = MAX_HOT_GROUPS,
+) -> DataFrame:
+    """Add ``out`` = ``row_number()`` over ``group_cols`` ordered by the string ``order_col``.
+
+    ``group_cols`` must be non-NULL. A group holding more than
+    ``min_split_rows`` rows and more than ``1 / max_hot_groups`` of all rows
+    is numbered in as many ranges of ``order_col`` as there are shuffle
+    partitions, cut at approximate quantiles; every other group is one
+    window partition. The broadcast tables are bounded by ``max_hot_groups``
+    times the number of partitions. Ties in ``order_col`` always share a
+    range, so the numbering is the one a single window would give.
+    """
+    keys = list(group_cols)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    total = sizes.agg(F.sum("_size").alias("_rows"))
+    limit = F.greatest(F.lit(min_split_rows), F.col("_rows") / F.lit(max_hot_groups))
+    # Each hot group holds more than 1 / max_hot_groups of the rows: at most max_hot_groups rows.
+    hot = attach_scalars(sizes, total).where(F.col("_size") > limit).select(*keys)
+
+    n_buckets = _buckets(df)
+    probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
+    proxy = _string_order_proxy(order_col)
+    bounds = (
+        df.join(F.broadcast(hot), keys, "left_semi")
+        .where(F.col(order_col).isNotNull())
+        .groupBy(*keys)
+        .agg(F.percentile_approx(proxy, probs, 10_000).alias("_bounds"))
+    )
+    bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
+        F.when(proxy.isNull(), F.lit(0)).otherwise(1 + F.size(F.filter("_bounds", lambda b: b < proxy)))
+    )
+    tagged = (
+        df.join(F.broadcast(bounds), keys, "left")
+        .withColumn("_bucket", bucket)
+        .withColumn("_hot", F.col("_bounds").isNotNull())
+        .drop("_bounds")
+    )
+    local = tagged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order_col))
+    )
+    per_bucket = tagged.where("_hot").groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per hot group and range: bounded by max_hot_groups x partitions.
+    offsets = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), [*keys, "_bucket"], "left")
+    return numbered.withColumn(out, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("bigint")).drop(
+        "_bucket", "_hot", "_local", "_offset"
+    )
+
+
 def quintile_score(lower: Column | str, total: Column | str) -> Column:
     """``1 + floor(5 * lower / total)``, a score from 1 to 5."""
     lo = F.col(lower) if isinstance(lower, str) else lower

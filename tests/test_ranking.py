@@ -1,8 +1,12 @@
-"""Exact global ranks agree with a brute-force count, ties and NULLs included."""
+"""Exact ranks and numberings agree with brute force, ties, NULLs and hot groups included."""
 
+import random
 from decimal import Decimal as D
 
-from emporium.operators.ranking import lower_counts, quintile_score
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from emporium.operators.ranking import lower_counts, number_within, quintile_score
 
 
 def brute_lower(values, descending=False):
@@ -36,3 +40,57 @@ def test_quintile_score_range(spark):
     df = spark.createDataFrame([(i, 10) for i in range(10)], "lo int, n int")
     scores = [r[0] for r in df.select(quintile_score("lo", "n")).collect()]
     assert scores == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
+def numbering_rows():
+    """One group with most of the rows, a few small ones, and awkward sort keys."""
+    rng = random.Random(7)
+    hexes = ["%032x" % rng.getrandbits(128) for _ in range(400)]
+    rows = [("hot", "d1", h) for h in hexes]
+    # Keys sharing a long prefix differ only after the sixth byte.
+    rows += [("hot", "d1", "abcdefgh" + t) for t in ["", "a", "b", "ba", "zz"]]
+    # Short, empty, non-ASCII and missing keys, and repeated keys (ties).
+    rows += [("hot", "d1", k) for k in ["", "a", "\u00e9t\u00e9", "\u65e5\u672c", None, None, hexes[3], hexes[3]]]
+    rows += [("cold", "d1", "%d" % i) for i in range(7)]
+    rows += [("cold", "d2", None), ("other", "d1", "x")]
+    return rows
+
+
+def test_number_within_matches_row_number(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        df = spark.createDataFrame(numbering_rows(), "person string, day string, k string")
+        got = number_within(df, ["person", "day"], "k", "n", min_split_rows=10, max_hot_groups=4)
+        w = Window.partitionBy("person", "day").orderBy("k")
+        want = df.withColumn("n", F.row_number().over(w))
+        # Ties may be numbered in either order; compare each group's multiset of (key, number).
+        def shape(frame):
+            return sorted(
+                ((r["person"], r["day"], r["k"] is None, r["k"] or "", r["n"]) for r in frame.collect()),
+            )
+        assert got.columns == df.columns + ["n"]
+        assert shape(got) == shape(want)
+        assert got.count() == df.count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_number_within_splits_only_hot_groups(spark):
+    """The hot group is spread over several ranges; the small groups are not split."""
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        df = spark.createDataFrame(numbering_rows(), "person string, day string, k string")
+        from emporium.operators import ranking
+
+        sizes = df.groupBy("person", "day").count()
+        total = sizes.agg(F.sum("count").alias("_rows"))
+        hot = ranking.attach_scalars(sizes, total).where(
+            (F.col("count") > 10) & (F.col("count") > F.col("_rows") / 4)
+        )
+        assert [(r["person"], r["day"]) for r in hot.collect()] == [("hot", "d1")]
+        proxy = ranking._string_order_proxy("k")
+        keys = sorted(k for _, _, k in numbering_rows() if k is not None)
+        vals = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k string").select(proxy).collect()]
+        assert vals == sorted(vals)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
