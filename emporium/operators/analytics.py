@@ -120,14 +120,14 @@ def discount_band_performance(fct_order_items_df: DataFrame) -> DataFrame:
     return g.withColumn("gross_margin_pct", pct("gross_profit", "net_revenue"))
 
 
-def category_pairs(fct_order_items_df: DataFrame) -> DataFrame:
-    """How often two categories are bought in the same delivered order.
+def category_sets(fct_order_items_df: DataFrame) -> DataFrame:
+    """Each distinct set of categories found in delivered orders, with its order count.
 
-    Each order is reduced to its set of categories, and identical sets are
-    counted together before any pair is formed, so pairs are generated once
-    per distinct category set (bounded by the catalog), never once per order.
+    A set holds an order's distinct non-NULL categories, sorted; orders with
+    none are left out. Sets are bounded by the catalog, and ``collect_set``
+    is combined on the map side, so a very large order stays cheap.
     """
-    sets = (
+    return (
         delivered(fct_order_items_df)
         .where(F.col("product_category_name").isNotNull())
         .groupBy("order_id")
@@ -135,6 +135,16 @@ def category_pairs(fct_order_items_df: DataFrame) -> DataFrame:
         .groupBy("cats")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
+
+
+def category_pairs(fct_order_items_df: DataFrame) -> DataFrame:
+    """How often two categories are bought in the same delivered order.
+
+    Each order is reduced to its set of categories, and identical sets are
+    counted together before any pair is formed, so pairs are generated once
+    per distinct category set (bounded by the catalog), never once per order.
+    """
+    sets = category_sets(fct_order_items_df)
     with_each = (
         sets.select(F.explode("cats").alias("category"), "orders")
         .groupBy("category")

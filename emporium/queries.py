@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, dashboard, marts, metrics, quality, seasonality
+from emporium.operators import analytics, approx, dashboard, insights, marts, metrics, quality, seasonality
 from emporium.plans import refresh
 from emporium.plans.warehouse import Warehouse
 from emporium.session import store_root
@@ -450,6 +450,36 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, data_dir, store_root(spark, data_dir, "full_refresh"))
 
 
+# --- follow-up analyses --------------------------------------------------------
+
+
+def seller_shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: delivered items handed to the carrier after the shipping limit, and the mean delay."""
+    wh = _wh(spark, data_dir)
+    return insights.seller_shipping_timeliness(wh.fct_order_items, wh.raw.shop_orders)
+
+
+def review_score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores by how many days the delivery came before or after the estimate."""
+    raw = _raw(spark, data_dir)
+    return insights.review_score_by_delivery_delay(raw.shop_orders, raw.order_reviews)
+
+
+def installment_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, revenue and order value by the longest installment plan."""
+    return insights.installment_plan_mix(_wh(spark, data_dir).fct_orders)
+
+
+def repeat_purchase_interval_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-order month: persons who bought again, and the days to their second order."""
+    return insights.repeat_purchase_interval_by_cohort(_wh(spark, data_dir).fct_orders)
+
+
+def category_cross_sell_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pairs with their expected co-purchase count and lift over independence."""
+    return insights.category_cross_sell_lift(_wh(spark, data_dir).fct_order_items)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

@@ -4,6 +4,11 @@ EXPECTED_COLUMNS = {
     "approx_distinct_customers_by_month": "purchase_month date, approx_customers bigint",
     "approx_order_value_percentiles": "purchase_month date, orders bigint, p50 decimal(38,2), p90 decimal(38,2), p99 decimal(38,2)",
     "approx_top_products": "product_id string, est_items bigint",
+    "category_cross_sell_lift": "category_a string, category_b string, orders_together bigint, orders_with_a bigint, orders_with_b bigint, orders_with_any bigint, expected_together decimal(20,2), lift decimal(20,2)",
+    "installment_plan_mix": "max_payment_installments int, orders bigint, share_of_orders_pct decimal(20,2), net_revenue decimal(38,2), total_payment_value decimal(38,2), avg_order_value decimal(20,2)",
+    "repeat_purchase_interval_by_cohort": "cohort_month date, cohort_size bigint, repeat_customers bigint, repeat_share_pct decimal(20,2), avg_days_to_second decimal(20,2), median_days_to_second decimal(20,2)",
+    "review_score_by_delivery_delay": "delay_band string, delivered_orders bigint, reviewed_orders bigint, reviews bigint, avg_score decimal(20,2), low_score_share_pct decimal(20,2)",
+    "seller_shipping_timeliness": "seller_id string, seller_state string, delivered_items bigint, handed_items bigint, late_items bigint, late_share_pct decimal(20,2), avg_late_days decimal(20,2)",
     "calendar_sales": "date_day date, delivered_orders bigint, net_revenue decimal(38,2), gross_profit decimal(38,2)",
     "canceled_revenue_by_category": "product_category_name string, canceled_items bigint, canceled_orders bigint, lost_net_revenue decimal(38,2), lost_share_pct decimal(20,2)",
     "category_pairs": "category_a string, category_b string, orders_together bigint, orders_with_a bigint, orders_with_b bigint, share_of_a_pct decimal(20,2)",
