@@ -26,6 +26,7 @@ from emporium.functions.expressions import (
 from emporium.operators import metrics
 from emporium.operators.marts import canceled, delivered
 from emporium.operators.ranking import attach_scalars, lower_counts, number_within, quintile_score
+from emporium.session import cut_lineage
 
 # Discount bands: label and the (exclusive lower, inclusive upper) bounds of
 # the rate; 'none' is exactly 0, rates outside 0..1 are 'invalid' and NULL is
@@ -435,9 +436,10 @@ def customer_order_gaps(fct_orders_df: DataFrame) -> DataFrame:
     calendar) how many orders came before it and which day was the previous
     one. No window ever holds all of a person's orders, and a person-day
     with a large share of all orders is numbered in ranges of its order ids
-    (``number_within``).
+    (``number_within``). The (person, order, day) table is read several
+    times, so it is computed once into the checkpoint folder.
     """
-    orders = (
+    orders = cut_lineage(
         delivered(fct_orders_df)
         .where(F.col("customer_unique_id").isNotNull() & F.col("purchase_date").isNotNull())
         .groupBy("customer_unique_id", "order_id")

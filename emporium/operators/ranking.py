@@ -133,6 +133,9 @@ def number_within(
     window partition. The broadcast tables are bounded by ``max_hot_groups``
     times the number of partitions. Ties in ``order_col`` always share a
     range, so the numbering is the one a single window would give.
+
+    ``df`` is read several times; pass a stored or checkpointed relation
+    when it is expensive to compute.
     """
     keys = list(group_cols)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))

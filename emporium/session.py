@@ -12,7 +12,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on; a cluster's own settings take precedence.
 RECOMMENDED_CONF = {
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Spark removes a checkpoint's files once nothing refers to the checkpointed relation.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -77,3 +79,16 @@ def store_root(spark: SparkSession, data_dir: str, job: str) -> str:
     tag = hashlib.sha1(src.encode()).hexdigest()[:10]
     slug = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(src))
     return f"{shared_dir(spark)}/emporium/{slug}-{tag}/{job}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For a relation that a plan reads several times: every later read scans
+    the stored rows instead of recomputing the joins behind them, and a lost
+    executor recomputes nothing before this point.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
