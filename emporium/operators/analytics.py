@@ -472,11 +472,11 @@ def customer_rfm_segments(fct_customer_value_df: DataFrame) -> DataFrame:
     ties share a score. The ranks are exact and computed without a global
     single-task sort (see ``emporium.operators.ranking``).
     """
-    latest = fct_customer_value_df.agg(F.max("last_purchase_date").alias("_latest"))
-    base = attach_scalars(
-        fct_customer_value_df.select("customer_unique_id", "last_purchase_date", "orders_count", "net_revenue"),
-        latest,
-    ).select(
+    people = cut_lineage(
+        fct_customer_value_df.select("customer_unique_id", "last_purchase_date", "orders_count", "net_revenue")
+    )
+    latest = people.agg(F.max("last_purchase_date").alias("_latest"))
+    base = attach_scalars(people, latest).select(
         "customer_unique_id",
         whole_days("_latest", "last_purchase_date").alias("recency_days"),
         F.col("orders_count").alias("frequency"),
