@@ -9,6 +9,8 @@ stored marts, not from the raw exports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from functools import cached_property, reduce
 from typing import Callable
 
@@ -285,8 +287,14 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str = "parq
     loaded = RawTables.read(spark, data_dir, fmt)
     raw_table_refresh(loaded, f"{root}/raw")
     raw = stored_raw_tables(spark, f"{root}/raw")
-    data_quality_job(raw, f"{root}/quality")
-    mart_build(Warehouse(raw), f"{root}/marts")
+    # The quality reports and the marts only read the stored raw tables: build them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        steps = [
+            pool.submit(data_quality_job, raw, f"{root}/quality"),
+            pool.submit(mart_build, Warehouse(raw), f"{root}/marts"),
+        ]
+        for step in steps:
+            step.result()
     marts_wh = StoredMarts(spark, f"{root}/marts", raw)
     # Metrics and dashboard datasets only read the stored marts: store them together.
     sets = {f"metrics/{k}": v for k, v in METRIC_SETS.items()}

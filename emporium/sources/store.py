@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Independent writes submitted at once; Spark schedules their tasks side by
 # side, so small result sets do not leave the cluster idle between jobs.
-CONCURRENT_WRITES = 4
+CONCURRENT_WRITES = 8
 
 
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
