@@ -7,7 +7,9 @@ the facts:
 - how review scores fall as deliveries arrive later than estimated;
 - how orders and revenue split by the length of the payment plan;
 - how long new buyers of each month take to buy a second time;
-- which category pairs sell together more often than chance.
+- which category pairs sell together more often than chance;
+- which customer states receive orders late against the estimate;
+- how long each seller takes from payment approval to carrier handover.
 
 Every result is an aggregation over keyed joins; nothing is collected per
 person or per order beyond what the calendar or the catalog bounds.
@@ -44,6 +46,7 @@ DELAY_BANDS = [
 LOW_SCORE = 2  # review scores at or below this are low
 
 _MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
 
 
 def _mean_days(micros_sum: Column | str, n: Column | str) -> Column:
@@ -124,15 +127,13 @@ def delay_band(days: Column | str) -> Column:
     return expr
 
 
-def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
-    """Review score level and low-score share by how early or late the delivery came.
+def delivery_delays(raw_orders: DataFrame) -> DataFrame:
+    """Per delivered order id: delivery date minus estimated date, in days (negative: early).
 
-    The delay is the calendar date of the latest recorded delivery minus that
-    of the latest estimate, per delivered order id. Exact repeated review
-    rows count once; reviews are summed per order before the join, so each
-    order meets one row.
+    Repeated order rows collapse to the latest recorded delivery and the
+    latest estimate; orders missing either are left out.
     """
-    orders = (
+    return (
         raw_orders.where((F.col("order_status") == DELIVERED) & F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
@@ -140,8 +141,21 @@ def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame
             F.max("order_estimated_delivery_date").alias("_estimated"),
         )
         .where(F.col("_delivered").isNotNull() & F.col("_estimated").isNotNull())
-        .select("order_id", F.datediff(F.col("_delivered").cast("date"), F.col("_estimated").cast("date")).alias("_delay"))
+        .select(
+            "order_id",
+            F.datediff(F.col("_delivered").cast("date"), F.col("_estimated").cast("date")).alias("delay_days"),
+        )
     )
+
+
+def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+    """Review score level and low-score share by how early or late the delivery came.
+
+    The delay is that of ``delivery_delays``. Exact repeated review
+    rows count once; reviews are summed per order before the join, so each
+    order meets one row.
+    """
+    orders = delivery_delays(raw_orders)
     reviews = (
         raw_reviews.where(F.col("order_id").isNotNull() & F.col("review_score").isNotNull())
         .select("review_id", "order_id", "review_score")
@@ -154,7 +168,7 @@ def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame
         )
     )
     j = orders.join(reviews, "order_id", "left")
-    g = j.groupBy(delay_band("_delay").alias("delay_band")).agg(
+    g = j.groupBy(delay_band("delay_days").alias("delay_band")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count("_reviews").alias("reviewed_orders"),
         F.coalesce(F.sum("_reviews"), F.lit(0)).cast("bigint").alias("reviews"),
@@ -242,3 +256,79 @@ def category_cross_sell_lift(fct_order_items_df: DataFrame) -> DataFrame:
         _cents_quotient(a * b, t).alias("expected_together"),
         _cents_quotient(n * t, a * b).alias("lift"),
     )
+
+
+# --- delivery by region and dispatch by seller ---------------------------------
+
+
+def customer_state_delivery_gap(fct_orders_df: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders against their estimate.
+
+    Rows of the order fact are taken as they are (a repeated customer record
+    repeats its order, as in the state sales) and meet one delay per order id.
+    ``avg_days_vs_estimate`` is negative when deliveries come early on average.
+    """
+    rows = delivered(fct_orders_df).select("order_id", "customer_state")
+    j = rows.join(delivery_delays(raw_orders), "order_id")
+    d = F.col("delay_days")
+    g = j.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        count_if(d > 0).alias("late_orders"),
+        F.sum(d).alias("_delay_sum"),
+        F.max(d).alias("max_days_late"),
+    )
+    return g.select(
+        "customer_state", "delivered_orders", "late_orders",
+        pct("late_orders", "delivered_orders").alias("late_share_pct"),
+        ratio("_delay_sum", "delivered_orders").alias("avg_days_vs_estimate"),
+        F.greatest(F.col("max_days_late"), F.lit(0)).cast("int").alias("max_days_late"),
+    )
+
+
+def order_dispatch(raw_orders: DataFrame) -> DataFrame:
+    """Per order id: earliest payment approval and earliest carrier handover."""
+    return (
+        raw_orders.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min("order_approved_at").alias("approved_at"),
+            F.min("order_delivered_carrier_date").alias("handed_over_at"),
+        )
+    )
+
+
+def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Per seller: time from payment approval to carrier handover of its delivered orders.
+
+    Each (seller, order) counts once. Orders whose handover is recorded
+    before their approval are counted apart and left out of the mean and the
+    median. The median is exact over whole hours (the hour count rounded
+    down), so Spark keeps one count per distinct hour value per seller.
+    """
+    pairs = (
+        delivered(fct_order_items_df)
+        .groupBy("seller_id", "order_id")
+        .agg(F.max("seller_state").alias("seller_state"))
+    )
+    j = pairs.join(order_dispatch(raw_orders), "order_id", "left")
+    known = F.col("approved_at").isNotNull() & F.col("handed_over_at").isNotNull()
+    lead = F.timestamp_diff("MICROSECOND", F.col("approved_at"), F.col("handed_over_at"))
+    ok = known & (lead >= 0)
+    whole_hours = F.floor(lead / F.lit(_MICROS_PER_HOUR))
+    g = j.groupBy("seller_id").agg(
+        F.max("seller_state").alias("seller_state"),
+        F.count(F.lit(1)).alias("delivered_orders"),
+        count_if(ok).alias("timed_orders"),
+        count_if(known & (lead < 0)).alias("handover_before_approval"),
+        F.sum(F.when(ok, lead).cast("decimal(24,0)")).alias("_micros"),
+        F.median(F.when(ok, whole_hours)).alias("_median"),
+    )
+    mean_hours = F.try_divide(
+        F.col("_micros").cast("decimal(24,0)"),
+        (F.col("timed_orders") * F.lit(_MICROS_PER_HOUR)).cast("decimal(22,0)"),
+    )
+    return g.select(
+        "seller_id", "seller_state", "delivered_orders", "timed_orders", "handover_before_approval",
+        F.round(mean_hours, 2).cast("decimal(20,2)").alias("avg_lead_hours"),
+        F.col("_median").cast("decimal(20,2)").alias("median_lead_hours"),
+    )

@@ -480,6 +480,18 @@ def category_cross_sell_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.category_cross_sell_lift(_wh(spark, data_dir).fct_order_items)
 
 
+def customer_state_delivery_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state: late share and mean days against the delivery estimate."""
+    wh = _wh(spark, data_dir)
+    return insights.customer_state_delivery_gap(wh.fct_orders, wh.raw.shop_orders)
+
+
+def seller_dispatch_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: mean and median hours from payment approval to carrier handover."""
+    wh = _wh(spark, data_dir)
+    return insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

@@ -136,3 +136,53 @@ def test_cross_sell_lift(spark):
         ("a", "c"): (2, 4, 3, 5, D("2.40"), D("0.83")),
         ("b", "c"): (1, 3, 3, 5, D("1.80"), D("0.56")),
     }
+
+
+def test_customer_state_delivery_gap(spark):
+    customers = [dict(customer_id="c1", customer_state="CA"), dict(customer_id="c2", customer_state="NY")]
+    est = "2024-03-20 00:00:00"
+    orders = [
+        delivered_order("o1", "c1", "2024-03-01 10:00:00", est, "2024-03-23 09:00:00"),  # 3 days late
+        delivered_order("o2", "c1", "2024-03-01 10:00:00", est, "2024-03-14 09:00:00"),  # 6 days early
+        delivered_order("o3", "c1", "2024-03-01 10:00:00", est, None),  # no delivery date
+        delivered_order("o4", "c2", "2024-03-01 10:00:00", est, "2024-03-19 23:59:59"),  # 1 day early
+        delivered_order("o5", "c2", "2024-03-01 10:00:00", est, "2024-03-25 00:00:00", status="canceled"),
+        delivered_order("o6", "c9", "2024-03-01 10:00:00", est, "2024-03-20 12:00:00"),  # no customer record
+    ]
+    wh = Warehouse(make_raw(spark, {"shop_orders": orders, "customers": customers}))
+    got = {r["customer_state"]: tuple(r)[1:] for r in insights.customer_state_delivery_gap(wh.fct_orders, wh.raw.shop_orders).collect()}
+    assert got == {
+        "CA": (2, 1, D("50.00"), D("-1.50"), 3),
+        "NY": (1, 0, D("0.00"), D("-1.00"), 0),
+        None: (1, 0, D("0.00"), D("0.00"), 0),
+    }
+
+
+def test_seller_dispatch_lead_time(spark):
+    def order(oid, approved, carrier, status="delivered"):
+        return dict(order_id=oid, customer_id="c1", order_status=status, order_purchase_timestamp=ts("2024-01-01 00:00:00"),
+                    order_approved_at=ts(approved), order_delivered_carrier_date=ts(carrier))
+    orders = [
+        order("o1", "2024-01-01 00:00:00", "2024-01-01 10:30:00"),  # 10.5 hours
+        order("o2", "2024-01-01 00:00:00", "2024-01-02 01:59:00"),  # 25.98 hours
+        order("o3", "2024-01-02 00:00:00", "2024-01-01 00:00:00"),  # handed over before approval
+        order("o4", None, "2024-01-01 00:00:00"),  # approval unknown
+        order("o5", "2024-01-01 00:00:00", "2024-01-01 01:00:00", status="canceled"),
+    ]
+    items = [
+        dict(order_id="o1", order_item_id=1, seller_id="s1"),
+        dict(order_id="o1", order_item_id=2, seller_id="s1"),  # the same order counts once per seller
+        dict(order_id="o2", order_item_id=1, seller_id="s1"),
+        dict(order_id="o3", order_item_id=1, seller_id="s1"),
+        dict(order_id="o4", order_item_id=1, seller_id="s1"),
+        dict(order_id="o5", order_item_id=1, seller_id="s1"),
+        dict(order_id="o2", order_item_id=2, seller_id="s2"),
+    ]
+    sellers = [dict(seller_id="s1", seller_state="CA"), dict(seller_id="s2", seller_state="TX")]
+    wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "sellers": sellers}))
+    got = {r["seller_id"]: tuple(r)[1:] for r in insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders).collect()}
+    # Mean of 10.5 and 25.9833 hours is 18.24; the median of the whole hours 10 and 25 is 17.5.
+    assert got == {
+        "s1": ("CA", 4, 2, 1, D("18.24"), D("17.50")),
+        "s2": ("TX", 1, 1, 0, D("25.98"), D("25.00")),
+    }
