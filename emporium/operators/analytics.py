@@ -44,10 +44,22 @@ TOP_PRODUCTS_PER_MONTH = 10
 # --- sellers, states, categories ---------------------------------------------
 
 
-def seller_performance(fct_order_items_df: DataFrame) -> DataFrame:
+def seller_states(stg_sellers: DataFrame) -> DataFrame:
+    """One state per seller id from the seller catalog (the largest, when records disagree).
+
+    An item's ``seller_state`` is joined from its seller's records, so the
+    largest state over a seller's items is the largest over its records.
+    Taking it from the catalog after a rollup keeps the rollup over item rows
+    a hash aggregate: a string ``max`` would force a sort-based one.
+    """
+    return stg_sellers.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
+
+
+def seller_performance(fct_order_items_df: DataFrame, stg_sellers: DataFrame) -> DataFrame:
     """Delivered item sales, revenue, profit and margin per seller."""
-    return metrics.item_measures(
-        delivered(fct_order_items_df), "seller_id", extra={"seller_state": F.max("seller_state")}
+    g = metrics.item_measures(delivered(fct_order_items_df), "seller_id")
+    return g.join(seller_states(stg_sellers), "seller_id", "left").select(
+        "seller_id", "seller_state", *metrics.ITEM_MEASURES
     )
 
 

@@ -28,7 +28,7 @@ from emporium.functions.expressions import (
     pct,
     ratio,
 )
-from emporium.operators.analytics import category_pairs, category_sets, customer_order_gaps
+from emporium.operators.analytics import category_pairs, category_sets, customer_order_gaps, seller_states
 from emporium.operators.marts import DELIVERED, delivered
 from emporium.operators.ranking import attach_scalars
 
@@ -83,26 +83,25 @@ def order_handover(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_shipping_timeliness(fct_order_items_df: DataFrame, raw_orders: DataFrame) -> DataFrame:
+def seller_shipping_timeliness(fct_order_items_df: DataFrame, raw_orders: DataFrame, stg_sellers: DataFrame) -> DataFrame:
     """Share of each seller's delivered items handed to the carrier after the shipping limit.
 
     An item counts as handed over when both its shipping limit and its
     order's earliest handover time are known; it is late when the handover
     is strictly after the limit. The mean delay is over late items only.
     """
-    items = delivered(fct_order_items_df).select("order_id", "seller_id", "seller_state", "shipping_limit_date")
+    items = delivered(fct_order_items_df).select("order_id", "seller_id", "shipping_limit_date")
     j = items.join(order_handover(raw_orders), "order_id", "left")
     known = F.col("handed_over_at").isNotNull() & F.col("shipping_limit_date").isNotNull()
     late = known & (F.col("handed_over_at") > F.col("shipping_limit_date"))
     delay = F.timestamp_diff("MICROSECOND", F.col("shipping_limit_date"), F.col("handed_over_at"))
     g = j.groupBy("seller_id").agg(
-        F.max("seller_state").alias("seller_state"),
         F.count(F.lit(1)).alias("delivered_items"),
         count_if(known).alias("handed_items"),
         count_if(late).alias("late_items"),
         F.sum(F.when(late, delay).cast("decimal(24,0)")).alias("_late_micros"),
     )
-    return g.select(
+    return g.join(seller_states(stg_sellers), "seller_id", "left").select(
         "seller_id", "seller_state", "delivered_items", "handed_items", "late_items",
         pct("late_items", "handed_items").alias("late_share_pct"),
         _mean_days("_late_micros", "late_items").alias("avg_late_days"),
@@ -297,7 +296,7 @@ def order_dispatch(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFrame) -> DataFrame:
+def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFrame, stg_sellers: DataFrame) -> DataFrame:
     """Per seller: time from payment approval to carrier handover of its delivered orders.
 
     Each (seller, order) counts once. Orders whose handover is recorded
@@ -305,18 +304,13 @@ def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFra
     median. The median is exact over whole hours (the hour count rounded
     down), so Spark keeps one count per distinct hour value per seller.
     """
-    pairs = (
-        delivered(fct_order_items_df)
-        .groupBy("seller_id", "order_id")
-        .agg(F.max("seller_state").alias("seller_state"))
-    )
+    pairs = delivered(fct_order_items_df).select("seller_id", "order_id").distinct()
     j = pairs.join(order_dispatch(raw_orders), "order_id", "left")
     known = F.col("approved_at").isNotNull() & F.col("handed_over_at").isNotNull()
     lead = F.timestamp_diff("MICROSECOND", F.col("approved_at"), F.col("handed_over_at"))
     ok = known & (lead >= 0)
     whole_hours = F.floor(lead / F.lit(_MICROS_PER_HOUR))
     g = j.groupBy("seller_id").agg(
-        F.max("seller_state").alias("seller_state"),
         F.count(F.lit(1)).alias("delivered_orders"),
         count_if(ok).alias("timed_orders"),
         count_if(known & (lead < 0)).alias("handover_before_approval"),
@@ -327,7 +321,7 @@ def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFra
         F.col("_micros").cast("decimal(24,0)"),
         (F.col("timed_orders") * F.lit(_MICROS_PER_HOUR)).cast("decimal(22,0)"),
     )
-    return g.select(
+    return g.join(seller_states(stg_sellers), "seller_id", "left").select(
         "seller_id", "seller_state", "delivered_orders", "timed_orders", "handover_before_approval",
         F.round(mean_hours, 2).cast("decimal(20,2)").alias("avg_lead_hours"),
         F.col("_median").cast("decimal(20,2)").alias("median_lead_hours"),

@@ -253,7 +253,8 @@ def dq_geolocation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered item measures per seller."""
-    return analytics.seller_performance(_wh(spark, data_dir).fct_order_items)
+    wh = _wh(spark, data_dir)
+    return analytics.seller_performance(wh.fct_order_items, wh.stg_sellers)
 
 
 def payment_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,7 +457,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_shipping_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: delivered items handed to the carrier after the shipping limit, and the mean delay."""
     wh = _wh(spark, data_dir)
-    return insights.seller_shipping_timeliness(wh.fct_order_items, wh.raw.shop_orders)
+    return insights.seller_shipping_timeliness(wh.fct_order_items, wh.raw.shop_orders, wh.stg_sellers)
 
 
 def review_score_by_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,7 +490,7 @@ def customer_state_delivery_gap(spark: SparkSession, data_dir: str) -> DataFrame
 def seller_dispatch_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller: mean and median hours from payment approval to carrier handover."""
     wh = _wh(spark, data_dir)
-    return insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders)
+    return insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders, wh.stg_sellers)
 
 
 # --- streaming ----------------------------------------------------------------

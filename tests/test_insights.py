@@ -71,7 +71,7 @@ def test_seller_shipping_timeliness(spark):
     ]
     sellers = [dict(seller_id="s1", seller_state="CA"), dict(seller_id="s2", seller_state="NY")]
     wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "sellers": sellers}))
-    got = {r["seller_id"]: tuple(r)[1:] for r in insights.seller_shipping_timeliness(wh.fct_order_items, wh.raw.shop_orders).collect()}
+    got = {r["seller_id"]: tuple(r)[1:] for r in insights.seller_shipping_timeliness(wh.fct_order_items, wh.raw.shop_orders, wh.stg_sellers).collect()}
     # o4 appears twice in the orders, so its item appears twice in the item fact.
     assert got == {
         "s1": ("CA", 4, 2, 1, D("50.00"), D("1.50")),
@@ -180,7 +180,7 @@ def test_seller_dispatch_lead_time(spark):
     ]
     sellers = [dict(seller_id="s1", seller_state="CA"), dict(seller_id="s2", seller_state="TX")]
     wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "sellers": sellers}))
-    got = {r["seller_id"]: tuple(r)[1:] for r in insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders).collect()}
+    got = {r["seller_id"]: tuple(r)[1:] for r in insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders, wh.stg_sellers).collect()}
     # Mean of 10.5 and 25.9833 hours is 18.24; the median of the whole hours 10 and 25 is 17.5.
     assert got == {
         "s1": ("CA", 4, 2, 1, D("18.24"), D("17.50")),

@@ -62,7 +62,7 @@ def test_new_buyers_sum_to_persons(wh):
 
 
 def test_seller_revenue_adds_up_to_category_revenue(wh):
-    sellers = analytics.seller_performance(wh.fct_order_items).agg(F.sum("net_revenue")).first()[0]
+    sellers = analytics.seller_performance(wh.fct_order_items, wh.stg_sellers).agg(F.sum("net_revenue")).first()[0]
     cats = metrics.category_performance(wh.fct_order_items).agg(F.sum("net_revenue")).first()[0]
     assert sellers == cats
 
