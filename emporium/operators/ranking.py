@@ -39,9 +39,11 @@ MAX_HOT_GROUPS = 256
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row aggregate to every row of ``df``.
 
-    The single row is broadcast, so this is a map-side operation.
+    Each column becomes a scalar subquery; Spark computes the aggregate once
+    and hands its one value per column to every task, so this is a map-side
+    operation with no join.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def _buckets(df: DataFrame) -> int:
