@@ -94,3 +94,49 @@ def test_number_within_splits_only_hot_groups(spark):
         assert vals == sorted(vals)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_order_gaps_split_hot_person_day(spark, monkeypatch):
+    """A person-day holding most orders is numbered in ranges and still matches brute force."""
+    import datetime as dt
+
+    from emporium.operators import analytics, ranking
+    from emporium.plans.warehouse import Warehouse
+    from golden import make_raw
+
+    # Made-up shop: person u0 places 120 orders on one day; ten others place a few.
+    rng = random.Random(11)
+    customers, orders = [], []
+    def add(person, day, n):
+        for _ in range(n):
+            oid = "%032x" % rng.getrandbits(128)
+            cid = "c" + oid[:8]
+            customers.append(dict(customer_id=cid, customer_unique_id=person))
+            orders.append(dict(order_id=oid, customer_id=cid, order_status="delivered",
+                               order_purchase_timestamp=dt.datetime(2024, 1, day, rng.randrange(24))))
+    add("u0", 5, 120)
+    add("u0", 2, 3)
+    add("u0", 9, 1)
+    for p in range(1, 11):
+        for day in rng.sample(range(1, 28), 3):
+            add(f"u{p}", day, rng.randrange(1, 3))
+
+    monkeypatch.setattr(ranking.number_within, "__defaults__", (10, 4))
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        wh = Warehouse(make_raw(spark, {"customers": customers, "shop_orders": orders}))
+        got = {(r["customer_unique_id"], r["order_id"]): (r["order_sequence"], r["days_since_previous"])
+               for r in analytics.customer_order_gaps(wh.fct_orders).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+    person_of = {c["customer_id"]: c["customer_unique_id"] for c in customers}
+    by_person = {}
+    for o in orders:
+        by_person.setdefault(person_of[o["customer_id"]], []).append((o["order_purchase_timestamp"].date(), o["order_id"]))
+    want = {}
+    for person, rows in by_person.items():
+        rows.sort()
+        for i, (day, oid) in enumerate(rows):
+            want[(person, oid)] = (i + 1, None if i == 0 else (day - rows[i - 1][0]).days)
+    assert got == want
