@@ -8,8 +8,10 @@ the facts:
 - how orders and revenue split by the length of the payment plan;
 - how long new buyers of each month take to buy a second time;
 - which category pairs sell together more often than chance;
-- which customer states receive orders late against the estimate;
-- how long each seller takes from payment approval to carrier handover.
+- which customer states, and which categories month by month, receive
+  orders late against the estimate;
+- how long each seller takes from payment approval to carrier handover;
+- whether repeat buyers come back for a category they bought first.
 
 Every result is an aggregation over keyed joins; nothing is collected per
 person or per order beyond what the calendar or the catalog bounds.
@@ -326,3 +328,62 @@ def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFra
         F.round(mean_hours, 2).cast("decimal(20,2)").alias("avg_lead_hours"),
         F.col("_median").cast("decimal(20,2)").alias("median_lead_hours"),
     )
+
+
+def category_delivery_gap_by_month(fct_order_items_df: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Per purchase month and category: delivered orders against their delivery estimate.
+
+    An order counts once in each category among its delivered items (NULL
+    categories form their own group), with the delay of ``delivery_delays``.
+    """
+    pairs = (
+        delivered(fct_order_items_df)
+        .select("order_id", "purchase_month", "product_category_name")
+        .distinct()
+    )
+    j = pairs.join(delivery_delays(raw_orders), "order_id")
+    d = F.col("delay_days")
+    g = j.groupBy("purchase_month", "product_category_name").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        count_if(d > 0).alias("late_orders"),
+        F.sum(d).alias("_delay_sum"),
+    )
+    return g.select(
+        "purchase_month", "product_category_name", "delivered_orders", "late_orders",
+        pct("late_orders", "delivered_orders").alias("late_share_pct"),
+        ratio("_delay_sum", "delivered_orders").alias("avg_days_vs_estimate"),
+    )
+
+
+def customer_second_order_category(fct_orders_df: DataFrame, fct_order_items_df: DataFrame) -> DataFrame:
+    """For persons with a second delivered order: how often it holds a category of the first.
+
+    First and second orders are those of ``customer_order_gaps``. A person
+    counts once for each distinct category of the first order; ``stayed``
+    counts those whose second order holds the same category. Every join is
+    keyed by the person or the order, and each person brings two orders.
+    """
+    gaps = customer_order_gaps(fct_orders_df).where(F.col("order_sequence") <= 2)
+    cats = (
+        delivered(fct_order_items_df)
+        .where(F.col("product_category_name").isNotNull())
+        .select("order_id", "product_category_name")
+        .distinct()
+    )
+    firsts = gaps.where(F.col("order_sequence") == 1).select("customer_unique_id", "order_id")
+    seconds = gaps.where(F.col("order_sequence") == 2).select("customer_unique_id", "order_id")
+    first_cats = firsts.join(seconds.select("customer_unique_id"), "customer_unique_id", "left_semi").join(
+        cats, "order_id"
+    )
+    second_cats = seconds.join(cats, "order_id").select(
+        "customer_unique_id", "product_category_name", F.lit(1).alias("_again")
+    )
+    j = first_cats.join(second_cats, ["customer_unique_id", "product_category_name"], "left")
+    g = j.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("repeat_customers"),
+        F.count("_again").alias("stayed"),
+    )
+    return g.select(
+        "product_category_name", "repeat_customers", "stayed",
+        pct("stayed", "repeat_customers").alias("stay_share_pct"),
+    )

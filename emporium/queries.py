@@ -493,6 +493,18 @@ def seller_dispatch_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.seller_dispatch_lead_time(wh.fct_order_items, wh.raw.shop_orders, wh.stg_sellers)
 
 
+def category_delivery_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per purchase month and category: late share and mean days against the delivery estimate."""
+    wh = _wh(spark, data_dir)
+    return insights.category_delivery_gap_by_month(wh.fct_order_items, wh.raw.shop_orders)
+
+
+def customer_second_order_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category of a repeat buyer's first order: how often the second order holds it too."""
+    wh = _wh(spark, data_dir)
+    return insights.customer_second_order_category(wh.fct_orders, wh.fct_order_items)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

@@ -11,6 +11,8 @@ EXPECTED_COLUMNS = {
     "seller_shipping_timeliness": "seller_id string, seller_state string, delivered_items bigint, handed_items bigint, late_items bigint, late_share_pct decimal(20,2), avg_late_days decimal(20,2)",
     "customer_state_delivery_gap": "customer_state string, delivered_orders bigint, late_orders bigint, late_share_pct decimal(20,2), avg_days_vs_estimate decimal(20,2), max_days_late int",
     "seller_dispatch_lead_time": "seller_id string, seller_state string, delivered_orders bigint, timed_orders bigint, handover_before_approval bigint, avg_lead_hours decimal(20,2), median_lead_hours decimal(20,2)",
+    "category_delivery_gap_by_month": "purchase_month date, product_category_name string, delivered_orders bigint, late_orders bigint, late_share_pct decimal(20,2), avg_days_vs_estimate decimal(20,2)",
+    "customer_second_order_category": "product_category_name string, repeat_customers bigint, stayed bigint, stay_share_pct decimal(20,2)",
     "calendar_sales": "date_day date, delivered_orders bigint, net_revenue decimal(38,2), gross_profit decimal(38,2)",
     "canceled_revenue_by_category": "product_category_name string, canceled_items bigint, canceled_orders bigint, lost_net_revenue decimal(38,2), lost_share_pct decimal(20,2)",
     "category_pairs": "category_a string, category_b string, orders_together bigint, orders_with_a bigint, orders_with_b bigint, share_of_a_pct decimal(20,2)",

@@ -186,3 +186,50 @@ def test_seller_dispatch_lead_time(spark):
         "s1": ("CA", 4, 2, 1, D("18.24"), D("17.50")),
         "s2": ("TX", 1, 1, 0, D("25.98"), D("25.00")),
     }
+
+
+def test_category_delivery_gap_by_month(spark):
+    products = [dict(product_id="pa", product_category_name="a"), dict(product_id="pb", product_category_name="b")]
+    est = "2024-03-20 00:00:00"
+    orders = [
+        delivered_order("o1", "c1", "2024-03-01 10:00:00", est, "2024-03-22 10:00:00"),  # 2 days late
+        delivered_order("o2", "c1", "2024-03-02 10:00:00", est, "2024-03-15 10:00:00"),  # 5 days early
+        delivered_order("o3", "c1", "2024-04-02 10:00:00", est, "2024-03-20 10:00:00"),  # on the estimate
+        delivered_order("o4", "c1", "2024-03-03 10:00:00", est, None),  # no delivery date
+    ]
+    items = [
+        dict(order_id="o1", order_item_id=1, product_id="pa"),
+        dict(order_id="o1", order_item_id=2, product_id="pa"),  # one order, counted once per category
+        dict(order_id="o1", order_item_id=3, product_id="pb"),
+        dict(order_id="o2", order_item_id=1, product_id="pa"),
+        dict(order_id="o3", order_item_id=1, product_id="px"),  # no catalog entry: NULL category
+        dict(order_id="o4", order_item_id=1, product_id="pa"),
+    ]
+    wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "products": products}))
+    got = {(str(r["purchase_month"]), r["product_category_name"]): tuple(r)[2:]
+           for r in insights.category_delivery_gap_by_month(wh.fct_order_items, wh.raw.shop_orders).collect()}
+    assert got == {
+        ("2024-03-01", "a"): (2, 1, D("50.00"), D("-1.50")),
+        ("2024-03-01", "b"): (1, 1, D("100.00"), D("2.00")),
+        ("2024-04-01", None): (1, 0, D("0.00"), D("0.00")),
+    }
+
+
+def test_customer_second_order_category(spark):
+    products = [dict(product_id=f"p{c}", product_category_name=c) for c in ("a", "b", "c")]
+    customers = [dict(customer_id=f"c{i}", customer_unique_id=f"u{i}") for i in range(1, 5)]
+    orders = [
+        delivered_order("x1", "c1", "2024-01-01 10:00:00"), delivered_order("x2", "c1", "2024-02-01 10:00:00"),
+        delivered_order("x3", "c1", "2024-03-01 10:00:00"),
+        delivered_order("y1", "c2", "2024-01-05 10:00:00"), delivered_order("y2", "c2", "2024-01-06 10:00:00"),
+        delivered_order("z1", "c3", "2024-01-07 10:00:00"),
+        delivered_order("w1", "c4", "2024-01-08 10:00:00"), delivered_order("w2", "c4", "2024-01-09 10:00:00", status="canceled"),
+    ]
+    baskets = {"x1": ["a", "b"], "x2": ["b"], "x3": ["a"], "y1": ["a"], "y2": ["c", "c"], "z1": ["a"], "w1": ["a"], "w2": ["a"]}
+    items = [dict(order_id=o, order_item_id=i + 1, product_id=f"p{c}") for o, cs in baskets.items() for i, c in enumerate(cs)]
+    wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "products": products, "customers": customers}))
+    got = {r["product_category_name"]: tuple(r)[1:]
+           for r in insights.customer_second_order_category(wh.fct_orders, wh.fct_order_items).collect()}
+    # u1: first {a, b}, second {b} (the third order does not count); u2: first {a}, second {c};
+    # u3 and u4 have no second delivered order.
+    assert got == {"a": (2, 0, D("0.00")), "b": (1, 1, D("100.00"))}
