@@ -21,7 +21,6 @@ from emporium.functions.expressions import (
 )
 from emporium.operators import metrics
 from emporium.operators.marts import delivered
-from emporium.operators.ranking import attach_scalars
 
 RETENTION_HORIZON = 12  # months after the cohort month shown in the matrix and curve
 
@@ -36,8 +35,9 @@ SEGMENT_ATTRIBUTES = ("customer_segment", "customer_age_group", "customer_state"
 def executive_scorecard(fct_orders_df: DataFrame, fct_order_items_df: DataFrame) -> DataFrame:
     """Headline revenue, orders, AOV and cancellation from the order fact, profit and margin from the item fact.
 
-    Both sides are single-row global aggregates; the item figures are
-    attached to the order figures as scalars.
+    Both sides are single-row global aggregates. They are stacked and
+    collapsed into one row (each column is set in exactly one of the two),
+    so both are computed side by side in one job.
     """
     overview = metrics.executive_overview(fct_orders_df).select(
         "net_revenue", "delivered_orders", "aov", "cancellation_rate_pct"
@@ -47,9 +47,9 @@ def executive_scorecard(fct_orders_df: DataFrame, fct_order_items_df: DataFrame)
         money_sum("net_item_revenue").alias("item_net_revenue"),
     )
     items = items.select("gross_profit", pct("gross_profit", "item_net_revenue").alias("gross_margin_pct"))
-    return attach_scalars(overview, items).select(
-        "net_revenue", "delivered_orders", "aov", "gross_profit", "gross_margin_pct", "cancellation_rate_pct"
-    )
+    stacked = overview.unionByName(items, allowMissingColumns=True)
+    cols = ["net_revenue", "delivered_orders", "aov", "gross_profit", "gross_margin_pct", "cancellation_rate_pct"]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def category_revenue_share(fct_order_items_df: DataFrame) -> DataFrame:
