@@ -10,7 +10,8 @@ the facts:
 - which category pairs sell together more often than chance;
 - which customer states, and which categories month by month, receive
   orders late against the estimate;
-- how long each seller takes from payment approval to carrier handover;
+- how long each seller takes from payment approval to carrier handover, and
+  how its orders are reviewed;
 - whether repeat buyers come back for a category they bought first.
 
 Every result is an aggregation over keyed joins; nothing is collected per
@@ -149,15 +150,9 @@ def delivery_delays(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
-    """Review score level and low-score share by how early or late the delivery came.
-
-    The delay is that of ``delivery_delays``. Exact repeated review
-    rows count once; reviews are summed per order before the join, so each
-    order meets one row.
-    """
-    orders = delivery_delays(raw_orders)
-    reviews = (
+def order_review_totals(raw_reviews: DataFrame) -> DataFrame:
+    """Per order id: scored reviews, their score sum and low scores; exact repeated rows count once."""
+    return (
         raw_reviews.where(F.col("order_id").isNotNull() & F.col("review_score").isNotNull())
         .select("review_id", "order_id", "review_score")
         .distinct()
@@ -168,7 +163,16 @@ def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame
             count_if(F.col("review_score") <= LOW_SCORE).alias("_low"),
         )
     )
-    j = orders.join(reviews, "order_id", "left")
+
+
+def review_score_by_delivery_delay(raw_orders: DataFrame, raw_reviews: DataFrame) -> DataFrame:
+    """Review score level and low-score share by how early or late the delivery came.
+
+    The delay is that of ``delivery_delays``. Exact repeated review
+    rows count once; reviews are summed per order before the join, so each
+    order meets one row.
+    """
+    j = delivery_delays(raw_orders).join(order_review_totals(raw_reviews), "order_id", "left")
     g = j.groupBy(delay_band("delay_days").alias("delay_band")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         F.count("_reviews").alias("reviewed_orders"),
@@ -387,3 +391,28 @@ def customer_second_order_category(fct_orders_df: DataFrame, fct_order_items_df:
         "product_category_name", "repeat_customers", "stayed",
         pct("stayed", "repeat_customers").alias("stay_share_pct"),
     )
+
+
+def seller_review_scores(fct_order_items_df: DataFrame, raw_reviews: DataFrame, stg_sellers: DataFrame) -> DataFrame:
+    """Per seller: how its delivered orders are reviewed.
+
+    Each (seller, order) counts once and meets its order's review totals, so
+    an order with items from two sellers counts for both. Exact repeated
+    review rows count once; reviews without a score are left out.
+    """
+    pairs = delivered(fct_order_items_df).select("seller_id", "order_id").distinct()
+    j = pairs.join(order_review_totals(raw_reviews), "order_id", "left")
+    g = j.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count("_reviews").alias("reviewed_orders"),
+        F.coalesce(F.sum("_reviews"), F.lit(0)).cast("bigint").alias("reviews"),
+        F.sum("_score_sum").alias("_score_sum"),
+        F.coalesce(F.sum("_low"), F.lit(0)).cast("bigint").alias("_low"),
+    )
+    return g.join(seller_states(stg_sellers), "seller_id", "left").select(
+        "seller_id", "seller_state", "delivered_orders", "reviewed_orders",
+        pct("reviewed_orders", "delivered_orders").alias("reviewed_share_pct"),
+        "reviews",
+        ratio("_score_sum", "reviews").alias("avg_score"),
+        pct("_low", "reviews").alias("low_score_share_pct"),
+    )

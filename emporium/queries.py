@@ -505,6 +505,12 @@ def customer_second_order_category(spark: SparkSession, data_dir: str) -> DataFr
     return insights.customer_second_order_category(wh.fct_orders, wh.fct_order_items)
 
 
+def seller_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: reviewed share of delivered orders, review score level and low-score share."""
+    wh = _wh(spark, data_dir)
+    return insights.seller_review_scores(wh.fct_order_items, wh.raw.order_reviews, wh.stg_sellers)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

@@ -233,3 +233,29 @@ def test_customer_second_order_category(spark):
     # u1: first {a, b}, second {b} (the third order does not count); u2: first {a}, second {c};
     # u3 and u4 have no second delivered order.
     assert got == {"a": (2, 0, D("0.00")), "b": (1, 1, D("100.00"))}
+
+
+def test_seller_review_scores(spark):
+    orders = [delivered_order(f"o{i}", "c1", "2024-01-01 00:00:00") for i in range(1, 4)]
+    orders.append(delivered_order("o4", "c1", "2024-01-01 00:00:00", status="canceled"))
+    items = [
+        dict(order_id="o1", order_item_id=1, seller_id="s1"), dict(order_id="o1", order_item_id=2, seller_id="s1"),
+        dict(order_id="o1", order_item_id=3, seller_id="s2"),  # o1's reviews count for both sellers
+        dict(order_id="o2", order_item_id=1, seller_id="s1"),
+        dict(order_id="o3", order_item_id=1, seller_id="s1"),
+        dict(order_id="o4", order_item_id=1, seller_id="s2"),
+    ]
+    reviews = [
+        dict(review_id="r1", order_id="o1", review_score=5),
+        dict(review_id="r1", order_id="o1", review_score=5),  # an exact repeat counts once
+        dict(review_id="r2", order_id="o1", review_score=1),
+        dict(review_id="r3", order_id="o2", review_score=None),  # no score: left out
+        dict(review_id="r4", order_id="o4", review_score=1),  # canceled order
+    ]
+    sellers = [dict(seller_id="s1", seller_state="CA"), dict(seller_id="s2", seller_state="NY")]
+    wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "order_reviews": reviews, "sellers": sellers}))
+    got = {r["seller_id"]: tuple(r)[1:] for r in insights.seller_review_scores(wh.fct_order_items, wh.raw.order_reviews, wh.stg_sellers).collect()}
+    assert got == {
+        "s1": ("CA", 3, 1, D("33.33"), 2, D("3.00"), D("50.00")),
+        "s2": ("NY", 1, 1, D("100.00"), 2, D("3.00"), D("50.00")),
+    }
