@@ -12,7 +12,8 @@ the facts:
   orders late against the estimate;
 - how long each seller takes from payment approval to carrier handover, and
   how its orders are reviewed;
-- whether repeat buyers come back for a category they bought first.
+- whether repeat buyers come back for a category they bought first, and
+  which products people buy again.
 
 Every result is an aggregation over keyed joins; nothing is collected per
 person or per order beyond what the calendar or the catalog bounds.
@@ -416,3 +417,37 @@ def seller_review_scores(fct_order_items_df: DataFrame, raw_reviews: DataFrame,
         ratio("_score_sum", "reviews").alias("avg_score"),
         pct("_low", "reviews").alias("low_score_share_pct"),
     )
+
+
+def product_return_buyers(fct_order_items_df: DataFrame, fct_orders_df: DataFrame) -> DataFrame:
+    """Per product: distinct persons who bought it, and those who bought it in two or more orders.
+
+    Built from distinct (order, product) and (order, person) pairs of
+    delivered orders, then counted per (product, person) and per product:
+    every step is a distinct or count aggregate with a map-side combine, so
+    a product bought in a large share of all orders never sits in one task.
+    """
+    products = (
+        delivered(fct_order_items_df)
+        .where(F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .distinct()
+    )
+    people = (
+        delivered(fct_orders_df)
+        .where(F.col("customer_unique_id").isNotNull())
+        .select("order_id", "customer_unique_id")
+        .distinct()
+    )
+    per_buyer = (
+        products.join(people, "order_id")
+        .groupBy("product_id", "customer_unique_id")
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    g = per_buyer.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        count_if(F.col("_orders") >= 2).alias("return_buyers"),
+    )
+    return g.select(
+        "product_id", "buyers", "return_buyers", pct("return_buyers", "buyers").alias("return_share_pct")
+    )

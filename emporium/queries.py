@@ -511,6 +511,12 @@ def seller_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.seller_review_scores(wh.fct_order_items, wh.raw.order_reviews, wh.stg_sellers)
 
 
+def product_return_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: buyers, and buyers who bought it in two or more delivered orders."""
+    wh = _wh(spark, data_dir)
+    return insights.product_return_buyers(wh.fct_order_items, wh.fct_orders)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

@@ -14,6 +14,7 @@ EXPECTED_COLUMNS = {
     "category_delivery_gap_by_month": "purchase_month date, product_category_name string, delivered_orders bigint, late_orders bigint, late_share_pct decimal(20,2), avg_days_vs_estimate decimal(20,2)",
     "customer_second_order_category": "product_category_name string, repeat_customers bigint, stayed bigint, stay_share_pct decimal(20,2)",
     "seller_review_scores": "seller_id string, seller_state string, delivered_orders bigint, reviewed_orders bigint, reviewed_share_pct decimal(20,2), reviews bigint, avg_score decimal(20,2), low_score_share_pct decimal(20,2)",
+    "product_return_buyers": "product_id string, buyers bigint, return_buyers bigint, return_share_pct decimal(20,2)",
     "calendar_sales": "date_day date, delivered_orders bigint, net_revenue decimal(38,2), gross_profit decimal(38,2)",
     "canceled_revenue_by_category": "product_category_name string, canceled_items bigint, canceled_orders bigint, lost_net_revenue decimal(38,2), lost_share_pct decimal(20,2)",
     "category_pairs": "category_a string, category_b string, orders_together bigint, orders_with_a bigint, orders_with_b bigint, share_of_a_pct decimal(20,2)",

@@ -259,3 +259,23 @@ def test_seller_review_scores(spark):
         "s1": ("CA", 3, 1, D("33.33"), 2, D("3.00"), D("50.00")),
         "s2": ("NY", 1, 1, D("100.00"), 2, D("3.00"), D("50.00")),
     }
+
+
+def test_product_return_buyers(spark):
+    customers = [dict(customer_id=f"c{i}", customer_unique_id=u) for i, u in [(1, "u1"), (2, "u1"), (3, "u2"), (4, None)]]
+    orders = [
+        delivered_order("o1", "c1", "2024-01-01 00:00:00"), delivered_order("o2", "c2", "2024-02-01 00:00:00"),
+        delivered_order("o3", "c3", "2024-01-01 00:00:00"), delivered_order("o4", "c3", "2024-03-01 00:00:00", status="canceled"),
+        delivered_order("o5", "c4", "2024-01-01 00:00:00"),
+    ]
+    items = [
+        dict(order_id="o1", order_item_id=1, product_id="p1"), dict(order_id="o1", order_item_id=2, product_id="p1"),
+        dict(order_id="o2", order_item_id=1, product_id="p1"),  # u1 buys p1 in two orders
+        dict(order_id="o2", order_item_id=2, product_id="p2"),
+        dict(order_id="o3", order_item_id=1, product_id="p1"),
+        dict(order_id="o4", order_item_id=1, product_id="p1"),  # canceled: not a second purchase
+        dict(order_id="o5", order_item_id=1, product_id="p2"),  # no person
+    ]
+    wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "customers": customers}))
+    got = {r["product_id"]: tuple(r)[1:] for r in insights.product_return_buyers(wh.fct_order_items, wh.fct_orders).collect()}
+    assert got == {"p1": (2, 1, D("50.00")), "p2": (1, 0, D("0.00"))}
