@@ -25,9 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from emporium.llm.steps import Steps
 from emporium.llm.textbytes import Fingerprints, owners, text_slices
-from emporium.session import cut_lineage
 
 MIN_REPEAT_BYTES = 400
 # A trigger is a place whose next bytes have a hash that ends in so many zero bits: on
@@ -41,11 +42,11 @@ def phrases(data: np.ndarray, offsets: np.ndarray, prints: Fingerprints, length:
     Places are those in ``data``. A trigger close to a document's end, which no string
     has as its anchor, comes with a last start before the first.
 
-    A string's anchor is the first trigger in its first four fifths, else the first weak
+    A string's anchor is the first trigger in its first three fifths, else the first weak
     trigger there, else its own start. It depends on the string alone, so equal strings
     have equal anchors wherever they stand. Every start of a string lies in one phrase.
     """
-    reach = length * 4 // 5
+    reach = length * 3 // 5
     hashes = prints.rolling(TRIGGER_BYTES)
     doc_end = np.repeat(offsets[1:], np.diff(offsets))
     inside = np.arange(len(hashes)) + TRIGGER_BYTES <= doc_end[: len(hashes)]
@@ -106,7 +107,7 @@ def _cut(documents: DataFrame, length: int) -> DataFrame:
                 if not len(first):
                     continue
                 doc = owners(first, offsets)
-                after = prints.of(anchor, anchor + length - length * 4 // 5)
+                after = prints.of(anchor, anchor + length - length * 3 // 5)
                 empty = last < first
                 phrase = Fingerprints(data, 1).of(first, np.where(empty, first, last + length))
                 order = np.lexsort((phrase, after))
@@ -143,7 +144,7 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
     in question. Those of an EXAMPLE are repeated and only serve as partners. A
     string over an anchor whose following text is unique is unique itself and left out.
     """
-    shared = length - length * 4 // 5
+    shared = length - length * 3 // 5
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,34 +179,39 @@ def _suffixes(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(scan, "suffix long, text_id long, first long, asked boolean")
 
 
-def repeated_starts(texts: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
+def repeated_starts(texts: DataFrame, steps: Steps, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     """Per text with repeated strings: ``text_id`` and ``ranges`` of the places where they start.
 
     ``texts`` has text_id and text, and equal texts have equal ids.
     """
-    entries = cut_lineage(_cut(texts, length))
-    known = entries.where("phrase is null").select("text_id", "first", "last", F.lit(REPEATED).alias("kind"))
-    entries = entries.where("phrase is not null")
-    common = entries.groupBy("after").agg(
-        F.count(F.lit(1)).alias("entries"), F.min("phrase").alias("least"), F.max("phrase").alias("most")
-    ).where("entries > 1").select("after", (F.col("least") < F.col("most")).alias("mixed"))
-    entries = cut_lineage(entries.where("copies > 0").join(common, "after"))
-    dictionary = entries.groupBy("after", "phrase").agg(
+    entries = steps.store("phrases", _cut(texts, length))
+    phrase = entries.where("phrase is not null")
+    common = phrase.groupBy("after").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1").select("after")
+    common = steps.store("common", phrase.where("copies > 0").join(common, "after"))
+    dictionary = common.groupBy("after", "phrase").agg(
         F.sum("copies").alias("total"), F.min(F.struct("text_id", "first")).alias("example")
     )
-    judged = entries.join(dictionary, ["after", "phrase"])
-    is_example = F.col("example") == F.struct("text_id", "first")
-    kind = F.when(F.col("total") == 1, UNKNOWN).when(F.col("mixed") & is_example, EXAMPLE).otherwise(REPEATED)
-    known = cut_lineage(known.unionByName(judged.select("text_id", "first", "last", kind.alias("kind"))))
-
-    asked = known.groupBy("text_id").agg(F.collect_set(F.struct("first", "last", "kind")).alias("ranges")).where(
-        F.exists("ranges", lambda r: r["kind"] != REPEATED)
-    )
-    suffixes = cut_lineage(_suffixes(texts.join(asked, "text_id"), length))
+    # A phrase needs its suffixes compared only if another one is followed by the same text.
+    mixed = common.groupBy("after").agg((F.min("phrase") < F.max("phrase")).alias("mixed"))
+    is_example = F.col("mixed") & (F.col("example") == F.struct("text_id", "first"))
+    kind = F.when(F.col("total") == 1, UNKNOWN).when(is_example, EXAMPLE).otherwise(REPEATED)
+    judged = common.join(dictionary.join(mixed, "after"), ["after", "phrase"]).select("text_id", "first", "last", kind.alias("kind"))
+    found = entries.where("phrase is null").select("text_id", "first", "last", F.lit(REPEATED).alias("kind"))
+    ranges = found.unionByName(judged).groupBy("text_id").agg(F.collect_set(F.struct("first", "last", "kind")).alias("ranges"))
+    known = steps.store("known", ranges)
+    steps.drop("phrases", "common")
+
+    asked = known.where(F.exists("ranges", lambda r: r["kind"] != REPEATED))
+    suffixes = steps.store("suffixes", _suffixes(texts.join(asked, "text_id").dropDuplicates(["text_id"]), length))
     found = suffixes.groupBy("suffix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("suffix")
-    single = suffixes.where("asked").join(found, "suffix").select("text_id", "first", F.col("first").alias("last"))
-    sure = known.where(F.col("kind") != UNKNOWN).select("text_id", "first", "last")
-    return sure.unionByName(single).groupBy("text_id").agg(F.collect_set(F.struct("first", "last")).alias("ranges"))
+    single = suffixes.where("asked").join(found, "suffix").select("text_id", F.struct("first", F.col("first").alias("last")).alias("range"))
+    single = single.groupBy("text_id").agg(F.collect_set("range").alias("single"))
+    sure = F.transform(F.filter("ranges", lambda r: r["kind"] != UNKNOWN), lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last")))
+    none = F.array().cast("array<struct<first:bigint,last:bigint>>")
+    ranges = known.join(single, "text_id", "left").select("text_id", F.concat(sure, F.coalesce("single", none)).alias("ranges"))
+    starts = steps.store("starts", ranges.where("size(ranges) > 0"))
+    steps.drop("known", "suffixes")
+    return starts
 
 
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MIN_REPEAT_BYTES,
@@ -229,20 +235,22 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
         (F.struct(*carry) if carry else F.lit(None).cast("string")).alias("carried"),
     ).withColumn("text_id", F.xxhash64("text"))
-    starts = cut_lineage(repeated_starts(rows.select("text_id", "text"), length))
+    starts = repeated_starts(rows.select("text_id", "text"), Steps(documents.sparkSession), length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for text, ranges in zip(batch.column("text"), batch.column("ranges")):
                 raw = text.as_buffer().to_pybytes()
-                first, last = (c.to_numpy() for c in ranges.values.flatten())
-                first, last = merge_ranges(first, last + length - 1)
-                edges = [0, *np.stack([first, last + 1], axis=1).ravel().tolist(), len(raw)]
-                pieces = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                pieces, removed = [raw], 0
+                if ranges.is_valid:
+                    first, last = (c.to_numpy() for c in ranges.values.flatten())
+                    first, last = merge_ranges(first, last + length - 1)
+                    edges = [0, *np.stack([first, last + 1], axis=1).ravel().tolist(), len(raw)]
+                    pieces, removed = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])], len(first)
                 left = sum(map(len, pieces))
                 out.append((
-                    len(raw), len(raw) - left, len(first), hashlib.sha256(b"".join(pieces)).hexdigest(),
+                    len(raw), len(raw) - left, removed, hashlib.sha256(b"".join(pieces)).hexdigest(),
                     "".join(piece.decode("utf-8", "ignore") for piece in pieces),
                 ))
             columns = [pa.array(c, t) for c, t in zip(zip(*out), _CUT)] if out else [pa.array([], t) for t in _CUT]
@@ -251,13 +259,9 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "carried"],
             )
 
-    zero = F.lit(0).cast("long")
-    whole = rows.join(starts.select("text_id"), "text_id", "left_anti").select(
-        "id", F.octet_length("text").cast("long").alias("n_bytes"), zero.alias("n_removed"), zero.alias("n_spans"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), F.col("text").alias("kept_text"), "carried",
-    )
-    touched = rows.join(starts, "text_id").select("id", "text", "ranges", "carried").mapInArrow(cut, whole.schema)
-    return touched.unionByName(whole).withColumnRenamed("id", id_col)
+    found = rows.join(starts, "text_id", "left").select("id", "text", "ranges", "carried")
+    results = [StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [StructField(n, StringType()) for n in ("kept_sha256", "kept_text")]
+    return found.mapInArrow(cut, StructType([rows.schema["id"], *results, rows.schema["carried"]])).withColumnRenamed("id", id_col)
 
 
 _CUT = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
