@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from emporium.llm.buckets import by_group, comparable, deal_blocks, groups
 from emporium.llm.components import connected_components, spanning_forest
+from emporium.llm.steps import Steps
 from emporium.llm.textbytes import LOWER, WORD_BYTES, Fingerprints, mix, owners, runs, text_slices
-from emporium.session import cut_lineage
 
 # A band's largest sets are this much larger than its smallest ones.
 BAND_GROWTH = 1.4
@@ -250,25 +250,28 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     scale = texts.agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("longest")).first()
     bands = size_bands((scale["longest"] or 0) // 2 + 1, percent, scale["n"])
-    described = cut_lineage(_describe(texts, words, percent, bands))
+    steps = Steps(documents.sparkSession)
+    described = steps.store("described", _describe(texts, words, percent, bands))
     nodes = described.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
 
     entries = described.select("node", F.explode("keys").alias("bucket"))
     # A bucket counts only if it holds two different sets.
     shared = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("bucket")
-    members = cut_lineage(entries.join(shared, "bucket").distinct())
+    members = steps.store("members", entries.join(shared, "bucket").distinct())
+    nodes = steps.store("nodes", nodes)
     dealt = deal_blocks(members).join(nodes.select("node", "size", "sketch"), "node")
 
-    pairs = cut_lineage(_candidates(dealt.withColumn("component", F.lit(0).cast("long")), percent, all_pairs=False))
+    pairs = steps.store("pairs", _candidates(dealt.withColumn("component", F.lit(0).cast("long")), percent, all_pairs=False))
     ends = lambda p: p.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = cut_lineage(_node_sets(texts, nodes.join(ends(pairs), "node", "left_semi"), words))
-    links = cut_lineage(_verify(pairs, sets, percent))
+    sets = steps.store("sets", _node_sets(texts, nodes.join(ends(pairs), "node", "left_semi"), words))
+    links = steps.store("links", _verify(pairs, sets, percent))
     component = connected_components(links)
 
     # Pairs between the parts found so far, which the first selection had no need of.
     known = dealt.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     more = _candidates(known, percent, all_pairs=True).join(pairs, ["a", "b"], "left_anti")
     component = connected_components(links.unionByName(_verify(more, sets, percent)))
+    steps.drop("members", "pairs", "sets", "links")
 
     placed = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
