@@ -1,20 +1,8 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-RAW = ["shop_orders", "order_items", "order_payments", "order_reviews", "customers", "products", "sellers", "geolocation"]
-
-
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,20 +19,3 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emporium-test-"))
     yield session
-
-
-def row_key(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def sorted_rows(rows):
-    return sorted((tuple(r) for r in rows), key=row_key)
-
-
-def duckdb_views(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in RAW:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

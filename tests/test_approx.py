@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from shop_tables import data_dir
 from emporium.operators import approx
 from emporium.operators.marts import delivered
 from emporium.plans.warehouse import Warehouse

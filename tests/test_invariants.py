@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from shop_tables import data_dir
 from emporium.operators import analytics, dashboard, metrics
 from emporium.plans.warehouse import Warehouse
 

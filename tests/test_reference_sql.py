@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_dir, duckdb_views, sorted_rows
+from shop_tables import data_dir, duckdb_views, sorted_rows
 from emporium import queries
 from emporium.operators.sql import reference_names, reference_sql
 

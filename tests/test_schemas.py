@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from shop_tables import data_dir
 from emporium import queries
 from expected_columns import EXPECTED_COLUMNS
 

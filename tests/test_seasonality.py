@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 
-from conftest import data_dir
+from shop_tables import data_dir
 from emporium.operators import metrics, seasonality
 from emporium.plans.warehouse import Warehouse
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, sorted_rows
+from shop_tables import data_dir, sorted_rows
 from emporium.plans import refresh
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.raw import CSV_OPTIONS, RawTables, SchemaMismatchError, read_raw_table

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, sorted_rows
+from shop_tables import data_dir, sorted_rows
 from emporium.operators import quality
 from emporium.sources.raw import RawTables
 from emporium.streaming import jobs
