@@ -31,6 +31,8 @@ from emporium.llm.textbytes import LOWER, WORD_BYTES, Fingerprints, mix, owners,
 BAND_GROWTH = 1.4
 # Bits of a parity sketch, in 64-bit words.
 SKETCH_WORDS = 16
+# Comparing two sketches inside a task costs this much of shuffling one index entry.
+MEETING_COST = 0.02
 
 
 class Band(NamedTuple):
@@ -65,7 +67,7 @@ def size_bands(largest: int, percent: int, sets: int, growth: float = BAND_GROWT
         def cost(near: int, start: int = start, needed: int = needed) -> float:
             segments = needed - near
             filled = start / segments
-            return segments + near * filled + sets * segments * math.exp(-2 * filled)
+            return segments + near * filled + MEETING_COST * sets * segments * math.exp(-2 * filled)
 
         near = min(range(needed // 2 + 1), key=cost)
         bands.append(Band(start, end, needed - 2 * near, near))
