@@ -3,12 +3,14 @@
 The universe of n-grams is hashed into segments. Two similar sets differ in few
 n-grams, so by the pigeonhole principle they agree in at least one segment if there
 are more segments than differences. The number of segments follows from a set's size
-band. Where agreement by chance would be common, some segments are made larger and
-indexed with their one-deletion neighbourhood instead: they may differ by one
-n-gram, and each of them makes up for two differences.
+band. A set is indexed under a subset of its segments: the first ones that hold an
+n-gram, one more than differences are possible. Where agreement by chance would be
+common, some segments are indexed with their one-deletion neighbourhood instead: they
+may differ by one n-gram, and each of them makes up for two differences.
 
 Sets that share an indexed segment are compared by parity sketches inside a task,
-which drops almost all false pairs. What is left is verified on the full sets.
+which drops almost all false pairs. Pairs of large sets, which fill these sketches, are
+compared by longer ones. What is left is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ BAND_GROWTH = 1.4
 SKETCH_WORDS = 16
 # Comparing two sketches inside a task costs this much of shuffling one index entry.
 MEETING_COST = 0.02
+# The share of a set's n-grams that passages common to many texts are expected to make up.
+COMMON_SHARE = 0.1
+# The share of all sets that are expected in one size band.
+BAND_SHARE = 0.1
 
 
 class Band(NamedTuple):
@@ -52,9 +58,9 @@ def most_differences(total: np.ndarray | int, percent: int) -> np.ndarray | int:
 def size_bands(largest: int, percent: int, sets: int, growth: float = BAND_GROWTH) -> list[Band]:
     """Bands for all set sizes at which different sets can be similar, with the cheapest segments for each.
 
-    A set costs its index entries and the sets that it meets by chance. Those are
-    mostly sets with the same segment empty: about ``sets * exp(-2 * expected size)``
-    per segment.
+    A set costs its index entries and the sets that it meets by chance. In a plain
+    segment, those hold nothing there but the same n-grams of a common passage; in one
+    that may differ by an n-gram, they hold none or one besides.
     """
     start = 1
     while not most_differences(2 * start + 1, percent):
@@ -63,18 +69,26 @@ def size_bands(largest: int, percent: int, sets: int, growth: float = BAND_GROWT
     while start <= largest:
         end = max(start, math.ceil(start * growth) - 1)
         needed = most_differences(end + end * 100 // percent, percent) + 1
-
-        def cost(near: int, start: int = start, needed: int = needed) -> float:
-            segments = needed - near
-            filled = start / segments
-            return segments + near * filled + MEETING_COST * sets * segments * math.exp(-2 * filled)
-
-        near = min(range(needed // 2 + 1), key=cost)
-        bands.append(Band(start, end, needed - 2 * near, near))
+        near = np.unique(np.linspace(0, needed // 2, 64).astype(np.int64))
+        plain = _plain_segments(needed - 2 * near, near, end)
+        filled = start / (plain + near)
+        alone = np.exp(-2 * (1 - COMMON_SHARE) * filled)
+        meetings = plain * alone * -np.expm1(-COMMON_SHARE * filled) + near * alone * (1 + 2 * filled)
+        best = int(np.argmin(needed - 2 * near + near * (1 + filled) + MEETING_COST * BAND_SHARE * sets * meetings))
+        bands.append(Band(start, end, int(plain[best]), int(near[best])))
         start = end + 1
     return bands
 
 
+def _plain_segments(needed: np.ndarray, near: np.ndarray, size: int) -> np.ndarray:
+    """So many segments that a set of ``size`` n-grams nearly always fills ``needed`` of them, or twice ``needed``."""
+    plain = needed.astype(float)
+    for _ in range(20):
+        filled = -np.expm1(-size / np.maximum(plain + near, 1))
+        plain = np.minimum((needed + np.sqrt(plain) / 2) / filled, 2 * needed)
+    return np.ceil(plain).astype(np.int64)
+
+
 def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct fingerprints of each document's word n-grams, and the document of each, in order.
 
@@ -109,15 +123,20 @@ def index_entries(grams: np.ndarray, doc: np.ndarray, sizes: np.ndarray, bands:
     A set goes into its own band and, if it can be similar to sets of the band below,
     into that one too. The key of a segment is made from the sum of its n-grams'
     fingerprints, so leaving one out is a subtraction.
+
+    If a set and a similar one can differ in d plain segments, the first d + 1 filled
+    ones of each have a segment in common. A set that fills fewer is indexed under all
+    its plain segments, the empty ones included: two such sets may agree in those only.
     """
     if not bands:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     own = np.searchsorted([b.smallest for b in bands], sizes, side="right") - 1
     ends = np.array([b.largest for b in bands])
-    below = np.where((own > 0) & (sizes * percent <= 100 * ends[np.maximum(own - 1, 0)]), own - 1, -1)
+    end_below = ends[np.maximum(own - 1, 0)]
+    below = np.where((own > 0) & (sizes * percent <= 100 * end_below), own - 1, -1)
     exact, near = np.array([b.exact for b in bands]), np.array([b.near for b in bands])
     keys, docs = [], []
-    for band in (own, below):
+    for band, partner in ((own, sizes * 100 // percent), (below, end_below)):
         segments = np.where(band >= 0, exact[band] + near[band], 0)
         base = np.cumsum(segments) - segments
         used = band[doc] >= 0
@@ -127,8 +146,15 @@ def index_entries(grams: np.ndarray, doc: np.ndarray, sizes: np.ndarray, bands:
         holder = np.repeat(np.arange(len(sizes)), segments)
         place = np.arange(len(sums)) - base[holder]
         tag = mix((band[holder].astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64) + np.uint64(1))
-        keys.append(mix(sums ^ tag))
-        docs.append(holder)
+
+        plain = place < exact[band[holder]]
+        filled = plain & (np.bincount(base[of] + segment, minlength=len(sums)) > 0)
+        before = np.concatenate(([0], np.cumsum(filled)))
+        needed = most_differences(sizes + partner, percent) + 1 - 2 * near[band]
+        few = before[base + segments] - before[base] < needed
+        chosen = ~plain | filled & (before[:-1] - before[base[holder]] < needed[holder]) | few[holder]
+        keys.append(mix(sums ^ tag)[chosen])
+        docs.append(holder[chosen])
         loose = segment >= exact[band[of]]
         at = base[of[loose]] + segment[loose]
         keys.append(mix((sums[at] - gram[loose]) ^ tag[at]))
@@ -136,15 +162,34 @@ def index_entries(grams: np.ndarray, doc: np.ndarray, sizes: np.ndarray, bands:
     return np.concatenate(keys), np.concatenate(docs)
 
 
+def _flipped_bits(grams: np.ndarray, bits: int) -> np.ndarray:
+    """The bit that each n-gram flips in a sketch of so many bits, a power of two."""
+    return (mix(grams ^ np.uint64(0x5BD1E995)) % np.uint64(bits)).astype(np.int64)
+
+
 def parity_sketches(grams: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
     """One row of bits per set. An n-gram flips one bit, so two sets differ in at least as many n-grams as bits."""
-    bit = (mix(grams ^ np.uint64(0x5BD1E995)) % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+    bit = _flipped_bits(grams, 64 * SKETCH_WORDS)
     odd = (np.bincount(doc * 64 * SKETCH_WORDS + bit, minlength=docs * 64 * SKETCH_WORDS) & 1).astype(np.uint8)
     return np.packbits(odd.reshape(docs, -1), axis=1)
 
 
+def long_sketch(grams: np.ndarray) -> bytes | None:
+    """A parity sketch with at least as many bits as the set has n-grams, or none where the common size is enough."""
+    if len(grams) <= 64 * SKETCH_WORDS:
+        return None
+    bits = 1 << (len(grams) - 1).bit_length()
+    return np.packbits((np.bincount(_flipped_bits(grams, bits), minlength=bits) & 1).astype(np.uint8)).tobytes()
+
+
+def differing_bits(a: bytes, b: bytes) -> int:
+    """Bits in which two long sketches differ. Laying a sketch's halves over each other gives the one of half the length."""
+    x, y = sorted((np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+
+
 def _describe(documents: DataFrame, words: int, percent: int, bands: list[Band]) -> DataFrame:
-    """Per row its set's size, fingerprint (``node``), sketch and index keys."""
+    """Per row its set's size, fingerprint (``node``), sketches and index keys."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,18 +200,20 @@ def _describe(documents: DataFrame, words: int, percent: int, bands: list[Band])
                 order = np.argsort(holder, kind="stable")
                 cuts = np.searchsorted(holder[order], np.arange(rows.num_rows + 1))
                 sketches = parity_sketches(grams, doc, rows.num_rows)
+                ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column("id"), pa.array(sizes, pa.int64()),
                         pa.array(mix(_sums(doc, grams, rows.num_rows)).view(np.int64)),
                         pa.array([s.tobytes() for s in sketches], pa.binary()),
+                        pa.array([long_sketch(grams[end - size : end]) for end, size in zip(ends, sizes)], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(key[order].view(np.int64))),
                     ],
-                    names=["id", "size", "node", "sketch", "keys"],
+                    names=["id", "size", "node", "sketch", "long_sketch", "keys"],
                 )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(scan, f"id {kind}, size long, node long, sketch binary, keys array<long>")
+    return documents.mapInArrow(scan, f"id {kind}, size long, node long, sketch binary, long_sketch binary, keys array<long>")
 
 
 def _node_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -190,6 +237,21 @@ def _node_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return chosen.mapInArrow(scan, "node long, grams array<long>").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
+def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that long sketches leave possible, and those of sets too small to have any."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("total", "of_a", "of_b")))
+            yield batch.select(["a", "b"]).filter(
+                pa.array([not x or not y or differing_bits(x, y) <= most_differences(total, percent) for total, x, y in rows], pa.bool_())
+            )
+
+    of = lambda end: nodes.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("long_sketch").alias(f"of_{end}"))
+    both = pairs.join(of("a"), "a").join(of("b"), "b")
+    return both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total"), "of_a", "of_b").mapInArrow(compare, "a long, b long")
+
+
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar."""
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("of_a")), "a").join(
@@ -254,7 +316,7 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     bands = size_bands((scale["longest"] or 0) // 2 + 1, percent, scale["n"])
     steps = Steps(documents.sparkSession)
     described = steps.store("described", _describe(texts, words, percent, bands))
-    nodes = described.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
+    nodes = described.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch"))
 
     entries = described.select("node", F.explode("keys").alias("bucket"))
     # A bucket counts only if it holds two different sets.
@@ -263,17 +325,23 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = steps.store("nodes", nodes)
     dealt = deal_blocks(members).join(nodes.select("node", "size", "sketch"), "node")
 
+    def links(name: str, pairs: DataFrame) -> DataFrame:
+        sifted = steps.store(f"{name}_sifted", _sift(pairs, nodes, percent))
+        ends = sifted.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        sets = steps.store(f"{name}_sets", _node_sets(texts, nodes.join(ends, "node", "left_semi"), words))
+        found = steps.store(f"{name}_links", _verify(sifted, sets, percent))
+        steps.drop(f"{name}_sifted", f"{name}_sets")
+        return found
+
     pairs = steps.store("pairs", _candidates(dealt.withColumn("component", F.lit(0).cast("long")), percent, all_pairs=False))
-    ends = lambda p: p.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = steps.store("sets", _node_sets(texts, nodes.join(ends(pairs), "node", "left_semi"), words))
-    links = steps.store("links", _verify(pairs, sets, percent))
-    component = connected_components(links)
+    first = links("first", pairs)
+    component = connected_components(first)
 
     # Pairs between the parts found so far, which the first selection had no need of.
     known = dealt.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _candidates(known, percent, all_pairs=True).join(pairs, ["a", "b"], "left_anti")
-    component = connected_components(links.unionByName(_verify(more, sets, percent)))
-    steps.drop("members", "pairs", "sets", "links")
+    more = links("more", _candidates(known, percent, all_pairs=True).join(pairs, ["a", "b"], "left_anti"))
+    component = connected_components(first.unionByName(more))
+    steps.drop("members", "pairs", "first_links", "more_links")
 
     placed = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -181,6 +181,16 @@ def test_one_deletion_segments_lose_no_similar_pair():
             assert set(keys[holder == 0]) & set(keys[holder == 1])
 
 
+def test_long_sketches_never_exceed_the_true_difference():
+    rng = np.random.default_rng(2)
+    a = rng.integers(0, 1 << 62, 5000).astype(np.uint64)
+    for b in (a, a[:4000], np.concatenate([a[300:], a[:300] + np.uint64(1)]), rng.integers(0, 1 << 62, 4500).astype(np.uint64)):
+        differ = jaccard_join.differing_bits(jaccard_join.long_sketch(a), jaccard_join.long_sketch(b))
+        assert differ <= len(np.setxor1d(a, b))
+    assert differ > jaccard_join.most_differences(len(a) + len(b), 80)
+    assert jaccard_join.long_sketch(a[:1024]) is None
+
+
 def test_license_places_and_labels(documents, texts):
     rows = {r.doc_id: r for r in license_scan.scan_licenses(documents).collect()}
     last = rows[len(texts) - 1]
