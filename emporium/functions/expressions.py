@@ -21,6 +21,9 @@ COORD = "decimal(20,8)"  # a rounded mean coordinate
 # in practice; wider operands would let Spark cut the quotient to 6 places.
 _OPERAND = "decimal(20,2)"
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
 # Age bands used for customers and seller contacts: label and inclusive
 # bounds, in order; NULL ages are 'unknown'.
 AGE_BANDS = [
@@ -111,18 +114,24 @@ def add_months(d: Column | str, n: Column | str | int) -> Column:
     return F.add_months(col(d), n if not isinstance(n, str) else F.col(n))
 
 
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock, whatever the session's time zone."""
+    seconds = (col(end) - col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
+def mean_elapsed(micros_sum: Column | str, rows: Column | str, unit_micros: int) -> Column:
+    """Exact mean of summed microseconds over ``rows`` rows, in a unit of so many microseconds, rounded to 2 places."""
+    whole = (col(rows).cast("decimal(20,0)") * F.lit(unit_micros).cast("decimal(12,0)")).cast("decimal(22,0)")
+    return F.round(F.try_divide(col(micros_sum).cast("decimal(24,0)"), whole), 2).cast(RATIO)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Fractional days from ``start`` to ``end`` (timestamps), exact, rounded to 2 places."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end)).cast("decimal(20,0)")
-    days = micros / F.lit(86_400_000_000).cast("decimal(12,0)")
+    days = elapsed_micros(start, end).cast("decimal(20,0)") / F.lit(MICROS_PER_DAY).cast("decimal(12,0)")
     return F.round(days, 2).cast(RATIO)
 
 
 def whole_days(end: Column | str, start: Column | str) -> Column:
     """Whole days between two dates."""
     return F.datediff(col(end), col(start)).cast("int")
-
-
-def rank_desc_nulls_first(value: Column | str) -> Column:
-    """Order spec for ranks where NULL counts as the highest value."""
-    return col(value).desc_nulls_first()

@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import (
+    MICROS_PER_DAY,
     count_if,
+    elapsed_micros,
     exact_mean,
+    mean_elapsed,
     money_sum,
     month_offset,
     month_start,
@@ -25,7 +28,7 @@ from emporium.functions.expressions import (
 )
 from emporium.operators import metrics
 from emporium.operators.marts import canceled, delivered
-from emporium.operators.ranking import attach_scalars, lower_counts, number_within, quintile_score
+from emporium.operators.ranking import attach_scalars, number_within, quintile_scores
 from emporium.session import cut_lineage
 
 # Discount bands: label and the (exclusive lower, inclusive upper) bounds of
@@ -292,21 +295,17 @@ def delivery_timeliness(raw_orders: DataFrame) -> DataFrame:
         & c("order_delivered_customer_date").isNotNull()
         & c("order_estimated_delivery_date").isNotNull()
     ).distinct()
-    micros = F.timestamp_diff("MICROSECOND", c("order_purchase_timestamp"), c("order_delivered_customer_date"))
+    micros = elapsed_micros("order_purchase_timestamp", "order_delivered_customer_date")
     late = c("order_delivered_customer_date").cast("date") > c("order_estimated_delivery_date").cast("date")
     g = rows.groupBy(month_start("order_purchase_timestamp").alias("purchase_month")).agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         count_if(late).alias("late_orders"),
         F.sum(micros.cast("decimal(24,0)")).alias("_micros"),
     )
-    mean_days = F.try_divide(
-        F.col("_micros").cast("decimal(24,0)"),
-        (F.col("delivered_orders") * F.lit(86_400_000_000)).cast("decimal(22,0)"),
-    )
     return g.select(
         "purchase_month", "delivered_orders", "late_orders",
         pct(F.col("delivered_orders") - F.col("late_orders"), "delivered_orders").alias("on_time_pct"),
-        F.round(mean_days, 2).cast("decimal(20,2)").alias("avg_delivery_days"),
+        mean_elapsed("_micros", "delivered_orders", MICROS_PER_DAY).alias("avg_delivery_days"),
     )
 
 
@@ -447,8 +446,7 @@ def customer_order_gaps(fct_orders_df: DataFrame) -> DataFrame:
     day learns from a per-person table of active days (bounded by the
     calendar) how many orders came before it and which day was the previous
     one. No window ever holds all of a person's orders, and a person-day
-    with a large share of all orders is numbered in ranges of its order ids
-    (``number_within``). The (person, order, day) table is read several
+    of any size is numbered in ranges (``number_within``). The (person, order, day) table is read several
     times, so it is computed once into the checkpoint folder.
     """
     orders = cut_lineage(
@@ -477,11 +475,27 @@ def customer_order_gaps(fct_orders_df: DataFrame) -> DataFrame:
     )
 
 
+def first_two_orders(fct_orders_df: DataFrame) -> DataFrame:
+    """Each person's first and second delivered order, in the order of ``customer_order_gaps``.
+
+    Spark keeps two orders per person and task before the shuffle.
+    """
+    orders = (
+        delivered(fct_orders_df)
+        .where(F.col("customer_unique_id").isNotNull() & F.col("purchase_date").isNotNull())
+        .groupBy("customer_unique_id", "order_id")
+        .agg(F.min("purchase_date").alias("purchase_date"))
+    )
+    in_time = Window.partitionBy("customer_unique_id").orderBy("purchase_date", "order_id")
+    return orders.withColumn("order_sequence", F.row_number().over(in_time)).where(F.col("order_sequence") <= 2)
+
+
 def customer_rfm_segments(fct_customer_value_df: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores of 1 to 5 for every person.
 
     A score is ``1 + floor(5 * persons ranked strictly below / persons)``;
-    ties share a score. The ranks are exact and computed without a global
+    ties share a score. For recency, persons with more days rank below; unknown days
+    are not more than any number. The ranks are exact and computed without a global
     single-task sort (see ``emporium.operators.ranking``).
     """
     people = cut_lineage(
@@ -494,19 +508,10 @@ def customer_rfm_segments(fct_customer_value_df: DataFrame) -> DataFrame:
         F.col("orders_count").alias("frequency"),
         F.col("net_revenue").alias("monetary"),
     )
-    ranked = lower_counts(
-        base,
-        "customer_unique_id",
-        {"_r": ("recency_days", True), "_f": ("frequency", False), "_m": ("monetary", False)},
-    )
-    r = quintile_score("_r", "rows_total")
-    f = quintile_score("_f", "rows_total")
-    m = quintile_score("_m", "rows_total")
-    return ranked.select(
-        "customer_unique_id", "recency_days", "frequency", "monetary",
-        r.alias("r_score"), f.alias("f_score"), m.alias("m_score"),
-        F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_code"),
+    scored = quintile_scores(
+        base, {"r_score": ("recency_days", True), "f_score": ("frequency", False), "m_score": ("monetary", False)}
     )
+    return scored.withColumn("rfm_code", F.concat(*[F.col(c).cast("string") for c in ("r_score", "f_score", "m_score")]))
 
 
 def zip_geo_sales(fct_orders_with_zip: DataFrame, stg_geolocation: DataFrame) -> DataFrame:

@@ -25,14 +25,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.expressions import (
+    MICROS_PER_DAY,
+    MICROS_PER_HOUR,
     count_if,
+    elapsed_micros,
     exact_mean,
+    mean_elapsed,
     money_sum,
     month_start,
     pct,
     ratio,
+    whole_days,
 )
-from emporium.operators.analytics import category_pairs, category_sets, customer_order_gaps, seller_states
+from emporium.operators.analytics import category_pairs, category_sets, first_two_orders, seller_states
 from emporium.operators.marts import DELIVERED, delivered
 from emporium.operators.ranking import attach_scalars
 
@@ -49,18 +54,6 @@ DELAY_BANDS = [
 
 LOW_SCORE = 2  # review scores at or below this are low
 
-_MICROS_PER_DAY = 86_400_000_000
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def _mean_days(micros_sum: Column | str, n: Column | str) -> Column:
-    """Exact mean of summed microseconds over ``n`` rows, in days, rounded to 2 places."""
-    m = F.col(micros_sum) if isinstance(micros_sum, str) else micros_sum
-    k = F.col(n) if isinstance(n, str) else n
-    q = F.try_divide(m.cast("decimal(24,0)"), (k * F.lit(_MICROS_PER_DAY)).cast("decimal(22,0)"))
-    return F.round(q, 2).cast("decimal(20,2)")
-
-
 def _cents_quotient(num: Column, den: Column) -> Column:
     """``round(num / den, 2)`` for non-negative whole numbers, exact at any size.
 
@@ -98,7 +91,7 @@ def seller_shipping_timeliness(fct_order_items_df: DataFrame, raw_orders: DataFr
     j = items.join(order_handover(raw_orders), "order_id", "left")
     known = F.col("handed_over_at").isNotNull() & F.col("shipping_limit_date").isNotNull()
     late = known & (F.col("handed_over_at") > F.col("shipping_limit_date"))
-    delay = F.timestamp_diff("MICROSECOND", F.col("shipping_limit_date"), F.col("handed_over_at"))
+    delay = elapsed_micros("shipping_limit_date", "handed_over_at")
     g = j.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("delivered_items"),
         count_if(known).alias("handed_items"),
@@ -108,7 +101,7 @@ def seller_shipping_timeliness(fct_order_items_df: DataFrame, raw_orders: DataFr
     return g.join(seller_states(stg_sellers), "seller_id", "left").select(
         "seller_id", "seller_state", "delivered_items", "handed_items", "late_items",
         pct("late_items", "handed_items").alias("late_share_pct"),
-        _mean_days("_late_micros", "late_items").alias("avg_late_days"),
+        mean_elapsed("_late_micros", "late_items", MICROS_PER_DAY).alias("avg_late_days"),
     )
 
 
@@ -152,7 +145,7 @@ def delivery_delays(raw_orders: DataFrame) -> DataFrame:
 
 
 def order_review_totals(raw_reviews: DataFrame) -> DataFrame:
-    """Per order id: scored reviews, their score sum and low scores; exact repeated rows count once."""
+    """Per order id: scored reviews, their score sum and low scores; rows that repeat a review's id, order and score count once."""
     return (
         raw_reviews.where(F.col("order_id").isNotNull() & F.col("review_score").isNotNull())
         .select("review_id", "order_id", "review_score")
@@ -222,10 +215,10 @@ def repeat_purchase_interval_by_cohort(fct_orders_df: DataFrame) -> DataFrame:
     the second order are that order's gap. The median is exact (Spark keeps
     one count per distinct number of days, a set bounded by the calendar).
     """
-    gaps = customer_order_gaps(fct_orders_df)
-    per_person = gaps.groupBy("customer_unique_id").agg(
+    second = F.max(F.when(F.col("order_sequence") == 2, F.col("purchase_date")))
+    per_person = first_two_orders(fct_orders_df).groupBy("customer_unique_id").agg(
         F.min("purchase_date").alias("_first"),
-        F.max(F.when(F.col("order_sequence") == 2, F.col("days_since_previous"))).alias("_to_second"),
+        whole_days(second, F.min("purchase_date")).alias("_to_second"),
     )
     g = per_person.groupBy(month_start("_first").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("cohort_size"),
@@ -314,9 +307,9 @@ def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFra
     pairs = delivered(fct_order_items_df).select("seller_id", "order_id").distinct()
     j = pairs.join(order_dispatch(raw_orders), "order_id", "left")
     known = F.col("approved_at").isNotNull() & F.col("handed_over_at").isNotNull()
-    lead = F.timestamp_diff("MICROSECOND", F.col("approved_at"), F.col("handed_over_at"))
+    lead = elapsed_micros("approved_at", "handed_over_at")
     ok = known & (lead >= 0)
-    whole_hours = F.floor(lead / F.lit(_MICROS_PER_HOUR))
+    whole_hours = F.floor(lead / F.lit(MICROS_PER_HOUR))
     g = j.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("delivered_orders"),
         count_if(ok).alias("timed_orders"),
@@ -324,13 +317,9 @@ def seller_dispatch_lead_time(fct_order_items_df: DataFrame, raw_orders: DataFra
         F.sum(F.when(ok, lead).cast("decimal(24,0)")).alias("_micros"),
         F.median(F.when(ok, whole_hours)).alias("_median"),
     )
-    mean_hours = F.try_divide(
-        F.col("_micros").cast("decimal(24,0)"),
-        (F.col("timed_orders") * F.lit(_MICROS_PER_HOUR)).cast("decimal(22,0)"),
-    )
     return g.join(seller_states(stg_sellers), "seller_id", "left").select(
         "seller_id", "seller_state", "delivered_orders", "timed_orders", "handover_before_approval",
-        F.round(mean_hours, 2).cast("decimal(20,2)").alias("avg_lead_hours"),
+        mean_elapsed("_micros", "timed_orders", MICROS_PER_HOUR).alias("avg_lead_hours"),
         F.col("_median").cast("decimal(20,2)").alias("median_lead_hours"),
     )
 
@@ -368,7 +357,7 @@ def customer_second_order_category(fct_orders_df: DataFrame, fct_order_items_df:
     counts those whose second order holds the same category. Every join is
     keyed by the person or the order, and each person brings two orders.
     """
-    gaps = customer_order_gaps(fct_orders_df).where(F.col("order_sequence") <= 2)
+    gaps = first_two_orders(fct_orders_df)
     cats = (
         delivered(fct_order_items_df)
         .where(F.col("product_category_name").isNotNull())

@@ -1,39 +1,22 @@
-"""Exact global ranks without funnelling all rows through one task.
-
-A window with an ``orderBy`` but no ``partitionBy`` sorts every row in a
-single task. ``lower_counts`` computes the same "number of rows with a
-strictly lower value" for several columns at once:
-
-1. the rows are unpivoted to (id, measure, value) and collapsed to the
-   distinct values of each measure with their row counts;
-2. each measure's value range is cut into buckets at approximate quantiles
-   (an aggregate, so the bounds never leave the cluster), giving buckets of
-   similar size;
-3. values are ranked inside each bucket with a window partitioned by
-   (measure, bucket), and the row counts of all lower buckets are added from
-   a table with one row per bucket;
-4. the counts are joined back to the ids and pivoted to one row per id.
-
-Only bounded tables (one row per measure, or per measure and bucket) are
-broadcast.
-
-``number_within`` gives ``row_number()`` inside groups the same way when a
-single group may hold a large share of all rows: such hot groups are cut
-into ordered ranges of the sort key, numbered range by range, and shifted
-by the sizes of the earlier ranges.
+"""Exact ranks and numberings without funnelling all rows, or one large group, through one task.
+
+A window with an ``orderBy`` but no ``partitionBy`` sorts every row in a single
+task. ``quintile_scores`` finds the same ranks from the distinct values of each
+measure, ranked in buckets of similar size, and keeps only the values at which a
+score begins. ``number_within`` numbers the rows of groups of any size by sorting
+all rows into ranges of similar size.
+
+Only bounded tables (one row per measure, bucket or range) are broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY = "decimal(38,6)"  # common type for the ranked values (ints, counts, money)
+from emporium.session import cut_lineage
 
-# A group is split when it holds more than this many rows and more than
-# 1 / MAX_HOT_GROUPS of all rows, so at most MAX_HOT_GROUPS groups are split.
-MIN_SPLIT_ROWS = 1_000_000
-MAX_HOT_GROUPS = 256
+KEY = "decimal(38,6)"  # common type for the ranked values (ints, counts, money)
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -50,24 +33,24 @@ def _buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def lower_counts(df: DataFrame, id_col: str, measures: dict[str, tuple[str, bool]]) -> DataFrame:
-    """Add ``<name>`` = rows of ``df`` with a strictly lower value, per measure, and ``rows_total``.
+def quintile_scores(df: DataFrame, measures: dict[str, tuple[str, bool]]) -> DataFrame:
+    """Add ``<name>`` = ``1 + floor(5 * rows ranked below / rows)``, from 1 to 5, per measure.
+
+    ``measures`` maps an output name to (column, descending). Rows ranked below have a
+    strictly lower value, or with ``descending`` a strictly greater one. A NULL scores 1;
+    it ranks below every value, but is greater than none. Equal values score alike.
 
-    ``measures`` maps an output name to (column, descending). With
-    ``descending`` strictly greater values are counted. NULL ranks below
-    every value (above, when descending). ``id_col`` must be unique.
+    ``df`` is read twice; pass a stored relation when it is expensive to compute.
     """
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("_m"),
-                ((-F.col(c)) if desc else F.col(c)).cast(KEY).alias("_v"),
-            )
-            for name, (c, desc) in measures.items()
-        ]
+    ranked_value = {name: ((-F.col(c)) if desc else F.col(c)).cast(KEY) for name, (c, desc) in measures.items()}
+    pairs = F.array(*[F.struct(F.lit(name).alias("_m"), v.alias("_v")) for name, v in ranked_value.items()])
+    descending = F.col("_m").isin([name for name, (_, desc) in measures.items() if desc])
+    counts = (
+        df.select(F.inline(pairs))
+        .groupBy("_m", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_below", F.when(descending & F.col("_v").isNull(), F.lit(0)).otherwise(F.col("_n")))
     )
-    long = df.select(id_col, F.inline(pairs))
-    counts = long.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
 
     n_buckets = _buckets(df)
     probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
@@ -81,104 +64,60 @@ def lower_counts(df: DataFrame, id_col: str, measures: dict[str, tuple[str, bool
     bucket = F.when(F.col("_v").isNull(), F.lit(-1)).otherwise(
         F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < F.col("_v").cast("double")))
     )
-    counts = with_bounds.select("_m", "_v", "_n", bucket.alias("_b"))
+    counts = with_bounds.select("_m", "_v", "_n", "_below", bucket.alias("_b"))
 
     below = Window.partitionBy("_m", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    local = counts.withColumn("_local", F.coalesce(F.sum("_n").over(below), F.lit(0)))
-    per_bucket = counts.groupBy("_m", "_b").agg(F.sum("_n").alias("_bn"))
+    local = counts.withColumn("_local", F.coalesce(F.sum("_below").over(below), F.lit(0)))
+    per_bucket = counts.groupBy("_m", "_b").agg(F.sum("_below").alias("_bn"), F.sum("_n").alias("_rows"))
     earlier = Window.partitionBy("_m").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     # One row per measure and bucket: bounded by measures x buckets.
     offsets = per_bucket.select(
         "_m",
         "_b",
         F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_bn").over(Window.partitionBy("_m")).alias("_total"),
-    )
-    ranked = local.join(F.broadcast(offsets), ["_m", "_b"]).select(
-        F.col("_m").alias("_rm"),
-        F.col("_v").alias("_rv"),
-        (F.col("_local") + F.col("_offset")).alias("_lower"),
-        F.col("_total"),
-    )
-    back = long.join(ranked, (long["_m"] == ranked["_rm"]) & long["_v"].eqNullSafe(ranked["_rv"]))
-    wide = back.groupBy(id_col).agg(
-        *[F.max(F.when(F.col("_m") == name, F.col("_lower"))).cast("bigint").alias(name) for name in measures],
-        F.max("_total").cast("bigint").alias("rows_total"),
+        F.sum("_rows").over(Window.partitionBy("_m")).alias("_total"),
     )
-    return df.join(wide, id_col)
+    ranked = local.join(F.broadcast(offsets), ["_m", "_b"])
+    # The lowest value of each score above 1: one row of four values per measure.
+    fifths = 5 * (F.col("_local") + F.col("_offset"))
+    begins = ranked.agg(
+        *[
+            F.min(F.when((F.col("_m") == name) & (fifths >= k * F.col("_total")), F.col("_v"))).alias(f"{name}_{k}")
+            for name in measures
+            for k in range(1, 5)
+        ]
+    ).first()
+    scores = {
+        name: sum((F.coalesce((v >= F.lit(begins[f"{name}_{k}"])).cast("int"), F.lit(0)) for k in range(1, 5)), F.lit(1))
+        for name, v in ranked_value.items()
+    }
+    return df.withColumns(scores)
 
 
-def _string_order_proxy(col: str) -> Column:
-    """The first six bytes of a string as a number.
+def in_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Sort rows into ranges of ``cols`` of similar size and store them with the range's number, ``_range``.
 
-    It never decreases as the string grows in binary order, and six bytes
-    fit a double exactly, so ranges of the proxy are ranges of the string.
+    Ranges follow the order of ``cols`` and rows equal in them share one.
     """
-    head = F.substring(F.col(col).cast("binary"), 1, 6)
-    return F.conv(F.rpad(F.hex(head), 12, "0"), 16, 10).cast("double")
-
-
-def number_within(
-    df: DataFrame,
-    group_cols: list[str],
-    order_col: str,
-    out: str,
-    min_split_rows: int = MIN_SPLIT_ROWS,
-    max_hot_groups: int = MAX_HOT_GROUPS,
-) -> DataFrame:
-    """Add ``out`` = ``row_number()`` over ``group_cols`` ordered by the string ``order_col``.
-
-    ``group_cols`` must be non-NULL. A group holding more than
-    ``min_split_rows`` rows and more than ``1 / max_hot_groups`` of all rows
-    is numbered in as many ranges of ``order_col`` as there are shuffle
-    partitions, cut at approximate quantiles; every other group is one
-    window partition. The broadcast tables are bounded by ``max_hot_groups``
-    times the number of partitions. Ties in ``order_col`` always share a
-    range, so the numbering is the one a single window would give.
-
-    ``df`` is read several times; pass a stored or checkpointed relation
-    when it is expensive to compute.
-    """
-    keys = list(group_cols)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    total = sizes.agg(F.sum("_size").alias("_rows"))
-    limit = F.greatest(F.lit(min_split_rows), F.col("_rows") / F.lit(max_hot_groups))
-    # Each hot group holds more than 1 / max_hot_groups of the rows: at most max_hot_groups rows.
-    hot = attach_scalars(sizes, total).where(F.col("_size") > limit).select(*keys)
+    return cut_lineage(df.repartitionByRange(_buckets(df), *cols).withColumn("_range", F.spark_partition_id()))
 
-    n_buckets = _buckets(df)
-    probs = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
-    proxy = _string_order_proxy(order_col)
-    bounds = (
-        df.join(F.broadcast(hot), keys, "left_semi")
-        .where(F.col(order_col).isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile_approx(proxy, probs, 10_000).alias("_bounds"))
-    )
-    bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(
-        F.when(proxy.isNull(), F.lit(0)).otherwise(1 + F.size(F.filter("_bounds", lambda b: b < proxy)))
-    )
-    tagged = (
-        df.join(F.broadcast(bounds), keys, "left")
-        .withColumn("_bucket", bucket)
-        .withColumn("_hot", F.col("_bounds").isNotNull())
-        .drop("_bounds")
-    )
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(order_col))
-    )
-    per_bucket = tagged.where("_hot").groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bn"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per hot group and range: bounded by max_hot_groups x partitions.
-    offsets = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), [*keys, "_bucket"], "left")
-    return numbered.withColumn(out, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("bigint")).drop(
-        "_bucket", "_hot", "_local", "_offset"
-    )
 
+def number_within(df: DataFrame, group_cols: list[str], order_col: str, out: str) -> DataFrame:
+    """Add ``out`` = ``row_number()`` over ``group_cols`` ordered by ``order_col``.
 
-def quintile_score(lower: Column | str, total: Column | str) -> Column:
-    """``1 + floor(5 * lower / total)``, a score from 1 to 5."""
-    lo = F.col(lower) if isinstance(lower, str) else lower
-    n = F.col(total) if isinstance(total, str) else total
-    return (F.lit(1) + F.floor(lo * 5 / n)).cast("int")
+    ``group_cols`` must be non-NULL. Rows are numbered within their group and range; a
+    group that goes on from earlier ranges is shifted by its rows there. A range goes on
+    with one group at most, so there are no more shifts than ranges.
+    """
+    ranged = in_ranges(df, [*group_cols, order_col])
+    part = [*group_cols, "_range"]
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        ranged.groupBy(*part)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(*part, F.sum("_rows").over(earlier).alias("_shift"))
+        .where(F.col("_shift").isNotNull())
+    )
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(order_col)))
+    number = F.col("_local") + F.coalesce("_shift", F.lit(0))
+    return numbered.join(F.broadcast(shifts), part, "left").select(*df.columns, number.cast("bigint").alias(out))

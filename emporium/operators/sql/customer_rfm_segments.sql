@@ -10,7 +10,7 @@ ranked AS (
     SELECT
         *,
         count(*) OVER () AS n,
-        rank() OVER (ORDER BY recency_days DESC NULLS FIRST) - 1 AS r_lower,
+        CASE WHEN recency_days IS NULL THEN 0 ELSE rank() OVER (ORDER BY recency_days DESC NULLS LAST) - 1 END AS r_lower,
         rank() OVER (ORDER BY frequency ASC) - 1 AS f_lower,
         rank() OVER (ORDER BY monetary ASC NULLS FIRST) - 1 AS m_lower
     FROM base

@@ -75,7 +75,8 @@ def store_root(spark: SparkSession, data_dir: str, job: str) -> str:
     Different export folders never share stored tables; the same folder and
     job always map to the same place, so a rerun replaces its own output.
     """
-    src = os.path.abspath(data_dir.rstrip("/"))
+    # A URI means the same from every working directory.
+    src = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
     tag = hashlib.sha1(src.encode()).hexdigest()[:10]
     slug = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(src))
     return f"{shared_dir(spark)}/emporium/{slug}-{tag}/{job}"

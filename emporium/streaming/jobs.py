@@ -23,9 +23,12 @@ from emporium.operators import quality, staging
 from emporium.sources.schemas import RAW_SCHEMAS
 from emporium.sources.store import read_table, replace_partitions
 
-ORDER_STATUS_COLUMNS = [
-    "order_id", "rows_seen", "is_delivered", "is_canceled", "first_purchase_timestamp", "delivered_customer_date",
-]
+# Stored results are read with these schemas, so a stream without rows gives an empty result.
+ORDER_STATUS_SCHEMA = (
+    "order_id string, rows_seen bigint, is_delivered int, is_canceled int, "
+    "first_purchase_timestamp timestamp_ntz, delivered_customer_date timestamp_ntz"
+)
+MONTHLY_SALES_SCHEMA = f"items_sold bigint, net_revenue {MONEY_SUM}, purchase_month date"
 
 
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,18 +77,9 @@ def order_status_state(orders: DataFrame) -> DataFrame:
 
 def current_order_status(spark: SparkSession, updates_path: str) -> DataFrame:
     """The latest state of every order from the update log (its last batch wins)."""
-    log = read_table(spark, updates_path)
-    latest = log.groupBy("order_id").agg(
-        F.max_by(F.struct(*ORDER_STATUS_COLUMNS[1:]), F.col("batch_id")).alias("s")
-    )
-    return latest.select("order_id", "s.*").select(
-        "order_id",
-        F.col("rows_seen").cast("bigint"),
-        F.col("is_delivered").cast("int"),
-        F.col("is_canceled").cast("int"),
-        "first_purchase_timestamp",
-        "delivered_customer_date",
-    )
+    log = spark.read.schema(f"{ORDER_STATUS_SCHEMA}, batch_id bigint").parquet(updates_path)
+    state = F.struct(*[c for c in log.columns if c not in ("order_id", "batch_id")])
+    return log.groupBy("order_id").agg(F.max_by(state, "batch_id").alias("s")).select("order_id", "s.*")
 
 
 def run_order_status(spark: SparkSession, source: str, root: str, available_now: bool = True):
@@ -139,10 +133,8 @@ def run_monthly_sales(spark: SparkSession, source: str, orders: DataFrame, root:
 
 
 def stored_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    back = read_table(spark, f"{root}/monthly_sales")
-    return back.select(
-        "purchase_month", F.col("items_sold").cast("bigint"), F.col("net_revenue").cast(MONEY_SUM)
-    ).orderBy(F.col("purchase_month").asc_nulls_last())
+    back = spark.read.schema(MONTHLY_SALES_SCHEMA).parquet(f"{root}/monthly_sales")
+    return back.select("purchase_month", "items_sold", "net_revenue").orderBy(F.col("purchase_month").asc_nulls_last())
 
 
 # --- item money checks ----------------------------------------------------------

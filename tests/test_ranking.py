@@ -6,42 +6,32 @@ from decimal import Decimal as D
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from emporium.operators.ranking import lower_counts, number_within, quintile_score
+from emporium.operators.ranking import in_ranges, number_within, quintile_scores
 
 
-def brute_lower(values, descending=False):
-    out = []
-    for v in values:
+def brute_scores(values, descending=False):
+    def below(v):
         if v is None:
-            out.append(0)
-        elif descending:
-            out.append(sum(1 for w in values if w is None or w > v))
-        else:
-            out.append(sum(1 for w in values if w is None or w < v))
-    return out
+            return 0
+        return sum(1 for w in values if (w is not None and w > v if descending else w is None or w < v))
 
+    return [1 + 5 * below(v) // len(values) for v in values]
 
-def test_lower_counts_match_brute_force(spark):
+
+def test_quintile_scores_match_brute_force(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     try:
         money = [D("5.00"), D("1.00"), None, D("5.00"), D("3.50"), D("-2.00"), None, D("9.99"), D("3.50"), D("0.00")] * 3
-        days = [3, 1, 4, 1, 5, 9, 2, 6, 5, 3] * 3
+        days = [3, 1, 4, None, 5, 9, 2, 6, 5, 3] * 3
         rows = [(i, m, d) for i, (m, d) in enumerate(zip(money, days))]
         df = spark.createDataFrame(rows, "id int, money decimal(12,2), days int")
-        out = lower_counts(df, "id", {"m": ("money", False), "d": ("days", True)})
-        got = {r["id"]: (r["m"], r["d"], r["rows_total"]) for r in out.collect()}
-        want_m, want_d = brute_lower(money), brute_lower(days, descending=True)
-        assert [got[i] for i in range(len(rows))] == [(a, b, len(rows)) for a, b in zip(want_m, want_d)]
+        out = quintile_scores(df, {"m": ("money", False), "d": ("days", True)})
+        got = {r["id"]: (r["m"], r["d"]) for r in out.collect()}
+        assert [got[i] for i in range(len(rows))] == list(zip(brute_scores(money), brute_scores(days, descending=True)))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_quintile_score_range(spark):
-    df = spark.createDataFrame([(i, 10) for i in range(10)], "lo int, n int")
-    scores = [r[0] for r in df.select(quintile_score("lo", "n")).collect()]
-    assert scores == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
-
-
 def numbering_rows():
     """One group with most of the rows, a few small ones, and awkward sort keys."""
     rng = random.Random(7)
@@ -60,7 +50,7 @@ def test_number_within_matches_row_number(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
         df = spark.createDataFrame(numbering_rows(), "person string, day string, k string")
-        got = number_within(df, ["person", "day"], "k", "n", min_split_rows=10, max_hot_groups=4)
+        got = number_within(df, ["person", "day"], "k", "n")
         w = Window.partitionBy("person", "day").orderBy("k")
         want = df.withColumn("n", F.row_number().over(w))
         # Ties may be numbered in either order; compare each group's multiset of (key, number).
@@ -75,32 +65,22 @@ def test_number_within_matches_row_number(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_number_within_splits_only_hot_groups(spark):
-    """The hot group is spread over several ranges; the small groups are not split."""
+def test_hot_group_with_a_shared_prefix_is_split(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     try:
-        df = spark.createDataFrame(numbering_rows(), "person string, day string, k string")
-        from emporium.operators import ranking
-
-        sizes = df.groupBy("person", "day").count()
-        total = sizes.agg(F.sum("count").alias("_rows"))
-        hot = ranking.attach_scalars(sizes, total).where(
-            (F.col("count") > 10) & (F.col("count") > F.col("_rows") / 4)
-        )
-        assert [(r["person"], r["day"]) for r in hot.collect()] == [("hot", "d1")]
-        proxy = ranking._string_order_proxy("k")
-        keys = sorted(k for _, _, k in numbering_rows() if k is not None)
-        vals = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k string").select(proxy).collect()]
-        assert vals == sorted(vals)
+        rows = [("hot", "order-%09d" % i) for i in range(500)] + [("cold%d" % i, "order-1") for i in range(20)]
+        ranged = in_ranges(spark.createDataFrame(rows, "person string, k string"), ["person", "k"])
+        sizes = [r["count"] for r in ranged.where("person = 'hot'").groupBy("_range").count().collect()]
+        assert len(sizes) >= 4 and max(sizes) < 250
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_order_gaps_split_hot_person_day(spark, monkeypatch):
+def test_order_gaps_split_hot_person_day(spark):
     """A person-day holding most orders is numbered in ranges and still matches brute force."""
     import datetime as dt
 
-    from emporium.operators import analytics, ranking
+    from emporium.operators import analytics
     from emporium.plans.warehouse import Warehouse
     from golden import make_raw
 
@@ -121,7 +101,6 @@ def test_order_gaps_split_hot_person_day(spark, monkeypatch):
         for day in rng.sample(range(1, 28), 3):
             add(f"u{p}", day, rng.randrange(1, 3))
 
-    monkeypatch.setattr(ranking.number_within, "__defaults__", (10, 4))
     spark.conf.set("spark.sql.shuffle.partitions", "6")
     try:
         wh = Warehouse(make_raw(spark, {"customers": customers, "shop_orders": orders}))

@@ -80,3 +80,15 @@ def test_monthly_sales_stream_equals_batch(spark, odd_raw):
     orders = staging.stg_orders(odd_raw.shop_orders).where("order_status = 'delivered'").select("order_id", "purchase_month")
     want = jobs.monthly_item_sales(odd_raw.order_items, orders)
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
+
+
+def test_streams_of_empty_tables_give_empty_results(spark, odd_raw):
+    for table, run, stored in (
+        ("shop_orders", jobs.run_order_status, lambda root: jobs.current_order_status(spark, f"{root}/order_status_updates")),
+        ("order_items", lambda s, source, root: jobs.run_monthly_sales(s, source, odd_raw.shop_orders, root),
+         lambda root: jobs.stored_monthly_sales(spark, root)),
+    ):
+        source, root = tempfile.mkdtemp(prefix="emporium-src-"), tempfile.mkdtemp(prefix="emporium-run-")
+        arrive(parts(getattr(odd_raw, table).limit(0), 1), source)
+        run(spark, source, root)
+        assert stored(root).collect() == []
