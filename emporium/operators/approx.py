@@ -6,6 +6,8 @@ the state per group has a fixed size however large the data is.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,10 @@ from emporium.operators.marts import delivered
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: rank error is about n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Heavy hitters: report products whose estimated share is at least this ...
+# Heavy hitters: report products whose estimated share is at least this.
 HEAVY_SHARE = 0.005
-# ... out of the TOP_K largest tracked by a frequent-items sketch of this size.
-TOP_K = 400
-TRACKED_ITEMS = 20_000
+# The frequent-items sketch tracks this many items for each one that can be reported.
+TRACKED_PER_ITEM = 50
 
 
 def approx_distinct_customers_by_month(fct_orders_df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -46,21 +47,19 @@ def approx_order_value_percentiles(fct_orders_df: DataFrame, accuracy: int = QUA
     )
 
 
-def approx_top_products(
-    fct_order_items_df: DataFrame,
-    share: float = HEAVY_SHARE,
-    k: int = TOP_K,
-    tracked: int = TRACKED_ITEMS,
-) -> DataFrame:
+def approx_top_products(fct_order_items_df: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Products each holding at least ``share`` of delivered item rows, with estimated counts.
 
     A frequent-items sketch tracks the heaviest products in fixed memory;
-    its count error is a small fraction of the row total.
+    its count error is a small fraction of ``share``. At most 1 / share products can hold
+    that share; twice as many are read from the sketch, as estimates may be too high.
+    Spark's sketch tracks up to a million items, enough for shares from 0.0001.
     """
+    k = math.ceil(2 / share)
     rows = delivered(fct_order_items_df).where(F.col("product_id").isNotNull())
     top = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(product_id, {int(k)}, {int(tracked)})").alias("top"),
+        F.expr(f"approx_top_k(product_id, {k}, {TRACKED_PER_ITEM * k})").alias("top"),
     )
     items = top.select("n", F.inline("top"))
     items = items.toDF("n", "product_id", "est_items")
