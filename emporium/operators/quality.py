@@ -223,17 +223,19 @@ def _key_text(cols: tuple[str, ...]) -> Column:
 def dq_duplicate_keys(raw: RawTables) -> DataFrame:
     """Every grain key found in two or more rows, with its row count and distinct whole rows.
 
-    Distinct whole rows are counted through a struct of all columns, so
-    NULL equals NULL; 1 means the rows are pure repeats.
+    Distinct whole rows are counted by a digest of all columns, so NULL equals NULL and
+    long texts are not shuffled; 1 means the rows are pure repeats.
     """
     frames = []
     for table, key in GRAIN_KEYS.items():
         df: DataFrame = getattr(raw, table)
+        values = F.to_json(F.array(*[F.col(c).cast("string") for c in df.columns]))
         g = (
-            df.groupBy(*key)
+            df.select(*key, F.unhex(F.sha2(values, 256)).alias("digest"))
+            .groupBy(*key)
             .agg(
                 F.count(F.lit(1)).alias("rows"),
-                F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"),
+                F.count_distinct("digest").alias("distinct_rows"),
             )
             .where(F.col("rows") >= 2)
         )
