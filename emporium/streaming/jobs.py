@@ -28,6 +28,8 @@ ORDER_STATUS_SCHEMA = (
     "order_id string, rows_seen bigint, is_delivered int, is_canceled int, "
     "first_purchase_timestamp timestamp_ntz, delivered_customer_date timestamp_ntz"
 )
+# The order-status table is merged into a snapshot after this many micro-batches.
+MERGE_EVERY = 16
 MONTHLY_SALES_SCHEMA = f"items_sold bigint, net_revenue {MONEY_SUM}, purchase_month date"
 
 
@@ -76,22 +78,35 @@ def order_status_state(orders: DataFrame) -> DataFrame:
 
 
 def current_order_status(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The latest state of every order from the update log (its last batch wins)."""
-    log = spark.read.schema(f"{ORDER_STATUS_SCHEMA}, batch_id bigint").parquet(updates_path)
-    state = F.struct(*[c for c in log.columns if c not in ("order_id", "batch_id")])
+    """The latest state of every order (its last batch wins)."""
+    return _latest_updates(spark, updates_path).drop("batch_id")
+
+
+def _latest_updates(spark: SparkSession, updates_path: str) -> DataFrame:
+    log = spark.read.schema(f"{ORDER_STATUS_SCHEMA}, batch_id bigint").parquet(updates_path).drop("part")
+    state = F.struct(*[c for c in log.columns if c != "order_id"])
     return log.groupBy("order_id").agg(F.max_by(state, "batch_id").alias("s")).select("order_id", "s.*")
 
 
-def run_order_status(spark: SparkSession, source: str, root: str, available_now: bool = True):
+def run_order_status(
+    spark: SparkSession, source: str, root: str, available_now: bool = True, merge_every: int = MERGE_EVERY
+):
     """Stream ``shop_orders`` parts from ``source`` and keep the per-order state table under ``root``.
 
-    Each micro-batch appends its updated orders to an update log partitioned
-    by batch id (replayed batches overwrite their own partition).
+    Each micro-batch writes its updated orders to a part of their own. After ``merge_every``
+    batches, the latest state of all orders goes into one of two snapshot parts in turn. By
+    then the parts of the batches before are free for later ones, so the table does not
+    grow with the number of batches. A replayed batch overwrites what it wrote before.
     """
     updates_path = f"{root}/order_status_updates"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), updates_path, ("batch_id",))
+        part = F.lit(f"updates-{batch_id % (2 * merge_every)}")
+        replace_partitions(batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "part": part}), updates_path, ("part",))
+        group, place = divmod(batch_id, merge_every)
+        if place == merge_every - 1:
+            merged = _latest_updates(batch.sparkSession, updates_path)
+            replace_partitions(merged.withColumn("part", F.lit(f"snapshot-{group % 2}")), updates_path, ("part",))
 
     state = order_status_state(read_stream(spark, source, "shop_orders"))
     return _run(state.writeStream.outputMode("update").foreachBatch(sink), f"{root}/checkpoint_order_status", available_now)

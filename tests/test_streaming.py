@@ -67,6 +67,17 @@ def test_order_status_independent_of_arrival_order(spark, odd_raw):
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
 
 
+def test_order_status_table_stays_small(spark, odd_raw):
+    source, root = tempfile.mkdtemp(prefix="emporium-src-"), tempfile.mkdtemp(prefix="emporium-run-")
+    path = f"{root}/order_status_updates"
+    for f in parts(odd_raw.shop_orders, 6):
+        arrive([f], source)
+        jobs.run_order_status(spark, source, root, merge_every=1)
+    assert len([p for p in os.listdir(path) if p.startswith("part=")]) == 4
+    want = jobs.order_status_state(odd_raw.shop_orders)
+    assert sorted_rows(jobs.current_order_status(spark, path).collect()) == sorted_rows(want.collect())
+
+
 def test_monthly_sales_stream_equals_batch(spark, odd_raw):
     from emporium.operators import staging
 
