@@ -31,6 +31,9 @@ from emporium.operators.marts import canceled, delivered
 from emporium.operators.ranking import attach_scalars, number_within, quintile_scores
 from emporium.session import cut_lineage
 
+# Largest list price of each band, from above the one before.
+PRICE_BANDS = [25, 50, 100, 250, 500, 1000]
+
 # Discount bands: label and the (exclusive lower, inclusive upper) bounds of
 # the rate; 'none' is exactly 0, rates outside 0..1 are 'invalid' and NULL is
 # 'unknown'.
@@ -136,6 +139,38 @@ def discount_band_performance(fct_order_items_df: DataFrame) -> DataFrame:
     return g.withColumn("gross_margin_pct", pct("gross_profit", "net_revenue"))
 
 
+def price_band(price: str = "price"):
+    p = F.col(price)
+    expr = F.when(p.isNull(), "unknown").when(p <= 0, "invalid")
+    for most in PRICE_BANDS:
+        expr = expr.when(p <= most, f"up_to_{most}")
+    return expr.otherwise(f"over_{PRICE_BANDS[-1]}")
+
+
+def category_price_bands(fct_order_items_df: DataFrame) -> DataFrame:
+    """Delivered items, revenue, discount and margin per category and band of the item's own price.
+
+    Shows where discounts and margins concentrate. Items without a category form a group of their own.
+    """
+    g = (
+        delivered(fct_order_items_df)
+        .groupBy("product_category_name", price_band().alias("price_band"))
+        .agg(
+            F.count(F.lit(1)).alias("items_sold"),
+            money_sum("price").alias("gross_item_revenue"),
+            money_sum("discount_amount").alias("total_discount_amount"),
+            money_sum("net_item_revenue").alias("net_revenue"),
+            money_sum("gross_profit").alias("gross_profit"),
+        )
+    )
+    return g.withColumns(
+        {
+            "discount_pct": pct("total_discount_amount", "gross_item_revenue"),
+            "gross_margin_pct": pct("gross_profit", "net_revenue"),
+        }
+    )
+
+
 def category_sets(fct_order_items_df: DataFrame) -> DataFrame:
     """Each distinct set of categories found in delivered orders, with its order count.
 

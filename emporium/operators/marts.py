@@ -99,6 +99,17 @@ def fct_orders(
     return joined.select(*FCT_ORDERS_COLUMNS, *extra_customer_columns)
 
 
+def customer_orders(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Order rows with the person who bought, for questions on who ordered when.
+
+    Items, payments and reviews can only repeat such rows, so they are not read.
+    """
+    persons = stg_customers.select("customer_id", "customer_unique_id")
+    return stg_orders.join(persons, "customer_id", "left").select(
+        "order_id", "customer_unique_id", "order_status", "purchase_date", "purchase_month"
+    )
+
+
 def fct_order_items(
     stg_items: DataFrame,
     stg_orders: DataFrame,
@@ -202,14 +213,14 @@ def fct_customer_value(fct_orders_df: DataFrame) -> DataFrame:
     )
 
 
-def person_active_months(fct_orders_df: DataFrame) -> DataFrame:
+def person_active_months(orders: DataFrame) -> DataFrame:
     """Per person, the sorted distinct months with a delivered order.
 
     One exchange on the person. The set of months is bounded by the calendar
     span, so even a person with a very large share of orders forms a small
     group, and partial aggregation removes repeats before the shuffle.
     """
-    rows = delivered(fct_orders_df).where(
+    rows = delivered(orders).where(
         F.col("customer_unique_id").isNotNull() & F.col("purchase_month").isNotNull()
     )
     return rows.groupBy("customer_unique_id").agg(
@@ -217,23 +228,23 @@ def person_active_months(fct_orders_df: DataFrame) -> DataFrame:
     )
 
 
-def customer_months(fct_orders_df: DataFrame) -> DataFrame:
+def customer_months(orders: DataFrame) -> DataFrame:
     """Distinct (person, month) pairs with a delivered order."""
-    return person_active_months(fct_orders_df).select(
+    return person_active_months(orders).select(
         "customer_unique_id", F.explode("months").alias("order_month")
     )
 
 
-def customer_cohorts(fct_orders_df: DataFrame) -> DataFrame:
+def customer_cohorts(orders: DataFrame) -> DataFrame:
     """Each person's first month with a delivered order."""
-    return person_active_months(fct_orders_df).select(
+    return person_active_months(orders).select(
         "customer_unique_id", F.element_at("months", 1).alias("cohort_month")
     )
 
 
-def cohort_activity(fct_orders_df: DataFrame) -> DataFrame:
+def cohort_activity(orders: DataFrame) -> DataFrame:
     """Each active (person, month) tagged with the cohort month and the month offset."""
-    pm = person_active_months(fct_orders_df)
+    pm = person_active_months(orders)
     rows = pm.select(
         "customer_unique_id",
         F.element_at("months", 1).alias("cohort_month"),

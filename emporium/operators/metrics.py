@@ -163,6 +163,6 @@ def repeat_customer_contribution(customer_value_df: DataFrame) -> DataFrame:
     ).orderBy(F.col("customers_count").desc_nulls_first())
 
 
-def cohort_retention(fct_orders_df: DataFrame) -> DataFrame:
-    """Monthly cohort retention computed straight from the order fact."""
-    return marts.fct_cohort_retention(marts.cohort_activity(fct_orders_df))
+def cohort_retention(customer_orders: DataFrame) -> DataFrame:
+    """Monthly cohort retention computed straight from the orders."""
+    return marts.fct_cohort_retention(marts.cohort_activity(customer_orders))

@@ -9,8 +9,6 @@ stored marts, not from the raw exports.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from functools import cached_property, reduce
 from typing import Callable
 
@@ -19,8 +17,8 @@ from pyspark.sql import functions as F
 
 from emporium.operators import dashboard, marts, metrics, quality
 from emporium.plans.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehouse
-from emporium.sources.raw import RawTables
-from emporium.sources.schemas import LAYOUT_KEYS, RAW_TABLES
+from emporium.sources.raw import RawTables, check_parts, table_path
+from emporium.sources.schemas import LAYOUT_KEYS, RAW_SCHEMAS, RAW_TABLES
 from emporium.sources.store import (
     read_table,
     replace_bucketed_table,
@@ -50,6 +48,10 @@ class StoredMarts(Warehouse):
     def fct_orders(self) -> DataFrame:
         return self._stored("fct_orders")
 
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return self.fct_orders
+
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return self._stored("fct_order_items")
@@ -79,7 +81,7 @@ METRIC_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "repeat_customer_contribution": lambda wh: metrics.repeat_customer_contribution(
         metrics.customer_value(wh.fct_orders)
     ),
-    "cohort_retention": lambda wh: metrics.cohort_retention(wh.fct_orders),
+    "cohort_retention": lambda wh: metrics.cohort_retention(wh.customer_orders),
 }
 
 DASHBOARD_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
@@ -115,9 +117,12 @@ def _store_sets(wh: Warehouse, sets: dict[str, Callable[[Warehouse], DataFrame]]
 def raw_file_load(spark: SparkSession, data_dir: str, target: str, fmt: str = "parquet") -> DataFrame:
     """Read the eight exports with their declared schemas and write each typed table under ``target``.
 
-    A file whose columns or types do not fit fails the load. Rows are kept
-    exactly as read. Returns one row per table with the rows loaded.
+    A file or part whose columns or types do not fit fails the load before anything is
+    written. Rows are kept exactly as read. Returns one row per table with the rows loaded.
     """
+    if fmt == "parquet":
+        for name in RAW_TABLES:
+            check_parts(spark, table_path(data_dir, name), name)
     raw = RawTables.read(spark, data_dir, fmt)
     stored = replace_tables({f"{target}/{name}": df for name, df in raw.items()})
     return _union(
@@ -212,6 +217,12 @@ def mart_build(wh: Warehouse, target: str) -> DataFrame:
     )
 
 
+def stored_marts(wh: Warehouse, target: str) -> StoredMarts:
+    """Store the marts under ``target`` and read them back, so that result sets share one computation of each."""
+    mart_build(wh, target)
+    return StoredMarts(read_table_session(wh), target, wh.raw)
+
+
 def read_table_session(wh: Warehouse) -> SparkSession:
     return wh.raw.shop_orders.sparkSession
 
@@ -229,28 +240,31 @@ def dashboard_refresh(wh: Warehouse, target: str) -> DataFrame:
 def mart_export(wh: Warehouse, target: str) -> DataFrame:
     """Write the five marts for a BI consumer; the two facts split into one folder per purchase month.
 
+    Rows are dealt out by month before the write, large months to several tasks, so a
+    month has few files. Customer value and retention are derived from the exported order fact.
     Returns one row per mart and written month with the rows read back.
     """
-    spark = wh.raw.shop_orders.sparkSession
+    spark = read_table_session(wh)
     out = []
-    for name in MART_RELATIONS:
+    for name in ("fct_orders", "fct_order_items"):
         df = wh.relation(name)
         path = f"{target}/{name}"
-        if name in ("fct_orders", "fct_order_items"):
-            df.write.mode("overwrite").partitionBy("purchase_month").parquet(path)
-            back = read_table(spark, path, df)
-            out.append(
-                back.groupBy("purchase_month")
-                .agg(F.count(F.lit(1)).alias("rows_written"))
-                .select(F.lit(name).alias("mart_name"), "purchase_month", "rows_written")
-            )
-        else:
-            back = replace_table(df, path)
-            out.append(
-                back.agg(F.count(F.lit(1)).alias("rows_written")).select(
-                    F.lit(name).alias("mart_name"), F.lit(None).cast("date").alias("purchase_month"), "rows_written"
-                )
-            )
+        back = replace_table(df.hint("rebalance", F.col("purchase_month")), path, ("purchase_month",))
+        out.append(
+            back.groupBy("purchase_month")
+            .agg(F.count(F.lit(1)).alias("rows_written"))
+            .select(F.lit(name).alias("mart_name"), "purchase_month", "rows_written")
+        )
+    orders = read_table(spark, f"{target}/fct_orders", wh.fct_orders)
+    others = {
+        "dim_date": wh.dim_date,
+        "fct_customer_value": marts.fct_customer_value(orders),
+        "fct_cohort_retention": marts.fct_cohort_retention(marts.cohort_activity(orders)),
+    }
+    stored = replace_tables({f"{target}/{name}": df for name, df in others.items()})
+    for name in others:
+        written = row_count(stored[f"{target}/{name}"])
+        out.append(written.select(F.lit(name).alias("mart_name"), F.lit(None).cast("date").alias("purchase_month"), F.col("rows").alias("rows_written")))
     return _union(out)
 
 
@@ -278,28 +292,19 @@ def failing_rows_job(raw: RawTables, target: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
-    """Raw files to stored raw tables, quality report, marts, metrics and dashboard tables.
+    """Raw files to stored raw tables, quality report, marts, metrics and dashboard tables, one after the other.
 
     Quality results are reported, never used to filter. Every step replaces
-    its output, so a rerun or a restart after a stop at any step ends with the
-    same stored tables. Returns the stored executive overview.
+    its output and reads what the step before stored, so a rerun or a restart after a
+    stop at any step ends with the same stored tables. Returns the stored executive overview.
     """
-    loaded = RawTables.read(spark, data_dir, fmt)
-    raw_table_refresh(loaded, f"{root}/raw")
+    raw_file_load(spark, data_dir, f"{root}/files", fmt)
+    raw_table_refresh(RawTables(**{n: read_table(spark, f"{root}/files/{n}") for n in RAW_TABLES}), f"{root}/raw")
     raw = stored_raw_tables(spark, f"{root}/raw")
-    # The quality reports and the marts only read the stored raw tables: build them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        steps = [
-            pool.submit(data_quality_job, raw, f"{root}/quality"),
-            pool.submit(mart_build, Warehouse(raw), f"{root}/marts"),
-        ]
-        for step in steps:
-            step.result()
-    marts_wh = StoredMarts(spark, f"{root}/marts", raw)
-    # Metrics and dashboard datasets only read the stored marts: store them together.
-    sets = {f"metrics/{k}": v for k, v in METRIC_SETS.items()}
-    sets.update({f"dashboard/{k}": v for k, v in DASHBOARD_SETS.items()})
-    _store_sets(marts_wh, sets, root, "result_set")
+    data_quality_job(raw, f"{root}/quality")
+    wh = stored_marts(Warehouse(raw), f"{root}/marts")
+    metrics_refresh(wh, f"{root}/metrics")
+    dashboard_refresh(wh, f"{root}/dashboard")
     return read_table(spark, f"{root}/metrics/executive_overview")
 
 
@@ -310,16 +315,10 @@ def _loads_path(root: str, name: str) -> str:
     return f"{root}/raw_loads/{name}"
 
 
-def store_load(raw: RawTables, root: str, load_id: str) -> RawTables:
-    """Store one load of raw rows under its id; storing the same id again replaces it.
-
-    Returns the union of every stored load.
-    """
-    spark = raw.shop_orders.sparkSession
-    for name, df in raw.items():
-        replace_partitions(df.withColumn("load_id", F.lit(load_id)), _loads_path(root, name), ("load_id",))
+def stored_loads(spark: SparkSession, root: str) -> RawTables:
+    """The raw rows of every load stored under ``root``."""
     return RawTables(
-        **{n: read_table(spark, _loads_path(root, n)).drop("load_id") for n in RAW_TABLES}
+        **{n: spark.read.schema(RAW_SCHEMAS[n]).parquet(_loads_path(root, n)).select(*RAW_SCHEMAS[n].names) for n in RAW_TABLES}
     )
 
 
@@ -346,22 +345,32 @@ def affected_months(all_raw: RawTables, batch: RawTables) -> DataFrame:
     return months.distinct()
 
 
-def incremental_month_refresh(earlier: RawTables, batch: RawTables, root: str, batch_id: str = "batch") -> DataFrame:
-    """Keep stored monthly sales up to date while raw rows arrive in batches.
+def start_monthly_sales(first: RawTables, root: str) -> DataFrame:
+    """Begin a store of monthly sales under ``root`` with a first load, replacing any earlier store there.
 
-    The first load is stored and its monthly sales written, one folder per
-    month. For ``batch``, only the months whose result can change are
-    recomputed over all loads and rewritten in place (dynamic partition
-    overwrite); every other month's folder is left untouched. Rerunning a
-    batch, or resuming it after a stop, rewrites the same months with the same
-    rows. Returns the stored table, equal to monthly sales over all loads.
+    The raw rows are kept for later batches, and sales are written in one folder per
+    month. Returns the stored sales.
     """
-    spark = earlier.shop_orders.sparkSession
-    sales_path = f"{root}/monthly_sales"
-    first = store_load(earlier, root, "initial")
-    replace_table(metrics.monthly_sales(Warehouse(first).fct_orders), sales_path, ("purchase_month",))
+    for name, df in first.items():
+        replace_table(df.withColumn("load_id", F.lit("first")), _loads_path(root, name), ("load_id",))
+    spark = first.shop_orders.sparkSession
+    sales = metrics.monthly_sales(Warehouse(stored_loads(spark, root)).fct_orders)
+    replace_table(sales, f"{root}/monthly_sales", ("purchase_month",))
+    return stored_monthly_sales(spark, root)
+
 
-    everything = store_load(batch, root, batch_id)
+def apply_batch(batch: RawTables, root: str, batch_id: str) -> DataFrame:
+    """Add a batch of raw rows to the store under ``root`` and bring its monthly sales up to date.
+
+    Only the months whose result can change are recomputed, over all loads, and rewritten
+    in place (dynamic partition overwrite); every other month's files stay as they are.
+    Applying a batch again under its id, or after a stop, gives the same rows. An id
+    always stands for the same rows. Returns the stored sales.
+    """
+    spark = batch.shop_orders.sparkSession
+    for name, df in batch.items():
+        replace_partitions(df.withColumn("load_id", F.lit(f"batch-{batch_id}")), _loads_path(root, name), ("load_id",))
+    everything = stored_loads(spark, root)
     months = affected_months(everything, batch)
     # Restrict every order-keyed input to the affected months before joining.
     orders = everything.shop_orders.join(
@@ -376,6 +385,11 @@ def incremental_month_refresh(earlier: RawTables, batch: RawTables, root: str, b
         order_payments=everything.order_payments.join(ids, "order_id", "left_semi"),
         order_reviews=everything.order_reviews.join(ids, "order_id", "left_semi"),
     )
-    replace_partitions(metrics.monthly_sales(Warehouse(scoped).fct_orders), sales_path, ("purchase_month",))
-    like = metrics.monthly_sales(Warehouse(first).fct_orders)
-    return read_table(spark, sales_path, like).orderBy(F.col("purchase_month").asc_nulls_last())
+    replace_partitions(metrics.monthly_sales(Warehouse(scoped).fct_orders), f"{root}/monthly_sales", ("purchase_month",))
+    return stored_monthly_sales(spark, root)
+
+
+def stored_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales as stored under ``root``, by month."""
+    like = metrics.monthly_sales(Warehouse(stored_loads(spark, root)).fct_orders)
+    return read_table(spark, f"{root}/monthly_sales", like).orderBy(F.col("purchase_month").asc_nulls_last())

@@ -77,6 +77,10 @@ class Warehouse:
             self.stg_order_payments, self.stg_order_reviews,
         )
 
+    @cached_property
+    def customer_orders(self) -> DataFrame:
+        return marts.customer_orders(self.stg_orders, self.stg_customers)
+
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return marts.fct_order_items(self.stg_order_items, self.stg_orders, self.stg_products, self.stg_sellers)
@@ -91,15 +95,15 @@ class Warehouse:
 
     @cached_property
     def customer_months(self) -> DataFrame:
-        return marts.customer_months(self.fct_orders)
+        return marts.customer_months(self.customer_orders)
 
     @cached_property
     def customer_cohorts(self) -> DataFrame:
-        return marts.customer_cohorts(self.fct_orders)
+        return marts.customer_cohorts(self.customer_orders)
 
     @cached_property
     def cohort_activity(self) -> DataFrame:
-        return marts.cohort_activity(self.fct_orders)
+        return marts.cohort_activity(self.customer_orders)
 
     @cached_property
     def fct_cohort_retention(self) -> DataFrame:

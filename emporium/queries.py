@@ -152,8 +152,8 @@ def repeat_customer_contribution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort retention straight from the order fact."""
-    return metrics.cohort_retention(_wh(spark, data_dir).fct_orders)
+    """Cohort retention straight from the orders."""
+    return metrics.cohort_retention(_wh(spark, data_dir).customer_orders)
 
 
 # --- dashboard --------------------------------------------------------------
@@ -324,9 +324,14 @@ def discount_band_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.discount_band_performance(_wh(spark, data_dir).fct_order_items)
 
 
+def category_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered item measures per category and list-price band."""
+    return analytics.category_price_bands(_wh(spark, data_dir).fct_order_items)
+
+
 def customer_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's delivered orders numbered in time, with days since the previous."""
-    return analytics.customer_order_gaps(_wh(spark, data_dir).fct_orders)
+    return analytics.customer_order_gaps(_wh(spark, data_dir).customer_orders)
 
 
 def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +380,7 @@ def zip_geo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct persons with a delivered order per month."""
-    return approx.approx_distinct_customers_by_month(_wh(spark, data_dir).fct_orders)
+    return approx.approx_distinct_customers_by_month(_wh(spark, data_dir).customer_orders)
 
 
 def approx_order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,12 +433,14 @@ def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the eight metric result sets."""
-    return refresh.metrics_refresh(_wh(spark, data_dir), store_root(spark, data_dir, "metrics_refresh"))
+    root = store_root(spark, data_dir, "metrics_refresh")
+    return refresh.metrics_refresh(refresh.stored_marts(_wh(spark, data_dir), f"{root}/marts"), f"{root}/metrics")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute and store the ten dashboard datasets."""
-    return refresh.dashboard_refresh(_wh(spark, data_dir), store_root(spark, data_dir, "dashboard_refresh"))
+    root = store_root(spark, data_dir, "dashboard_refresh")
+    return refresh.dashboard_refresh(refresh.stored_marts(_wh(spark, data_dir), f"{root}/marts"), f"{root}/dashboard")
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +480,7 @@ def installment_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_interval_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-order month: persons who bought again, and the days to their second order."""
-    return insights.repeat_purchase_interval_by_cohort(_wh(spark, data_dir).fct_orders)
+    return insights.repeat_purchase_interval_by_cohort(_wh(spark, data_dir).customer_orders)
 
 
 def category_cross_sell_lift(spark: SparkSession, data_dir: str) -> DataFrame:

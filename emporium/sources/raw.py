@@ -2,8 +2,9 @@
 
 Types are declared, never inferred. A Parquet export whose columns or types
 differ from the declared schema is rejected before any row is read; a CSV
-export is parsed in FAILFAST mode, so a value that does not fit its column
-fails the load instead of silently becoming NULL.
+export must have the declared header and is parsed in FAILFAST mode, so a value
+that does not fit its column fails the load instead of silently becoming NULL.
+Queries look at one part's footer; loads check every part (``check_parts``).
 """
 
 from __future__ import annotations
@@ -12,17 +13,21 @@ import os
 from dataclasses import dataclass, fields
 from typing import Iterator
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emporium.sources.schemas import MULTILINE_TEXT_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 
-# CSV dialect of the exports: a header line, double quotes escaped by
+# CSV dialect of the exports: a header line that names the declared columns, double quotes escaped by
 # doubling, ``\N`` for a missing value (so an empty quoted string stays an
 # empty string), spaces kept, and zone-less timestamps with microseconds.
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",
     "escape": '"',
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
@@ -56,6 +61,25 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         )
 
 
+def check_parts(spark: SparkSession, path: str, name: str) -> None:
+    """Raise when any Parquet part of an export lacks a declared column, has another one or another type.
+
+    Two distributed jobs read footers only. The first merges all parts' schemas, which
+    shows every extra column and type. The second counts the last column from the footers'
+    statistics, which fails on a part with fewer columns than declared. Its settings live in a session
+    of their own. A part written without statistics is rejected too.
+    """
+    schema = RAW_SCHEMAS[name]
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    try:
+        check_schema(name, spark.read.option("mergeSchema", True).parquet(path).schema, schema)
+        footers.read.schema(schema).parquet(path).agg(F.count(schema.names[-1])).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        raise SchemaMismatchError(f"{name}: a part of the export does not match its declared schema") from error
+
+
 # Exports already checked in this process, keyed by path and file listing, so
 # that repeated queries over an unchanged local export skip the footer read.
 _CHECKED: set[tuple] = set()
@@ -124,8 +148,3 @@ class RawTables:
 
     def replace(self, **tables: DataFrame) -> "RawTables":
         return RawTables(**{n: tables.get(n, df) for n, df in self.items()})
-
-
-def empty_raw_tables(spark: SparkSession) -> RawTables:
-    """Eight empty tables with the declared schemas."""
-    return RawTables(**{n: spark.createDataFrame([], RAW_SCHEMAS[n]) for n in RAW_TABLES})

@@ -22,7 +22,7 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     """Write ``df`` to ``path`` as Parquet, replacing any earlier content, and return the stored table."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
     return read_table(df.sparkSession, path, df)
 
@@ -57,12 +57,14 @@ def replace_bucketed_table(df: DataFrame, name: str, path: str, key: str, bucket
     """Store ``df`` as catalog table ``name`` at ``path``, hash-bucketed and sorted by ``key``.
 
     Tables bucketed alike on the same key join and aggregate on it without an
-    exchange. An earlier table of that name is replaced.
+    exchange. Rows are dealt out by bucket first, so each bucket is one file. An
+    earlier table of that name is replaced.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     (
-        df.write.mode("overwrite")
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
         .option("path", path)
         .bucketBy(buckets, key)
         .sortBy(key)

@@ -37,6 +37,7 @@ EXPECTED_COLUMNS = {
     "data_quality_report": "report string, check_name string, value bigint",
     "delivery_timeliness": "purchase_month date, delivered_orders bigint, late_orders bigint, on_time_pct decimal(20,2), avg_delivery_days decimal(20,2)",
     "dim_date": "date_day date, year int, month_number int, month_name string, month_start date, quarter int, day_of_week int",
+    "category_price_bands": "product_category_name string, price_band string, items_sold bigint, gross_item_revenue decimal(38,2), total_discount_amount decimal(38,2), net_revenue decimal(38,2), gross_profit decimal(38,2), discount_pct decimal(20,2), gross_margin_pct decimal(20,2)",
     "discount_band_performance": "discount_band string, items_sold bigint, net_revenue decimal(38,2), total_discount_amount decimal(38,2), gross_profit decimal(38,2), gross_margin_pct decimal(20,2)",
     "dq_date_logic": "check_name string, value bigint",
     "dq_date_range": "min_purchase_date timestamp_ntz, max_purchase_date timestamp_ntz, min_customer_delivery_date timestamp_ntz, max_customer_delivery_date timestamp_ntz, min_estimated_delivery_date timestamp_ntz, max_estimated_delivery_date timestamp_ntz",

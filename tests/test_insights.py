@@ -5,7 +5,7 @@ All ids and values are made up for the tests.
 
 from decimal import Decimal as D
 
-from emporium.operators import insights
+from emporium.operators import analytics, insights
 from emporium.plans.warehouse import Warehouse
 from golden import make_raw, ts
 
@@ -279,3 +279,22 @@ def test_product_return_buyers(spark):
     wh = Warehouse(make_raw(spark, {"shop_orders": orders, "order_items": items, "customers": customers}))
     got = {r["product_id"]: tuple(r)[1:] for r in insights.product_return_buyers(wh.fct_order_items, wh.fct_orders).collect()}
     assert got == {"p1": (2, 1, D("50.00")), "p2": (1, 0, D("0.00"))}
+
+
+def test_category_price_bands(spark):
+    prices = ["25.00", "25.01", "1000.00", "1000.01", "0.00", None, "20.00"]
+    raw = make_raw(spark, {
+        "shop_orders": [delivered_order("o1", "c1", "2024-03-01 10:00:00")],
+        "products": [dict(product_id="p1", product_category_name="toys", cost=D("10.00"))],
+        "order_items": [dict(order_id="o1", order_item_id=i, product_id="p1", price=p and D(p), discount_rate=D("0.10"))
+                        for i, p in enumerate(prices)] + [dict(order_id="o1", order_item_id=9, product_id="gone", price=D("5.00"))],
+    })
+    rows = analytics.category_price_bands(Warehouse(raw).fct_order_items).collect()
+    got = {(r["product_category_name"], r["price_band"]): r for r in rows}
+    assert {k: r["items_sold"] for k, r in got.items()} == {
+        ("toys", "up_to_25"): 2, ("toys", "up_to_50"): 1, ("toys", "up_to_1000"): 1, ("toys", "over_1000"): 1,
+        ("toys", "invalid"): 1, ("toys", "unknown"): 1, (None, "up_to_25"): 1}
+    # 25.00 + 20.00 less a tenth is 40.50; less two costs of 10.00 is 20.50, or 50.62 % of it.
+    cheap = got["toys", "up_to_25"]
+    assert tuple(cheap)[3:] == (D("45.00"), D("4.50"), D("40.50"), D("20.50"), D("10.00"), D("50.62"))
+    assert got["toys", "invalid"]["discount_pct"] is None and got["toys", "unknown"]["gross_item_revenue"] is None

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shop_tables import data_dir, sorted_rows
 from emporium.plans import refresh
 from emporium.plans.warehouse import Warehouse
-from emporium.sources.raw import CSV_OPTIONS, RawTables, SchemaMismatchError, read_raw_table
-from emporium.sources.schemas import RAW_TABLES
+from emporium.sources.raw import CSV_OPTIONS, RawTables, SchemaMismatchError, check_parts, read_raw_table
+from emporium.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from golden import GOLDEN, make_raw, ts
 
 
@@ -35,6 +35,25 @@ def test_rejects_mismatched_parquet(spark, odd_raw):
         read_raw_table(spark, f"{root}/products.parquet", "products")
 
 
+def test_load_rejects_a_single_bad_part(spark, odd_raw):
+    products = odd_raw.products
+    for bad in (products.drop("cost"), products.drop("cost").withColumn("costs", F.lit(1)), products.withColumn("cost", F.lit("1"))):
+        path = f"{fresh()}/products.parquet"
+        products.write.parquet(path)
+        check_parts(spark, path, "products")
+        bad.write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatchError):
+            check_parts(spark, path, "products")
+
+
+def test_csv_header_must_name_the_columns(spark, odd_raw):
+    root = fresh()
+    swapped = [{"seller_city": "seller_state", "seller_state": "seller_city"}.get(c, c) for c in RAW_SCHEMAS["sellers"].names]
+    odd_raw.sellers.select(*swapped).write.options(**CSV_OPTIONS).csv(f"{root}/sellers.csv")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_raw_table(spark, f"{root}/sellers.csv", "sellers", fmt="csv").collect()
+
+
 def test_csv_round_trip_keeps_every_value(spark, odd_raw):
     root = fresh()
     # Made-up review texts for the test: quotes, commas, line breaks, blanks and an empty string.
@@ -81,6 +100,7 @@ def test_keyed_layout_needs_no_exchange(spark, odd_raw):
     root = fresh()
     out = {r["table_name"]: r["rows_stored"] for r in refresh.keyed_layout(odd_raw, root, buckets=4).collect()}
     assert out == {n: df.count() for n, df in odd_raw.items()}
+    assert all(len([f for f in os.listdir(f"{root}/keyed_{n}") if f.endswith(".parquet")]) <= 4 for n in RAW_TABLES)
     items = spark.table("keyed_order_items")
     orders = spark.table("keyed_shop_orders")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -129,8 +149,28 @@ def test_incremental_months_match_full_rebuild(spark, odd_raw):
         **{n: getattr(odd_raw, n).where(late) for n in ("shop_orders", "order_items", "order_reviews")},
         **{n: getattr(odd_raw, n).limit(0) for n in ("order_payments", "customers", "products", "sellers", "geolocation")},
     )
-    got = refresh.incremental_month_refresh(earlier, batch, root)
+    refresh.start_monthly_sales(earlier, root)
+    got = refresh.apply_batch(batch, root, "late")
     want = metrics.monthly_sales(Warehouse(odd_raw).fct_orders)
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
-    again = refresh.incremental_month_refresh(earlier, batch, root)
+    again = refresh.apply_batch(batch, root, "late")
     assert sorted_rows(again.collect()) == sorted_rows(want.collect())
+    first = refresh.start_monthly_sales(earlier, root)
+    assert sorted_rows(first.collect()) == sorted_rows(metrics.monthly_sales(Warehouse(earlier).fct_orders).collect())
+
+
+def test_batch_leaves_other_months_untouched(spark):
+    root = fresh()
+    shop = make_raw(spark, GOLDEN)
+    month = F.col("order_purchase_timestamp") >= F.lit("2024-02-01").cast("timestamp_ntz")
+    none = {n: df.limit(0) for n, df in shop.items()}
+    refresh.start_monthly_sales(shop.replace(shop_orders=shop.shop_orders.where(~month)), root)
+
+    def files():
+        return {(folder, f) for folder, _, names in os.walk(f"{root}/monthly_sales") for f in names if f.startswith("part-")}
+
+    before = files()
+    assert before and not any("2024-02" in folder for folder, _ in before)
+    refresh.apply_batch(shop.replace(**{**none, "shop_orders": shop.shop_orders.where(month)}), root, "february")
+    added = files() - before
+    assert before < files() and all("2024-02" in folder for folder, _ in added)
