@@ -27,9 +27,6 @@ TERM_BYTES = byte_set((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord
 # Phrases that count wherever their words stand in a row, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# A document without any of these words is not searched; every rule needs one of them.
-GATE = ("license", "licence", "licensed", "spdx", "copyright", "redistribution", "permission", "redistribute", "domain", "copyleft")
-
 # License names as they read in words: label, a word that must occur, pattern.
 NAMES = [
     ("0bsd", "0bsd", "0bsd|zero clause bsd"),
@@ -112,29 +109,32 @@ NAMES = [
     ("zlib", "zlib", "zlib(?: libpng)?"),
     ("zpl-2.1", "zope", "zope public(?: license)?"),
 ]
-# How a name is used, surest first: priority, confidence, pattern around the name.
+# How a name is used, surest first: words of which one must occur, priority, confidence, pattern around the name.
 NOTICES = [
-    (1, 1.0, "spdx license identifier {}"),
-    (2, 0.95, "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}"),
-    (3, 0.8, "{} licen[cs]e"),
-    (4, 0.6, "licen[cs]e(?: type| name| is)? {}"),
+    (("spdx",), 1, 1.0, "spdx license identifier {}"),
+    (("under",), 2, 0.95, "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{}"),
+    (("license", "licence"), 3, 0.8, "{} licen[cs]e"),
+    (("license", "licence"), 4, 0.6, "licen[cs]e(?: type| name| is)? {}"),
 ]
-# Openings of license texts and general notices: label, keyword, priority, confidence, pattern.
+# Openings of license texts and general notices: label, a word that must occur (a rare one, as the gate uses it), priority,
+# confidence, pattern.
 TEXTS = [
-    ("mit", "granted", 1, 1.0, "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "fee", 1, 1.0, "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
-    ("bsd", "binary", 1, 1.0, "redistribution and use in source and binary forms with or without modification"),
+    ("mit", "permission", 1, 1.0, "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("isc", "permission", 1, 1.0, "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"),
+    ("bsd", "redistribution", 1, 1.0, "redistribution and use in source and binary forms with or without modification"),
     ("gpl", "redistribute", 1, 1.0, "this program is free software you can redistribute it and or modify it"),
     ("lgpl", "redistribute", 1, 1.0, "this library is free software you can redistribute it and or modify it"),
     ("apache-2.0", "compliance", 1, 1.0, "you may not use this file except in compliance with the license"),
-    ("mpl-2.0", "subject", 1, 1.0, "this source code form is subject to the terms of the mozilla public license"),
+    ("mpl-2.0", "mozilla", 1, 1.0, "this source code form is subject to the terms of the mozilla public license"),
     ("unlicense", "unencumbered", 1, 1.0, "this is free and unencumbered software released into the public domain"),
     ("public-domain", "domain", 2, 0.9, "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("apache", "apache", 5, 0.7, "apache(?: software)? license"),
-    ("gpl", "public", 5, 0.7, "(?:gnu )?general public license"),
+    ("gpl", "license", 5, 0.7, "(?:gnu )?general public license"),
     ("lgpl", "lesser", 5, 0.7, "(?:gnu )?lesser general public license"),
     ("all-rights-reserved", "reserved", 6, 0.5, "all rights reserved"),
 ]
+# A document without any of these words is not searched. Every notice, text and phrase has one that it cannot match without.
+GATE = {word for words, *_ in NOTICES for word in words} | {word for _, word, *_ in TEXTS} | {phrase.split(" ")[-1] for phrase in PHRASES}
 
 
 class Signature(NamedTuple):
@@ -151,7 +151,7 @@ def signatures() -> list[Signature]:
     compiled = lambda words: re.compile(b" (?:" + words.encode() + b")(?= )")
     rules = [
         Signature(label, keyword.encode(), priority, sure, compiled(notice.format(f"(?:{name})")))
-        for priority, sure, notice in NOTICES
+        for _, priority, sure, notice in NOTICES
         for label, keyword, name in NAMES
     ]
     rules += [Signature(label, keyword.encode(), priority, sure, compiled(text)) for label, keyword, priority, sure, text in TEXTS]

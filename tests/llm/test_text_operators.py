@@ -204,6 +204,21 @@ def test_surer_license_rule_suppresses_what_it_contains():
     assert [(d.first_word, d.end_word, d.label) for d in found] == [(0, 6, "apache-2.0"), (7, 9, "mit")]
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("SPDX-License-Identifier: MIT", "mit"),
+    ("Released under GPLv3", "gpl-3.0"),
+    ("distributed under the terms of the GNU GPL version 2", "gpl-2.0"),
+    ("zlib licence", "zlib"),
+    ("License: ISC", "isc"),
+    ("(c) 2024 Acme. All rights reserved.", "all-rights-reserved"),
+    ("placed in the public domain", "public-domain"),
+    *((pattern.replace("(?: or)?", ""), label) for label, _, priority, _, pattern in license_scan.TEXTS if priority == 1),
+])
+def test_each_license_notice_is_found_alone(spark, text, labels):
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert labels in found.labels.split(",") and found.score > 0
+
+
 def test_empty_tables_give_empty_results(empty):
     for result in (
         quality_rules.judge_quality(empty), quality_rules.keep_good(empty), bpe.encode_documents(empty, tokenizer_file()),
