@@ -2,7 +2,7 @@
 
 A document is read as lower-cased words. Every license has hand-written patterns
 for its names and for the opening of its text; notices (an SPDX line, "licensed
-under ...") combine with each name. A rule runs only where its keywords occur.
+under ...") combine with each name. A rule runs only where a word begins with its keyword.
 Where detections overlap, the rule with the higher priority wins and detections
 inside its words are dropped.
 """
@@ -27,9 +27,10 @@ TERM_BYTES = byte_set((ord("0"), ord("9")), (ord("A"), ord("Z")), (ord("a"), ord
 # Phrases that count wherever their words stand in a row, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# License names as they read in words: label, a word that must occur, pattern.
+# License names as they read in words: label, how a word that must occur begins ("gpl" also stands for "gplv3"), pattern.
 NAMES = [
-    ("0bsd", "0bsd", "0bsd|zero clause bsd"),
+    ("0bsd", "0bsd", "0bsd"),
+    ("0bsd", "zero", "zero clause bsd"),
     ("afl-3.0", "academic", "academic free(?: license)?(?: v?3 0)?"),
     ("agpl-1.0", "affero", "affero general public license"),
     ("agpl-3.0", "agpl", "agpl(?: v?3(?: 0)?)?(?: only| or later)?"),
@@ -40,7 +41,8 @@ NAMES = [
     ("artistic-1.0", "artistic", "artistic(?: license)? 1 0"),
     ("artistic-2.0", "artistic", "artistic(?: license)? 2 0"),
     ("blueoak-1.0.0", "blue", "blue oak model(?: license)?"),
-    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
+    ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("bsl-1.0", "boost", "boost software(?: license)?(?: 1 0)?"),
@@ -69,10 +71,8 @@ NAMES = [
     ("eupl-1.2", "european", "european union public(?: licen[cs]e)?"),
     ("gfdl-1.3", "documentation", "gnu free documentation(?: license)?"),
     ("gpl-2.0", "gpl", "(?:gnu )?gpl(?: version)? ?v?2(?: 0)?(?: only| or later)?"),
-    ("gpl-2.0", "gplv2", "(?:gnu )?gplv2"),
     ("gpl-2.0", "public", "(?:gnu )?general public license(?: version| v)? ?v?2"),
     ("gpl-3.0", "gpl", "(?:gnu )?gpl(?: version)? ?v?3(?: 0)?(?: only| or later)?"),
-    ("gpl-3.0", "gplv3", "(?:gnu )?gplv3"),
     ("gpl-3.0", "public", "(?:gnu )?general public license(?: version| v)? ?v?3"),
     ("hpnd", "historical", "historical permission notice and disclaimer"),
     ("ipl-1.0", "ibm", "ibm public(?: license)?"),
@@ -169,7 +169,8 @@ def detect(words: list[bytes]) -> list[Detection]:
     """Detections in a document's words, without those inside the words of a higher-ranked one."""
     text = b" " + b" ".join(words) + b" "
     starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-    present, kept = set(words), []
+    present = {keyword for keyword in {rule.keyword for rule in signatures()} if b" " + keyword in text}
+    kept = []
     for rule in signatures():
         if rule.keyword not in present:
             continue

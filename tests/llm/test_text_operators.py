@@ -204,6 +204,18 @@ def test_surer_license_rule_suppresses_what_it_contains():
     assert [(d.first_word, d.end_word, d.label) for d in found] == [(0, 6, "apache-2.0"), (7, 9, "mit")]
 
 
+def spellings(pattern):
+    """Every text that a pattern of words, sets, options and groups matches."""
+    for part, choices in (
+        (r"\[(\w+)\]", lambda found: found[1]),
+        (r"([\w ])\?", lambda found: (found[1], "")),
+        (r"\(\?:([^()]*)\)(\??)", lambda found: found[1].split("|") + [""] * len(found[2])),
+    ):
+        if found := re.search(part, pattern):
+            return [s for c in choices(found) for s in spellings(pattern[: found.start()] + c + pattern[found.end() :])]
+    return [pattern]
+
+
 @pytest.mark.parametrize(("text", "labels"), [
     ("SPDX-License-Identifier: MIT", "mit"),
     ("Released under GPLv3", "gpl-3.0"),
@@ -219,6 +231,18 @@ def test_each_license_notice_is_found_alone(spark, text, labels):
     assert labels in found.labels.split(",") and found.score > 0
 
 
+def test_license_names_are_found_in_every_spelling():
+    for text, label in {
+        "freebsd license": "bsd-2-clause", "zero clause bsd license": "0bsd", "0bsd license": "0bsd", "gpl3 license": "gpl-3.0",
+        "licensed under gplv2 or later": "gpl-2.0", "lgplv3 license": "lgpl-3.0", "mpl2 0 license": "mpl-2.0",
+    }.items():
+        assert [d.label for d in license_scan.detect(text.encode().split())] == [label]
+    # Each rule's keyword begins a word of all that its pattern matches, whichever branches and options are taken.
+    for rule in license_scan.signatures():
+        for words in spellings(rule.pattern.pattern.decode().removesuffix("(?= )")):
+            assert rule.pattern.match(words.encode() + b" ") and " " + rule.keyword.decode() in words
+
+
 def test_empty_tables_give_empty_results(empty):
     for result in (
         quality_rules.judge_quality(empty), quality_rules.keep_good(empty), bpe.encode_documents(empty, tokenizer_file()),
