@@ -194,9 +194,10 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids (uint32) of each text."""
-        pieces = [self._pieces(text) for text in texts]
+        # Cleared before the texts are cut, as that stores the ids of their special tokens.
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
+        pieces = [self._pieces(text) for text in texts]
         fresh: set[str] = set()
         for words in pieces:
             fresh.update(filterfalse(self._known.__contains__, words))

@@ -92,6 +92,13 @@ def test_bpe_equals_the_tokenizers_library(documents, texts):
         assert rows[i].decoded_sha256 == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_special_tokens_outlive_the_remembered_words(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 3)
+    coder, library = bpe.ByteBpe(bpe.read_tokenizer(tokenizer_file())), Tokenizer.from_file(tokenizer_file())
+    for text in ("five words to be remembered", "one<|endoftext|>two", "<|endoftext|> more words than that"):
+        assert coder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_both_exact_merges_agree():
     coder, rng = bpe.tokenizer(bpe.read_tokenizer(tokenizer_file())), random.Random(3)
     words = ["".join(rng.choice("aehnrst ") for _ in range(rng.randint(1, 30))).encode() for _ in range(300)]
