@@ -196,7 +196,7 @@ class ByteBpe:
         """Token ids (uint32) of each text."""
         # Cleared before the texts are cut, as that stores the ids of their special tokens.
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+            self.forget()
         pieces = [self._pieces(text) for text in texts]
         fresh: set[str] = set()
         for words in pieces:
@@ -205,6 +205,10 @@ class ByteBpe:
             self._learn(list(fresh))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), dtype=np.uint32) for words in pieces]
 
+    def forget(self) -> None:
+        """Free the memory of the words seen so far."""
+        self._known.clear()
+
     def _pieces(self, text: str) -> list[str]:
         if not self._special or not self._special.search(text):
             return WORDS.findall(text)

@@ -33,10 +33,11 @@ MAX_ROUNDS = 6
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: bytes) -> tiktoken.Encoding:
-    """The tokenizer file's vocabulary in the faster of the two encoders.
+def _encoder(content: bytes) -> Callable[[str], np.ndarray]:
+    """Gives a text's token ids, by the faster of the two encoders wherever it can.
 
-    It merges by token id, so ids have to follow the order of the merges.
+    It merges by token id, so ids have to follow the order of the merges. It gives up on
+    about a million white-space characters in a row; such texts go to the other one.
     """
     bpe, model = ByteBpe(content), json.loads(content)["model"]
     made = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
@@ -44,7 +45,17 @@ def _encoder(content: bytes) -> tiktoken.Encoding:
         raise ValueError("token ids must be in the order of the merges")
     ranks = {token: i for i, token in enumerate(bpe.token_bytes) if i not in bpe.special.values()}
     pattern = WORDS.pattern.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
-    return tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens=bpe.special)
+    fast = tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens=bpe.special)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            ids = bpe.encode([text])[0]
+            bpe.forget()  # its words are as long as the text
+            return ids
+
+    return encode
 
 
 def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
@@ -57,12 +68,12 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SEQ
     shared = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encode = _encoder(shared.value)
         for batch in batches:
             for rows, _, _ in text_slices(batch, "text"):
                 pieces = []
                 for doc, text in zip(*(c.to_pylist() for c in rows.columns)):
-                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                    ids = np.append(encode(text or ""), END_OF_TEXT).astype("<u4")
                     first = len(ids) % capacity or capacity
                     edges = [0, *range(first, len(ids) + 1, capacity)]
                     pieces += [(doc, i, a, b - a, zlib.crc32(ids[a:b])) for i, (a, b) in enumerate(zip(edges, edges[1:]))]

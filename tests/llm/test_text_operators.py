@@ -128,6 +128,16 @@ def test_packing_holds_every_token_once(documents, texts):
     assert len(sequences) <= packing.fewest_bins(np.array([r.length for r in rows]), 2048) + 2
 
 
+def test_packing_takes_very_long_white_space(spark):
+    text = "one" + " " * 1_100_000 + "two<|endoftext|>"
+    ids = np.array(Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids + [0], dtype="<u4")
+    documents = spark.createDataFrame([(1, text), (2, "three")], "doc_id long, text string")
+    rows = packing.pack_documents(documents, tokenizer_file()).collect()
+    own = [r for r in rows if r.doc_id == 1]
+    assert sum(r.length for r in own) == len(ids) and len(rows) == len(own) + 1
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own)
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(5)
     assert packing.fewest_bins(np.array([60, 60, 60]), 100) == 3
