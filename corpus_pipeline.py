@@ -16,6 +16,7 @@ from emporium.llm.jaccard_join import join_similar
 from emporium.llm.packing import pack_documents
 from emporium.llm.quality_rules import keep_good
 from emporium.llm.queries import tokenizer_file
+from emporium.llm.steps import Steps
 from emporium.llm.suffix_dedup import remove_repeats
 from emporium.session import shared_dir
 
@@ -31,13 +32,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Repeated rows count as copies. Documents without an id stay unless they resemble one with an id.
+    Repeated rows count as copies. A document without an id is kept only if its group has none with an id.
     """
-    found = join_similar(docs, words=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
-    chosen = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("chosen")).count().checkpoint()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
-    # Ids rarely repeat; only then are whole rows compared.
-    return kept.dropDuplicates(["doc_id", "text"]) if chosen.where("count > 1").head(1) else kept
+    # Ids can repeat or be missing, so rows are told apart by a number. It is stored, as the rows are read several times.
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("number"))
+    rows = Steps(spark).store("rows", docs.select(row.alias("row"), F.struct("*").alias("document")))
+    found = join_similar(rows.select("row", "document.text"), "row", words=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
+    chosen = found.where("row.number = component_id.number").select("row.number")
+    return rows.join(chosen, rows["row.number"] == chosen["number"], "left_semi").select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

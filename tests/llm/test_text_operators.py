@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from emporium.llm import bpe, jaccard_join, license_scan, packing, quality_rules, suffix_dedup
 
 SCHEMA = "doc_id long, text string, n_words string, sequence_id string"
@@ -180,6 +181,14 @@ def test_similar_sets_equal_brute_force(documents, texts, words, percent):
     assert sorted(map(tuple, rows)) == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(200)) for letter in "abc")
+    rows = [(1, a), (1, a + " more"), (None, a + " less"), (None, b), (5, b + " more"), (3, b + " less"), (None, c), (None, c), (1, "short"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) in [sorted([first, (3, b + " less"), (None, c), (1, "short"), (None, None)], key=str) for first in rows[:2]]
+
+
 def test_one_deletion_segments_lose_no_similar_pair():
     """With a huge corpus in view most segments may differ by one; similar sets still share a key."""
     rng, percent = np.random.default_rng(1), 90
