@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
-    bpe, chat_format, embedding_dedup, jaccard_join, license_scan, packing, quality_rules, suffix_dedup, url_filter, warc,
+    bpe, chat_format, conversation_repair, embedding_dedup, jaccard_join, license_scan, packing, quality_rules, source_audit,
+    suffix_dedup, toxicity, url_filter, warc,
 )
 from emporium.session import cut_lineage, shared_dir
 
@@ -111,3 +113,29 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find license phrases, notices and texts in every document."""
     return license_scan.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the word use of each language's sources, and name the terms that set each source apart."""
+    return source_audit.audit_sources(table(spark, data_dir, "documents"))
+
+
+def source_divergence_sql() -> str:
+    """What ``source_divergence`` returns, in DuckDB's SQL over ``documents``."""
+    return resources.files(__package__).joinpath("source_divergence.sql").read_text()
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Count the faults in conversations and repair their turn structure at the lowest cost.
+
+    ``turns`` has conv_id, turn, role and text; ``conversations`` names every conversation to report.
+    """
+    return conversation_repair.repair_conversations(turns, conversations)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a fifth of them, chosen by id, is held out from training."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learn_toxicity(documents, table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
