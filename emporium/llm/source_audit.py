@@ -86,15 +86,19 @@ def divergence(p, q):
     return (p - q) ** 2 // (p + q)
 
 
-def _joint_tables(block: pd.DataFrame) -> pd.DataFrame:
+_PRICED = pa.schema([("lang", pa.string()), ("source", pa.string()), ("other", pa.string()), ("value", pa.int64())])
+
+
+def _joint_tables(rows: pa.Table) -> pa.Table:
     """The divergence of each pair of sources over one block of terms.
 
     Rows without a term give a source's share of unseen terms, rows without a source name a term.
     """
+    block = rows.to_pandas()
     own = block[block["term"].isna()].drop_duplicates("source").sort_values(["own", "source"])
     sources, terms = pd.Index(own["source"]), pd.Index(block["term"].dropna().unique())
     if len(sources) < 2:
-        return pd.DataFrame({"lang": [], "source": [], "other": [], "value": []})
+        return _PRICED.empty_table()
     shares = np.tile(own["share"].to_numpy(dtype=np.int64), (len(terms), 1))
     seen = block[block["term"].notna() & block["source"].notna()]
     shares[terms.get_indexer(seen["term"]), sources.get_indexer(seen["source"])] = seen["share"]
@@ -116,8 +120,8 @@ def _joint_tables(block: pd.DataFrame) -> pd.DataFrame:
         np.add.at(value, other, priced)
         # A group of two source blocks compares only between them.
         partners = [j for j in range(i + 1, len(sources)) if block["low"].iat[0] == block["high"].iat[0] or side[i] != side[j]]
-        found += [(block["lang"].iat[0], sources[i], sources[j], value[j]) for j in partners]
-    return pd.DataFrame(found, columns=["lang", "source", "other", "value"])
+        found += [{"lang": block["lang"].iat[0], "source": sources[i], "other": sources[j], "value": int(value[j])} for j in partners]
+    return pa.Table.from_pylist(found, schema=_PRICED)
 
 
 def _source_pairs(kept: DataFrame, terms: DataFrame, groups: DataFrame) -> DataFrame:
@@ -136,7 +140,7 @@ def _source_pairs(kept: DataFrame, terms: DataFrame, groups: DataFrame) -> DataF
     named = named.withColumn("other", every(F.col("n"))).where("own <= other").withColumn("source", none).withColumn("share", F.lit(None).cast("long"))
     rows = counts.select(columns).unionByName(unseen.select(columns)).unionByName(named.select(columns))
     blocks = rows.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other")
-    tables = blocks.groupBy("lang", "block", "low", "high").applyInPandas(_joint_tables, "lang string, source string, other string, value long")
+    tables = blocks.groupBy("lang", "block", "low", "high").applyInArrow(_joint_tables, "lang string, source string, other string, value long")
     return tables.groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
 
 
