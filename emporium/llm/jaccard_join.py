@@ -9,8 +9,8 @@ common, some segments are indexed with their one-deletion neighbourhood instead:
 may differ by one n-gram, and each of them makes up for two differences.
 
 Sets that share an indexed segment are compared by parity sketches inside a task,
-which drops almost all false pairs. Pairs of large sets, which fill these sketches, are
-compared by longer ones. What is left is verified on the full sets.
+which drops almost all false pairs. The larger a set, the longer its sketch, so sketches
+never fill up. What is left is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from emporium.llm.textbytes import LOWER, WORD_BYTES, Fingerprints, mix, owners,
 
 # A band's largest sets are this much larger than its smallest ones.
 BAND_GROWTH = 1.4
-# Bits of a parity sketch, in 64-bit words.
-SKETCH_WORDS = 16
+# A parity sketch has so many bits, or more for a set that could differ from a similar one in over an eighth as many n-grams.
+SKETCH_BITS = 1024
 # Comparing two sketches inside a task costs this much of shuffling one index entry.
 MEETING_COST = 0.02
 # The share of a set's n-grams that passages common to many texts are expected to make up.
@@ -162,58 +162,57 @@ def index_entries(grams: np.ndarray, doc: np.ndarray, sizes: np.ndarray, bands:
     return np.concatenate(keys), np.concatenate(docs)
 
 
-def _flipped_bits(grams: np.ndarray, bits: int) -> np.ndarray:
-    """The bit that each n-gram flips in a sketch of so many bits, a power of two."""
-    return (mix(grams ^ np.uint64(0x5BD1E995)) % np.uint64(bits)).astype(np.int64)
+def sketch_bits(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Bits in the sketch of a set: a power of two, at least eight times the n-grams in which a similar set can differ."""
+    wanted = 8 * most_differences(sizes + sizes * 100 // percent, percent)
+    return np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(wanted, 1))).astype(np.int64))
 
 
-def parity_sketches(grams: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
-    """One row of bits per set. An n-gram flips one bit, so two sets differ in at least as many n-grams as bits."""
-    bit = _flipped_bits(grams, 64 * SKETCH_WORDS)
-    odd = (np.bincount(doc * 64 * SKETCH_WORDS + bit, minlength=docs * 64 * SKETCH_WORDS) & 1).astype(np.uint8)
-    return np.packbits(odd.reshape(docs, -1), axis=1)
+def parity_sketches(grams: np.ndarray, doc: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes]:
+    """One sketch per set. An n-gram flips one bit, so two sets differ in at least as many n-grams as bits."""
+    bits = sketch_bits(sizes, percent)
+    ends = np.cumsum(bits)
+    flipped = (mix(grams ^ np.uint64(0x5BD1E995)) % bits[doc].astype(np.uint64)).astype(np.int64)
+    odd = np.bincount((ends - bits)[doc] + flipped, minlength=int(bits.sum())) & 1
+    packed = np.packbits(odd.astype(np.uint8)).tobytes()
+    return [packed[end - n : end] for end, n in zip((ends // 8).tolist(), (bits // 8).tolist())]
 
 
-def long_sketch(grams: np.ndarray) -> bytes | None:
-    """A parity sketch with at least as many bits as the set has n-grams, or none where the common size is enough."""
-    if len(grams) <= 64 * SKETCH_WORDS:
-        return None
-    bits = 1 << (len(grams) - 1).bit_length()
-    return np.packbits((np.bincount(_flipped_bits(grams, bits), minlength=bits) & 1).astype(np.uint8)).tobytes()
-
-
-def differing_bits(a: bytes, b: bytes) -> int:
-    """Bits in which two long sketches differ. Laying a sketch's halves over each other gives the one of half the length."""
-    x, y = sorted((np.frombuffer(a, dtype=np.uint8), np.frombuffer(b, dtype=np.uint8)), key=len)
-    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+def equal_length(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words. Laying a sketch's halves over each other gives the one of half the length."""
+    width = min(map(len, sketches))
+    if any(len(s) > width for s in sketches):
+        sketches = [np.bitwise_xor.reduce(np.frombuffer(s, dtype=np.uint8).reshape(-1, width)).tobytes() for s in sketches]
+    return np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(-1, width // 8)
 
 
 def _describe(documents: DataFrame, words: int, percent: int, bands: list[Band]) -> DataFrame:
-    """Per row its set's size, fingerprint (``node``), sketches and index keys."""
+    """Per row its set's size and fingerprint (``node``), and for the first of a task's equal sets the sketch and index keys."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text", 1 << 20):
                 grams, doc = shingles(data, offsets, words)
                 sizes = np.bincount(doc, minlength=rows.num_rows)
-                key, holder = index_entries(grams, doc, sizes, bands, percent)
+                node = mix(_sums(doc, grams, rows.num_rows)).view(np.int64)
+                first = np.array([not (n in seen or seen.add(n)) for n in node.tolist()], dtype=bool) & (sizes > 0)
+                chosen, number = first[doc], np.cumsum(first) - 1
+                key, holder = index_entries(grams[chosen], number[doc[chosen]], sizes[first], bands, percent)
                 order = np.argsort(holder, kind="stable")
-                cuts = np.searchsorted(holder[order], np.arange(rows.num_rows + 1))
-                sketches = parity_sketches(grams, doc, rows.num_rows)
-                ends = np.cumsum(sizes)
+                cuts = np.searchsorted(holder[order], np.append(0, np.cumsum(first)))
+                sketches = iter(parity_sketches(grams[chosen], number[doc[chosen]], sizes[first], percent))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        rows.column("id"), pa.array(sizes, pa.int64()),
-                        pa.array(mix(_sums(doc, grams, rows.num_rows)).view(np.int64)),
-                        pa.array([s.tobytes() for s in sketches], pa.binary()),
-                        pa.array([long_sketch(grams[end - size : end]) for end, size in zip(ends, sizes)], pa.binary()),
+                        rows.column("id"), pa.array(sizes, pa.int64()), pa.array(node),
+                        pa.array([next(sketches) if new else None for new in first], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(key[order].view(np.int64))),
                     ],
-                    names=["id", "size", "node", "sketch", "long_sketch", "keys"],
+                    names=["id", "size", "node", "sketch", "keys"],
                 )
 
     kind = documents.schema["id"].dataType.simpleString()
-    return documents.mapInArrow(scan, f"id {kind}, size long, node long, sketch binary, long_sketch binary, keys array<long>")
+    return documents.mapInArrow(scan, f"id {kind}, size long, node long, sketch binary, keys array<long>")
 
 
 def _node_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -237,19 +236,31 @@ def _node_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return chosen.mapInArrow(scan, "node long, grams array<long>").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def _sift(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that long sketches leave possible, and those of sets too small to have any."""
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """The distinct (bucket, node) rows of buckets that hold two nodes or more, and a few of other buckets.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Rows are dealt out in order, so one shuffle does and a large bucket spreads over many
+    tasks. A row counts if a neighbour has the same bucket. The first and last row of a
+    task always count, as their bucket may go on next door.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, node = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        counts = True  # for the row held back: it is the task's first, or shares its bucket with the one before
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("total", "of_a", "of_b")))
-            yield batch.select(["a", "b"]).filter(
-                pa.array([not x or not y or differing_bits(x, y) <= most_differences(total, percent) for total, x, y in rows], pa.bool_())
-            )
+            if not batch.num_rows:
+                continue
+            bucket, node = (np.concatenate([held, batch.column(c).to_numpy()]) for c, held in (("bucket", bucket), ("node", node)))
+            new = np.append(True, (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1]))
+            bucket, node = bucket[new], node[new]
+            same = bucket[1:] == bucket[:-1]
+            before = np.append(counts, same)
+            sent = before[:-1] | same
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[:-1][sent]), pa.array(node[:-1][sent])], names=["bucket", "node"])
+            counts, bucket, node = bool(before[-1]), bucket[-1:], node[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(node)], names=["bucket", "node"])
 
-    of = lambda end: nodes.select(F.col("node").alias(end), F.col("size").alias(f"size_{end}"), F.col("long_sketch").alias(f"of_{end}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    return both.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("total"), "of_a", "of_b").mapInArrow(compare, "a long, b long")
+    return entries.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node").mapInArrow(scan, "bucket long, node long")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -273,7 +284,7 @@ def _candidates(dealt: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
             node, low, high, side, size, component = (
                 table.column(c).to_numpy() for c in ("node", "low", "high", "side", "size", "component")
             )
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_WORDS)
+            sketch = table.column("sketch").to_pylist()
             found = []
             for start, end in zip(edges, edges[1:]):
                 if end - start < 2 or all_pairs and (component[start:end] == component[start]).all():
@@ -281,7 +292,7 @@ def _candidates(dealt: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
                 span = slice(start, end)
                 allowed = most_differences(size[span, None] + size[None, span], percent)
                 differ = np.zeros(allowed.shape, dtype=np.int64)
-                for word in sketch[span].T:
+                for word in equal_length(sketch[span]).T:
                     differ += np.bitwise_count(word[:, None] ^ word[None, :])
                 close = (differ <= allowed) & comparable(side[span], low[start], high[start])
                 np.fill_diagonal(close, False)
@@ -316,21 +327,18 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     bands = size_bands((scale["longest"] or 0) // 2 + 1, percent, scale["n"])
     steps = Steps(documents.sparkSession)
     described = steps.store("described", _describe(texts, words, percent, bands))
-    nodes = described.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch"))
-
-    entries = described.select("node", F.explode("keys").alias("bucket"))
-    # A bucket counts only if it holds two different sets.
-    shared = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("bucket")
-    members = steps.store("members", entries.join(shared, "bucket").distinct())
-    nodes = steps.store("nodes", nodes)
+    members = steps.store("members", shared_buckets(described.select("node", F.explode("keys").alias("bucket"))))
+    placed = described.where("size > 0").groupBy("node")
+    nodes = steps.store("nodes", placed.agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch", ignorenulls=True).alias("sketch")))
+    rows = steps.store("rows", described.select("id", "size", "node"))
+    steps.drop("described")
     dealt = deal_blocks(members).join(nodes.select("node", "size", "sketch"), "node")
 
     def links(name: str, pairs: DataFrame) -> DataFrame:
-        sifted = steps.store(f"{name}_sifted", _sift(pairs, nodes, percent))
-        ends = sifted.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         sets = steps.store(f"{name}_sets", _node_sets(texts, nodes.join(ends, "node", "left_semi"), words))
-        found = steps.store(f"{name}_links", _verify(sifted, sets, percent))
-        steps.drop(f"{name}_sifted", f"{name}_sets")
+        found = steps.store(f"{name}_links", _verify(pairs, sets, percent))
+        steps.drop(f"{name}_sets")
         return found
 
     pairs = steps.store("pairs", _candidates(dealt.withColumn("component", F.lit(0).cast("long")), percent, all_pairs=False))
@@ -339,15 +347,16 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # Pairs between the parts found so far, which the first selection had no need of.
     known = dealt.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = links("more", _candidates(known, percent, all_pairs=True).join(pairs, ["a", "b"], "left_anti"))
+    others = steps.store("others", _candidates(known, percent, all_pairs=True).join(pairs, ["a", "b"], "left_anti"))
+    more = links("more", others)
     component = connected_components(first.unionByName(more))
-    steps.drop("members", "pairs", "first_links", "more_links")
+    steps.drop("members", "pairs", "others", "first_links", "more_links")
 
     placed = nodes.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("first").alias("component_id"))
     placed = placed.join(smallest, "component").select("node", "component_id")
-    return described.where("size > 0").join(placed, "node").select(
+    return rows.where("size > 0").join(placed, "node").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     ).unionByName(
-        described.where("size = 0").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("id").alias("component_id"))
+        rows.where("size = 0").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("id").alias("component_id"))
     )

@@ -170,13 +170,15 @@ def detect(words: list[bytes]) -> list[Detection]:
     text = b" " + b" ".join(words) + b" "
     starts = np.cumsum([0, *(len(w) + 1 for w in words)])
     present = {keyword for keyword in {rule.keyword for rule in signatures()} if b" " + keyword in text}
-    kept = []
+    # For each word, the furthest end of a kept detection that covers it: one that starts there and ends no later lies inside.
+    kept, covered = [], [0] * len(words)
     for rule in signatures():
         if rule.keyword not in present:
             continue
         for found in rule.pattern.finditer(text):
             first, end = np.searchsorted(starts, (found.start(), found.end())).tolist()
-            if not any(k.first_word <= first and end <= k.end_word for k in kept):
+            if covered[first] < end:
+                covered[first:end] = [max(end, reach) for reach in covered[first:end]]
                 kept.append(Detection(first, end, rule.label, rule.confidence))
     return kept
 

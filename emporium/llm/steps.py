@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.session import shared_dir
 
 
+# Deletes a job's shuffle files when it ends. Otherwise they stay until the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Steps:
     """Parquet tables in a new folder below the session's shared folder.
 
@@ -25,11 +29,13 @@ class Steps:
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Compute ``df`` once and return it as read from disk."""
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEAN_UP, None)
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(CLEAN_UP, before) if before else self.spark.conf.unset(CLEAN_UP)
         self._made.add(path)
-        # Spark deletes a finished job's shuffle files when the driver's garbage collector
-        # finds the job gone, which in a quiet driver takes half an hour.
-        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -207,14 +208,41 @@ def test_one_deletion_segments_lose_no_similar_pair():
             assert set(keys[holder == 0]) & set(keys[holder == 1])
 
 
-def test_long_sketches_never_exceed_the_true_difference():
-    rng = np.random.default_rng(2)
+def test_sketches_never_exceed_the_true_difference():
+    rng, percent = np.random.default_rng(2), 80
     a = rng.integers(0, 1 << 62, 5000).astype(np.uint64)
-    for b in (a, a[:4000], np.concatenate([a[300:], a[:300] + np.uint64(1)]), rng.integers(0, 1 << 62, 4500).astype(np.uint64)):
-        differ = jaccard_join.differing_bits(jaccard_join.long_sketch(a), jaccard_join.long_sketch(b))
+    for b in (a, a[:900], a[:4000], np.concatenate([a[300:], a[:300] + np.uint64(1)]), rng.integers(0, 1 << 62, 4500).astype(np.uint64)):
+        sizes = np.array([len(a), len(b)])
+        x, y = jaccard_join.equal_length(jaccard_join.parity_sketches(np.concatenate([a, b]), np.repeat([0, 1], sizes), sizes, percent))
+        differ = np.bitwise_count(x ^ y).sum()
         assert differ <= len(np.setxor1d(a, b))
-    assert differ > jaccard_join.most_differences(len(a) + len(b), 80)
-    assert jaccard_join.long_sketch(a[:1024]) is None
+    assert differ > jaccard_join.most_differences(len(a) + len(b), percent)
+
+
+def test_long_texts_of_one_template_are_not_all_paired(spark, monkeypatch):
+    """Made-up texts of 7,000 words share a third of them; only the last two are similar."""
+    rng, pairs, verify = random.Random(4), [], jaccard_join._verify
+    monkeypatch.setattr(jaccard_join, "_verify", lambda found, *rest: pairs.append(found.count()) or verify(found, *rest))
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    template = words(2300)
+    rows = [(i, f"{template} {words(4700)}") for i in range(40)]
+    rows.append((40, rows[-1][1] + " end"))
+    found = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string"), words=5, percent=80).collect()
+    assert {r["doc_id"] for r in found if r["doc_id"] != r["component_id"]} == {40}
+    assert sum(pairs) <= 3
+
+
+def test_shared_buckets_keep_every_meeting(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice([1, 2, rng.randrange(3000)]), rng.randrange(1500)) for _ in range(6000)]
+    entries = spark.createDataFrame(rows, "bucket long, node long").repartition(5)
+    found = [tuple(r) for r in jaccard_join.shared_buckets(entries).collect()]
+    of = {}
+    for bucket, node in rows:
+        of.setdefault(bucket, set()).add(node)
+    shared = {(b, n) for b, nodes in of.items() if len(nodes) > 1 for n in nodes}
+    assert len(found) == len(set(found)) and shared <= set(found) <= set(rows)
+    assert len(set(found) - shared) <= 16
 
 
 def test_license_places_and_labels(documents, texts):
@@ -230,6 +258,23 @@ def test_surer_license_rule_suppresses_what_it_contains():
     assert [(d.first_word, d.end_word, d.label) for d in found] == [(0, 6, "apache-2.0"), (7, 9, "mit")]
 
 
+def test_license_rules_on_a_long_repetitive_text():
+    """The kept detections are those that a comparison with every kept one leaves, and a megabyte takes seconds."""
+    rng = random.Random(8)
+    phrases = ["mit license", "licensed under the apache license version 2 0", "gnu general public license v3", "all rights reserved", "text", "gpl"]
+    words = " ".join(rng.choices(phrases, k=300)).encode().split()
+    text, kept = b" " + b" ".join(words) + b" ", []
+    for rule in license_scan.signatures():
+        for found in rule.pattern.finditer(text):
+            first, end = text[: found.start() + 1].count(b" ") - 1, text[: found.end() + 1].count(b" ") - 1
+            if not any(a <= first and end <= b for a, b, _ in kept):
+                kept.append((first, end, rule.label))
+    assert [tuple(d[:3]) for d in license_scan.detect(words)] == kept
+    start = time.process_time()
+    assert len(license_scan.detect(b"mit license".split() * 90_000)) == 179_999  # "license mit" counts too
+    assert time.process_time() - start < 30
+
+
 def spellings(pattern):
     """Every text that a pattern of words, sets, options and groups matches."""
     for part, choices in (
@@ -276,3 +321,21 @@ def test_empty_tables_give_empty_results(empty):
         license_scan.scan_licenses(empty),
     ):
         assert result.collect() == []
+
+
+def test_pipeline_from_odd_documents_to_sequences(spark, texts, tmp_path):
+    """Null and empty texts, repeated rows and an extra column go through all stages; each kept text is packed once."""
+    schema = "doc_id long, text string, lang string, source string, n_chars long, sequence_id string"
+    rng = random.Random(9)
+    good = [" ".join(f"{rng.choice(['the', 'of', 'and'])} word{rng.randrange(10**6)}" for _ in range(150)) + "." for _ in range(12)]
+    rows = [(i, t, "en", None, len(t or ""), "x") for i, t in enumerate(good + [good[0], good[1] + " more"] + texts[:8])] + [(None, None, None, None, None, None)] * 2
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/full/documents.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    ids = {r["doc_id"] for r in packed}
+    assert set(range(12)) <= ids and not ids & {12, 13}
+    sizes = Counter()
+    for r in packed:
+        sizes[r["sequence_id"]] += r["length"]
+    assert max(sizes.values()) <= 2048
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
