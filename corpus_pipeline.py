@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept, with their columns, and its
 decisions take effect. Between stages the documents are stored as Parquet, so a lost
 executor repeats work of one stage only.
+
+Ids may be missing or repeated, and other columns pass through. An empty table gives an empty
+result. What happens to null texts and repeated rows is said at each stage.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject. Null and empty texts go; repeated rows share their fate."""
     return keep_good(docs)
 
 
@@ -43,7 +46,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; documents with nothing left go."""
+    """Cut passages that occur more than once out of the texts; documents with nothing left go, as do null texts."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     cut = remove_repeats(docs, carry=others).where("trim(kept_text) <> ''")
     columns = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
@@ -51,7 +54,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
+    """Tokenise the documents and pack them into sequences. A null text counts as empty; repeated rows are packed each."""
     return pack_documents(docs, tokenizer_file())
 
 
