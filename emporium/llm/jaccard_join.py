@@ -33,6 +33,8 @@ from emporium.llm.textbytes import LOWER, WORD_BYTES, Fingerprints, mix, owners,
 BAND_GROWTH = 1.4
 # A parity sketch has so many bits, or more for a set that could differ from a similar one in over an eighth as many n-grams.
 SKETCH_BITS = 1024
+# Index entries that one task sorts, about.
+TASK_ENTRIES = 1 << 20
 # Comparing two sketches inside a task costs this much of shuffling one index entry.
 MEETING_COST = 0.02
 # The share of a set's n-grams that passages common to many texts are expected to make up.
@@ -186,6 +188,16 @@ def equal_length(sketches: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(sketches), dtype=np.uint64).reshape(-1, width // 8)
 
 
+def differing_bits(sketches: np.ndarray) -> np.ndarray:
+    """The number of bits in which each pair of sketches differs."""
+    if len(sketches) ** 2 * sketches.shape[1] <= 1 << 16:
+        return np.bitwise_count(sketches[:, None] ^ sketches[None]).sum(axis=2, dtype=np.int64)
+    differ = np.zeros((len(sketches), len(sketches)), dtype=np.int64)
+    for word in sketches.T:
+        differ += np.bitwise_count(word[:, None] ^ word[None, :])
+    return differ
+
+
 def _describe(documents: DataFrame, words: int, percent: int, bands: list[Band]) -> DataFrame:
     """Per row its set's size and fingerprint (``node``), and for the first of a task's equal sets the sketch and index keys."""
 
@@ -236,12 +248,13 @@ def _node_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return chosen.mapInArrow(scan, "node long, grams array<long>").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
+def shared_buckets(entries: DataFrame, count: int) -> DataFrame:
     """The distinct (bucket, node) rows of buckets that hold two nodes or more, and a few of other buckets.
 
     Rows are dealt out in order, so one shuffle does and a large bucket spreads over many
     tasks. A row counts if a neighbour has the same bucket. The first and last row of a
-    task always count, as their bucket may go on next door.
+    task always count, as their bucket may go on next door. ``count`` is the number of
+    entries, from which that of the tasks follows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +273,7 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
             counts, bucket, node = bool(before[-1]), bucket[-1:], node[-1:]
         yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(node)], names=["bucket", "node"])
 
-    return entries.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node").mapInArrow(scan, "bucket long, node long")
+    return entries.repartitionByRange(count // TASK_ENTRIES + 1, "bucket", "node").sortWithinPartitions("bucket", "node").mapInArrow(scan, "bucket long, node long")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -291,10 +304,7 @@ def _candidates(dealt: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
                     continue
                 span = slice(start, end)
                 allowed = most_differences(size[span, None] + size[None, span], percent)
-                differ = np.zeros(allowed.shape, dtype=np.int64)
-                for word in equal_length(sketch[span]).T:
-                    differ += np.bitwise_count(word[:, None] ^ word[None, :])
-                close = (differ <= allowed) & comparable(side[span], low[start], high[start])
+                close = (differing_bits(equal_length(sketch[span])) <= allowed) & comparable(side[span], low[start], high[start])
                 np.fill_diagonal(close, False)
                 if all_pairs:
                     a, b = np.nonzero(np.triu(close & (component[span, None] != component[None, span])))
@@ -327,7 +337,8 @@ def join_similar(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     bands = size_bands((scale["longest"] or 0) // 2 + 1, percent, scale["n"])
     steps = Steps(documents.sparkSession)
     described = steps.store("described", _describe(texts, words, percent, bands))
-    members = steps.store("members", shared_buckets(described.select("node", F.explode("keys").alias("bucket"))))
+    entries = described.agg(F.sum(F.size("keys"))).first()[0] or 0
+    members = steps.store("members", shared_buckets(described.select("node", F.explode("keys").alias("bucket")), entries))
     placed = described.where("size > 0").groupBy("node")
     nodes = steps.store("nodes", placed.agg(F.min("id").alias("first"), F.first("size").alias("size"), F.first("sketch", ignorenulls=True).alias("sketch")))
     rows = steps.store("rows", described.select("id", "size", "node"))

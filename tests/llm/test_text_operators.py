@@ -232,11 +232,12 @@ def test_long_texts_of_one_template_are_not_all_paired(spark, monkeypatch):
     assert sum(pairs) <= 3
 
 
-def test_shared_buckets_keep_every_meeting(spark):
+def test_shared_buckets_keep_every_meeting(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TASK_ENTRIES", 1000)
     rng = random.Random(6)
     rows = [(rng.choice([1, 2, rng.randrange(3000)]), rng.randrange(1500)) for _ in range(6000)]
     entries = spark.createDataFrame(rows, "bucket long, node long").repartition(5)
-    found = [tuple(r) for r in jaccard_join.shared_buckets(entries).collect()]
+    found = [tuple(r) for r in jaccard_join.shared_buckets(entries, len(rows)).collect()]
     of = {}
     for bucket, node in rows:
         of.setdefault(bucket, set()).add(node)
