@@ -13,7 +13,10 @@ the facts:
 - how long each seller takes from payment approval to carrier handover, and
   how its orders are reviewed;
 - whether repeat buyers come back for a category they bought first, and
-  which products people buy again.
+  which products people buy again;
+- how many orders were under way at the end of each day, and how many overdue;
+- which words come with low review scores;
+- where repeated rows inflate the revenue of the facts.
 
 Every result is an aggregation over keyed joins; nothing is collected per
 person or per order beyond what the calendar or the catalog bounds.
@@ -440,3 +443,66 @@ def product_return_buyers(fct_order_items_df: DataFrame, fct_orders_df: DataFram
     return g.select(
         "product_id", "buyers", "return_buyers", pct("return_buyers", "buyers").alias("return_share_pct")
     )
+
+
+def daily_order_backlog(orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per calendar day: delivered orders placed, arrived, still open at its end, and open past their estimate.
+
+    An order adds one on the day a state begins and takes one off on the day it ends; running
+    sums over the calendar give the levels, so no order is expanded into its days.
+    """
+    day = lambda c: F.col(c).cast("date")
+    known = orders.where(F.col("order_status") == "delivered").select(
+        "order_id", day("order_purchase_timestamp").alias("placed"), day("order_delivered_customer_date").alias("arrived"),
+        day("order_estimated_delivery_date").alias("estimate"),
+    ).where("placed <= arrived").distinct()
+    late_from = F.greatest("placed", F.date_add("estimate", 1))
+    overdue = F.col("estimate").isNotNull() & (late_from < F.col("arrived"))
+    event = lambda date, **adds: F.struct(date.alias("date_day"), *[F.lit(adds.get(c, 0)).alias(c) for c in ("placed", "arrived", "overdue")])
+    events = F.array(event(F.col("placed"), placed=1), event(F.col("arrived"), arrived=1))
+    late = F.array(event(late_from, overdue=1), event(F.col("arrived"), overdue=-1))
+    changes = known.select(F.inline(F.when(overdue, F.concat(events, late)).otherwise(events))).groupBy("date_day").agg(
+        *[F.sum(c).alias(c) for c in ("placed", "arrived", "overdue")]
+    )
+    # The window runs over one row per calendar day.
+    so_far = Window.orderBy("date_day")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    return dim_date.select("date_day").join(changes, "date_day", "left").select(
+        "date_day", count("placed").alias("orders_placed"), count("arrived").alias("orders_arrived"),
+        F.sum(count("placed") - count("arrived")).over(so_far).alias("open_orders"), F.sum(count("overdue")).over(so_far).alias("overdue_orders"),
+    )
+
+
+def review_comment_terms(reviews: DataFrame) -> DataFrame:
+    """Per word of the review comments: reviews holding it, those with a score of 1 or 2, and the mean score.
+
+    Words are runs of letters, combining marks and digits of any script, in lower case.
+    """
+    scored = reviews.where(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull()).distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("review_comment_message"), F.lit(r"([\p{L}\p{M}\p{N}]+)")))
+    return scored.select("review_score", F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews_count"), count_if(F.col("review_score") <= 2).alias("low_score_count"),
+        exact_mean("review_score").alias("avg_score"),
+    ).select("word", "reviews_count", "low_score_count", pct("low_score_count", "reviews_count").alias("low_score_share_pct"), "avg_score")
+
+
+def revenue_reconciliation(monthly_sales: DataFrame, items: DataFrame, stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Per month: delivered revenue in the order fact, in the item fact and with every item counted once.
+
+    A second review or customer record repeats an order in the order fact; a repeated
+    order, product or seller row repeats items in the item fact. The excess shows by how much.
+    """
+    orders = stg_orders.where(F.col("order_status") == "delivered")
+    month_of = orders.groupBy("order_id").agg(F.min("purchase_month").alias("purchase_month"))
+    once = stg_items.distinct().join(month_of, "order_id").groupBy("purchase_month").agg(money_sum("net_item_revenue").alias("single_count_revenue"))
+    figures = [
+        monthly_sales.select("purchase_month", F.col("net_revenue").alias("order_fact_revenue")),
+        items.where(F.col("order_status") == "delivered").groupBy("purchase_month").agg(money_sum("net_item_revenue").alias("item_fact_revenue")),
+        once,
+    ]
+    months = orders.select("purchase_month").distinct()
+    for figure in figures:
+        other = figure.withColumnRenamed("purchase_month", "month")
+        months = months.join(other, months["purchase_month"].eqNullSafe(other["month"]), "left").drop("month")
+    excess = lambda c: (F.col(c) - F.col("single_count_revenue")).cast("decimal(38,2)")
+    return months.select("*", excess("order_fact_revenue").alias("order_fact_excess"), excess("item_fact_revenue").alias("item_fact_excess"))

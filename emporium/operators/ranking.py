@@ -121,3 +121,22 @@ def number_within(df: DataFrame, group_cols: list[str], order_col: str, out: str
     numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(order_col)))
     number = F.col("_local") + F.coalesce("_shift", F.lit(0))
     return numbered.join(F.broadcast(shifts), part, "left").select(*df.columns, number.cast("bigint").alias(out))
+
+
+def neighbour_within(df: DataFrame, group_col: str, order_col: str, value_col: str, out: str, following: bool = False) -> DataFrame:
+    """Add ``out``, a struct with the ``value`` that ``value_col`` has in the group's previous row, or in the ``following`` one.
+
+    It is NULL in the group's first (last) row. Rows are sorted into ranges as in
+    ``number_within``, so a large group is split; what lies next to a range is passed on
+    to it. ``order_col`` must be non-NULL and not repeat within a group.
+    """
+    ranged = in_ranges(df.withColumn("_value", F.struct(F.col(value_col).alias("value"))), [group_col, order_col])
+    ahead = F.lead if following else F.lag
+    inside = Window.partitionBy(group_col, "_range").orderBy(order_col)
+    nearest = F.min_by if following else F.max_by
+    ends = ranged.groupBy(group_col, "_range").agg(nearest("_value", order_col).alias("_end"))
+    beyond = ahead("_end").over(Window.partitionBy(group_col).orderBy("_range"))
+    # At most one group goes on from a range to the next.
+    passed = ends.select(group_col, "_range", beyond.alias("_beyond")).where(F.col("_beyond").isNotNull())
+    found = ranged.withColumn("_inside", ahead("_value").over(inside)).join(F.broadcast(passed), [group_col, "_range"], "left")
+    return found.select(*df.columns, F.coalesce("_inside", "_beyond").alias(out))

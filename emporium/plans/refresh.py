@@ -9,6 +9,7 @@ stored marts, not from the raw exports.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 from typing import Callable
 
@@ -20,6 +21,7 @@ from emporium.plans.warehouse import MART_RELATIONS, STAGING_RELATIONS, Warehous
 from emporium.sources.raw import RawTables, check_parts, table_path
 from emporium.sources.schemas import LAYOUT_KEYS, RAW_SCHEMAS, RAW_TABLES
 from emporium.sources.store import (
+    export_table,
     read_table,
     replace_bucketed_table,
     replace_partitions,
@@ -121,8 +123,8 @@ def raw_file_load(spark: SparkSession, data_dir: str, target: str, fmt: str = "p
     written. Rows are kept exactly as read. Returns one row per table with the rows loaded.
     """
     if fmt == "parquet":
-        for name in RAW_TABLES:
-            check_parts(spark, table_path(data_dir, name), name)
+        with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+            list(pool.map(lambda name: check_parts(spark, table_path(data_dir, name), name), RAW_TABLES))
     raw = RawTables.read(spark, data_dir, fmt)
     stored = replace_tables({f"{target}/{name}": df for name, df in raw.items()})
     return _union(
@@ -249,7 +251,7 @@ def mart_export(wh: Warehouse, target: str) -> DataFrame:
     for name in ("fct_orders", "fct_order_items"):
         df = wh.relation(name)
         path = f"{target}/{name}"
-        back = replace_table(df.hint("rebalance", F.col("purchase_month")), path, ("purchase_month",))
+        back = export_table(df.hint("rebalance", F.col("purchase_month")), path, ("purchase_month",))
         out.append(
             back.groupBy("purchase_month")
             .agg(F.count(F.lit(1)).alias("rows_written"))
@@ -261,9 +263,8 @@ def mart_export(wh: Warehouse, target: str) -> DataFrame:
         "fct_customer_value": marts.fct_customer_value(orders),
         "fct_cohort_retention": marts.fct_cohort_retention(marts.cohort_activity(orders)),
     }
-    stored = replace_tables({f"{target}/{name}": df for name, df in others.items()})
-    for name in others:
-        written = row_count(stored[f"{target}/{name}"])
+    for name, df in others.items():
+        written = row_count(export_table(df, f"{target}/{name}"))
         out.append(written.select(F.lit(name).alias("mart_name"), F.lit(None).cast("date").alias("purchase_month"), F.col("rows").alias("rows_written")))
     return _union(out)
 
@@ -352,10 +353,10 @@ def start_monthly_sales(first: RawTables, root: str) -> DataFrame:
     month. Returns the stored sales.
     """
     for name, df in first.items():
-        replace_table(df.withColumn("load_id", F.lit("first")), _loads_path(root, name), ("load_id",))
+        export_table(df.withColumn("load_id", F.lit("first")), _loads_path(root, name), ("load_id",))
     spark = first.shop_orders.sparkSession
     sales = metrics.monthly_sales(Warehouse(stored_loads(spark, root)).fct_orders)
-    replace_table(sales, f"{root}/monthly_sales", ("purchase_month",))
+    export_table(sales, f"{root}/monthly_sales", ("purchase_month",))
     return stored_monthly_sales(spark, root)
 
 

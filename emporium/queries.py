@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, dashboard, insights, marts, metrics, quality, seasonality
-from emporium.plans import refresh
+from emporium.operators import analytics, approx, dashboard, insights, marts, metrics, persons, quality, recommendations, seasonality
+from emporium.plans import csv_import, refresh, repair
 from emporium.plans.warehouse import Warehouse
 from emporium.session import store_root
 from emporium.sources.raw import RawTables, table_path
@@ -458,6 +458,18 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.full_refresh(spark, data_dir, store_root(spark, data_dir, "full_refresh"))
 
 
+def raw_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw tables as CSV exports and load them from there; report every column's rows, values and bytes."""
+    root = store_root(spark, data_dir, "raw_csv_import")
+    csv_import.write_csv_exports(_raw(spark, data_dir), f"{root}/exports")
+    return csv_import.import_csv(spark, f"{root}/exports", f"{root}/tables")
+
+
+def grain_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store seven raw tables with one row per key, and the conflicting rows apart from them."""
+    return repair.grain_repair(_raw(spark, data_dir), store_root(spark, data_dir, "grain_repair"))
+
+
 # --- follow-up analyses --------------------------------------------------------
 
 
@@ -524,6 +536,41 @@ def product_return_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.product_return_buyers(wh.fct_order_items, wh.fct_orders)
 
 
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: orders placed, arrived, still on their way, and overdue."""
+    wh = _wh(spark, data_dir)
+    return insights.daily_order_backlog(wh.raw.shop_orders, wh.dim_date)
+
+
+def review_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the review comments: how often it comes with a low score."""
+    return insights.review_comment_terms(_raw(spark, data_dir).order_reviews)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: how far repeated rows inflate the revenue of the order and item facts."""
+    wh = _wh(spark, data_dir)
+    return insights.revenue_reconciliation(metrics.monthly_sales(wh.fct_orders), wh.fct_order_items, wh.stg_orders, wh.stg_order_items)
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: periods of unchanged zip prefix, state and segment."""
+    raw = _raw(spark, data_dir)
+    return persons.dim_customer_history(raw.shop_orders, raw.customers)
+
+
+def repurchase_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer of a year ago: the predicted chance of another order within a year, and the outcome."""
+    raw = _raw(spark, data_dir)
+    return persons.repurchase_probability(raw.shop_orders, raw.customers)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the ten products whose buyers overlap most with its own."""
+    raw = _raw(spark, data_dir)
+    return recommendations.product_recommendations(raw.shop_orders, raw.order_items, raw.customers)
+
+
 # --- streaming ----------------------------------------------------------------
 
 

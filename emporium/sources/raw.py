@@ -10,30 +10,34 @@ Queries look at one part's footer; loads check every part (``check_parts``).
 from __future__ import annotations
 
 import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from typing import Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from emporium.sources.schemas import MULTILINE_TEXT_TABLES, RAW_SCHEMAS, RAW_TABLES
+from emporium.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
-# CSV dialect of the exports: a header line that names the declared columns, double quotes escaped by
-# doubling, ``\N`` for a missing value (so an empty quoted string stays an
-# empty string), spaces kept, and zone-less timestamps with microseconds.
+# CSV dialect of the exports: a header line that names the declared columns, double quotes escaped by doubling and line breaks
+# kept inside quotes. A missing value has no characters at all, an empty text is a pair of quotes.
 CSV_OPTIONS = {
     "header": "true",
-    "enforceSchema": "false",
     "escape": '"',
-    "nullValue": "\\N",
+    "emptyValue": '""',
+    "nullValue": "",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# How the values of each kind of column are written. Anything else fails the load.
+CSV_VALUES = {"int": r"^[+-]?\d+$", "decimal": r"^[+-]?\d+([.]\d{1,%d})?$", "timestamp_ntz": r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d([.]\d{1,6})?$"}
 
 
 class SchemaMismatchError(ValueError):
@@ -67,17 +71,23 @@ def check_parts(spark: SparkSession, path: str, name: str) -> None:
     Two distributed jobs read footers only. The first merges all parts' schemas, which
     shows every extra column and type. The second counts the last column from the footers'
     statistics, which fails on a part with fewer columns than declared. Its settings live in a session
-    of their own. A part written without statistics is rejected too.
+    of their own. It also fails on parts without statistics, so then each part's own schema decides.
     """
     schema = RAW_SCHEMAS[name]
+    try:
+        check_schema(name, spark.read.option("mergeSchema", True).parquet(path).schema, schema)
+    except (PySparkException, Py4JJavaError) as error:
+        raise SchemaMismatchError(f"{name}: the parts of the export do not match each other") from error
     footers = spark.newSession()
     footers.conf.set("spark.sql.sources.useV1SourceList", "")
     footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     try:
-        check_schema(name, spark.read.option("mergeSchema", True).parquet(path).schema, schema)
         footers.read.schema(schema).parquet(path).agg(F.count(schema.names[-1])).collect()
-    except (PySparkException, Py4JJavaError) as error:
-        raise SchemaMismatchError(f"{name}: a part of the export does not match its declared schema") from error
+    except (PySparkException, Py4JJavaError):
+        parts = spark.read.schema(schema).parquet(path).inputFiles()
+        with ThreadPoolExecutor(max_workers=32) as pool:
+            for found in pool.map(lambda part: spark.read.parquet(part).schema, parts):
+                check_schema(name, found, schema)
 
 
 # Exports already checked in this process, keyed by path and file listing, so
@@ -109,13 +119,35 @@ def read_raw_table(spark: SparkSession, path: str, name: str, fmt: str = "parque
                 _CHECKED.add(key)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        reader = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
-        if name in MULTILINE_TEXT_TABLES:
-            reader = reader.option("multiLine", True)
-        return reader.csv(path)
+        return _read_csv(spark, path, name)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV export with its declared types.
+
+    Reading fails on a file whose header differs and on a value that does not fit its
+    column. Values are read as text first: Spark's own conversion would round a decimal
+    with too many places.
+    """
+    declared = RAW_SCHEMAS[name]
+    # A missing value comes back as this mark, which no text can equal by chance.
+    options = CSV_OPTIONS | {"emptyValue": "", "nullValue": f"missing-{uuid.uuid4().hex}", "enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
+    text = spark.read.schema(StructType([StructField(c, StringType()) for c in declared.names])).options(**options).csv(path)
+
+    def typed(field: StructField) -> Column:
+        kind, value = field.dataType.simpleString(), F.col(field.name)
+        if kind == "string":
+            return value
+        written = CSV_VALUES[kind.split("(")[0]]
+        written = written % field.dataType.scale if kind.startswith("decimal") else written
+        read = F.when(value.rlike(written), value.try_cast(kind))
+        bad = F.raise_error(F.concat(F.lit(f"{name}.{field.name} cannot hold the value "), value))
+        return F.when(value.isNull() | read.isNotNull(), read).otherwise(bad.cast(kind)).alias(field.name)
+
+    return text.select(*[typed(f) for f in declared.fields])
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The eight raw tables of one load, as typed DataFrames."""

@@ -98,7 +98,3 @@ LAYOUT_KEYS = {
     "sellers": "seller_id",
     "geolocation": "zip_code_prefix",
 }
-
-# Tables that may carry free text with quotes, commas and line breaks when
-# exported as CSV.
-MULTILINE_TEXT_TABLES = frozenset({"order_reviews", "products", "customers", "sellers"})

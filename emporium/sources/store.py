@@ -4,6 +4,9 @@ Every write replaces the target, never appends, so running a job twice, or
 again after a stop part-way, leaves the same rows as one clean run. Spark's
 commit protocol makes each write all-or-nothing per task, so a lost
 executor's partial files never become visible.
+
+A table has two slots. A write goes to the one that is not in use, which takes over
+when Spark marks it as complete. A write that fails leaves the earlier rows as they were.
 """
 
 from __future__ import annotations
@@ -18,15 +21,33 @@ from pyspark.sql import functions as F
 CONCURRENT_WRITES = 8
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` to ``path`` as Parquet, replacing any earlier content, and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+SLOTS = ("slot-a", "slot-b")
+
+
+def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """When each slot of a table was completed (0: not complete), latest first."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for slot in SLOTS:
+        mark = jvm.org.apache.hadoop.fs.Path(f"{path}/{slot}/_SUCCESS")
+        files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found.append((files.getFileStatus(mark).getModificationTime() if files.exists(mark) else 0, slot))
+    return sorted(found, reverse=True)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the table at ``path`` in place of what it held, and return the stored table."""
+    free = _slots(df.sparkSession, path)[-1][1]
+    df.write.mode("overwrite").parquet(f"{path}/{free}")
     return read_table(df.sparkSession, path, df)
 
 
+def export_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to the folder ``path`` itself, replacing its content, for tools that read plain Parquet folders."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def replace_tables(frames: dict[str, DataFrame], workers: int = CONCURRENT_WRITES) -> dict[str, DataFrame]:
     """Write several independent tables (path -> DataFrame) concurrently; return the stored tables."""
     if len(frames) <= 1 or workers <= 1:
@@ -37,7 +58,9 @@ def replace_tables(frames: dict[str, DataFrame], workers: int = CONCURRENT_WRITE
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
-    """Read a stored table; with ``like``, restore its schema and column order exactly."""
+    """Read a stored table or a plain Parquet folder; with ``like``, restore its schema and column order exactly."""
+    completed, slot = _slots(spark, path)[0]
+    path = f"{path}/{slot}" if completed else path
     if like is None:
         return spark.read.parquet(path)
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)

@@ -3,15 +3,17 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shop_tables import data_dir, sorted_rows
-from emporium.plans import refresh
+from emporium.plans import csv_import, refresh, repair
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.raw import CSV_OPTIONS, RawTables, SchemaMismatchError, check_parts, read_raw_table
 from emporium.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from golden import GOLDEN, make_raw, ts
+from emporium.sources.store import read_table, replace_table
+from golden import GOLDEN, dec, make_raw, ts
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +65,7 @@ def test_csv_round_trip_keeps_every_value(spark, odd_raw):
         dict(review_id="t2", order_id="o2", review_comment_message=""),
         dict(review_id="t3", order_id="o3", review_comment_message="  "),
         dict(review_id="t4", order_id="o4", review_comment_message="\t"),
+        *(dict(review_id=f"u{i}", order_id="o6", review_comment_title=t, review_comment_message=t) for i, t in enumerate(["\\N", "\\", '"', '""', "a\rb", "null", "#c", "\u2028é🎉", "x\\"])),
         dict(review_id="t5", order_id="o5", review_comment_message=None, review_comment_title=" x "),
     ]}).order_reviews
     tables = dict(odd_raw.items())
@@ -74,6 +77,56 @@ def test_csv_round_trip_keeps_every_value(spark, odd_raw):
         assert sorted_rows(getattr(back, name).collect()) == sorted_rows(df.collect()), name
 
 
+def test_a_failed_write_keeps_the_stored_rows(spark):
+    path = f"{fresh()}/numbers"
+    replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="broken"):
+        replace_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("broken"))).alias("id")), path)
+    assert read_table(spark, path).count() == 5
+    assert replace_table(read_table(spark, path).where("id > 1"), path).count() == 3
+    assert replace_table(spark.range(0), path).count() == 0
+
+
+def test_parts_without_statistics_are_accepted(spark, odd_raw):
+    path = f"{fresh()}/sellers.parquet"
+    odd_raw.sellers.write.parquet(path)
+    os.makedirs(path, exist_ok=True)
+    pq.write_table(pq.read_table(path), f"{path}/part-plain.parquet", write_statistics=False)
+    check_parts(spark, path, "sellers")
+
+
+@pytest.mark.parametrize(("header", "row"), [
+    ("payment_sequential,order_id,payment_type,payment_installments,payment_value", "1,o1,paypal,1,2.50"),
+    ("order_id,payment_sequential,payment_type,payment_installments", "o1,1,paypal,1"),
+    ("order_id,payment_sequential,payment_type,payment_installments,Payment_value", "o1,1,paypal,1,2.50"),
+    ("order_id,payment_sequential,payment_type,payment_installments,payment_value", "o1,1,paypal,1,2.505"),
+    ("order_id,payment_sequential,payment_type,payment_installments,payment_value", "o1,1.0,paypal,1,2.50"),
+    ("order_id,payment_sequential,payment_type,payment_installments,payment_value", "o1,1,paypal,1,12345678901.00"),
+])
+def test_csv_import_keeps_the_earlier_table_when_a_file_does_not_fit(spark, header, row):
+    """One made-up file beside good ones is enough to refuse the table."""
+    shop, root = make_raw(spark, GOLDEN), fresh()
+    csv_import.write_csv_exports(shop, f"{root}/csv")
+    report = {(r["table_name"], r["column_name"]): tuple(r)[2:] for r in csv_import.import_csv(spark, f"{root}/csv", root).collect()}
+    assert report["order_payments", "payment_value"] == (3, 3, None) and report["order_reviews", "review_comment_title"] == (2, 0, 0)
+    with open(f"{root}/csv/order_payments.csv/part-extra.csv", "w") as f:
+        f.write(f"{header}\n{row}\n")
+    with pytest.raises(Exception):
+        csv_import.import_csv(spark, f"{root}/csv", root)
+    assert read_table(spark, f"{root}/order_payments").count() == 3
+
+
+def test_grain_repair_keeps_delivered_orders_and_counts_every_row(spark):
+    orders = [dict(order_id="o1", order_status="shipped"), dict(order_id="o1", order_status="delivered"), dict(order_id="o1", order_status="delivered"),
+              dict(order_id="o1", order_status=None), dict(order_id="o2", order_status="canceled")]
+    items = [dict(order_id="o1", order_item_id=None, price=None), dict(order_id="o1", order_item_id=None, price=dec("1.00")), dict(order_id="o1", order_item_id=1)]
+    root = fresh()
+    counts = {r["table_name"]: tuple(r)[1:] for r in repair.grain_repair(make_raw(spark, {"shop_orders": orders, "order_items": items}), root).collect()}
+    assert counts["shop_orders"] == (5, 1, 2, 2) and counts["order_items"] == (3, 0, 1, 2) and counts["sellers"] == (0, 0, 0, 0)
+    assert sorted(r["order_status"] for r in read_table(spark, f"{root}/clean_shop_orders").collect()) == ["canceled", "delivered"]
+    assert {r["order_status"] for r in read_table(spark, f"{root}/aside_shop_orders").collect()} == {"shipped", None}
+
+
 def test_csv_bad_value_fails_the_load(spark):
     root = fresh()
     with open(f"{root}/sellers.csv", "w") as f:
@@ -131,10 +184,10 @@ def test_marts_build_export_and_views(spark):
 def test_full_refresh_rerun_gives_same_tables(spark):
     root = fresh()
     first = refresh.full_refresh(spark, data_dir("sf0.001"), root).collect()
-    dash = sorted_rows(spark.read.parquet(f"{root}/dashboard/calendar_sales").collect())
+    dash = sorted_rows(read_table(spark, f"{root}/dashboard/calendar_sales").collect())
     second = refresh.full_refresh(spark, data_dir("sf0.001"), root).collect()
     assert first == second
-    assert sorted_rows(spark.read.parquet(f"{root}/dashboard/calendar_sales").collect()) == dash
+    assert sorted_rows(read_table(spark, f"{root}/dashboard/calendar_sales").collect()) == dash
     stored = {n for n in os.listdir(f"{root}/dashboard")}
     assert len(stored) == 10
 
