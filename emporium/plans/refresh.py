@@ -323,6 +323,12 @@ def stored_loads(spark: SparkSession, root: str) -> RawTables:
     )
 
 
+def store_load(batch: RawTables, root: str, batch_id: str) -> None:
+    """Add the rows of a batch to the raw loads under ``root``; storing it again replaces them."""
+    for name, df in batch.items():
+        replace_partitions(df.withColumn("load_id", F.lit(f"batch-{batch_id}")), _loads_path(root, name), ("load_id",))
+
+
 def affected_months(all_raw: RawTables, batch: RawTables) -> DataFrame:
     """Purchase months whose monthly sales can change when ``batch`` is added.
 
@@ -369,8 +375,7 @@ def apply_batch(batch: RawTables, root: str, batch_id: str) -> DataFrame:
     always stands for the same rows. Returns the stored sales.
     """
     spark = batch.shop_orders.sparkSession
-    for name, df in batch.items():
-        replace_partitions(df.withColumn("load_id", F.lit(f"batch-{batch_id}")), _loads_path(root, name), ("load_id",))
+    store_load(batch, root, batch_id)
     everything = stored_loads(spark, root)
     months = affected_months(everything, batch)
     # Restrict every order-keyed input to the affected months before joining.

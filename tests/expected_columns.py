@@ -1,6 +1,14 @@
 """Output columns and Spark types of every published query, in order."""
 
 EXPECTED_COLUMNS = {
+    "raw_csv_import": "table_name string, column_name string, rows_loaded bigint, filled_values bigint, text_bytes bigint",
+    "grain_repair": "table_name string, rows_read bigint, repeats_dropped bigint, rows_set_aside bigint, rows_kept bigint",
+    "dim_customer_history": "customer_unique_id string, valid_from timestamp_ntz, valid_to timestamp_ntz, customer_zip_code_prefix string, customer_state string, customer_segment string",
+    "repurchase_probability": "customer_unique_id string, orders_before bigint, reordered int, probability double",
+    "product_recommendations": "product_id string, recommendation_rank int, recommended_product_id string, shared_buyers bigint, similarity double",
+    "revenue_reconciliation": "purchase_month date, order_fact_revenue decimal(38,2), item_fact_revenue decimal(38,2), single_count_revenue decimal(38,2), order_fact_excess decimal(38,2), item_fact_excess decimal(38,2)",
+    "daily_order_backlog": "date_day date, orders_placed bigint, orders_arrived bigint, open_orders bigint, overdue_orders bigint",
+    "review_comment_terms": "word string, reviews_count bigint, low_score_count bigint, low_score_share_pct decimal(20,2), avg_score decimal(20,2)",
     "approx_distinct_customers_by_month": "purchase_month date, approx_customers bigint",
     "approx_order_value_percentiles": "purchase_month date, orders bigint, p50 decimal(38,2), p90 decimal(38,2), p99 decimal(38,2)",
     "approx_top_products": "product_id string, est_items bigint",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shop_tables import data_dir, sorted_rows
-from emporium.plans import csv_import, refresh, repair
+from emporium.plans import batches, csv_import, refresh, repair
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.raw import CSV_OPTIONS, RawTables, SchemaMismatchError, check_parts, read_raw_table
 from emporium.sources.schemas import RAW_SCHEMAS, RAW_TABLES
@@ -227,3 +227,34 @@ def test_batch_leaves_other_months_untouched(spark):
     refresh.apply_batch(shop.replace(**{**none, "shop_orders": shop.shop_orders.where(month)}), root, "february")
     added = files() - before
     assert before < files() and all("2024-02" in folder for folder, _ in added)
+
+
+def test_batches_bring_all_marts_up_to_date(spark, odd_raw):
+    """Late rows of every table; an item whose order arrives later leaves the rows without a month."""
+    keys = {"shop_orders": "order_id", "order_items": "product_id", "order_payments": "order_id", "order_reviews": "review_id",
+            "customers": "customer_id", "products": "product_id", "sellers": "seller_id", "geolocation": "zip_code_prefix"}
+    late = {n: F.coalesce(F.pmod(F.xxhash64(k), F.lit(6)) == 0, F.lit(False)) for n, k in keys.items()}
+    part = lambda keep: RawTables.from_mapping({n: df.where(late[n] == keep) for n, df in odd_raw.items()})
+    root = fresh()
+    batches.start_store(part(False), root)
+    batches.apply_batch(part(True), root, "late")
+    batches.apply_batch(part(True), root, "late")
+    wh = Warehouse(odd_raw)
+    for name in ("fct_orders", "fct_order_items", "dim_date", "fct_customer_value", "fct_cohort_retention"):
+        assert sorted_rows(batches.stored_mart(spark, root, name).select(wh.relation(name).columns).collect()) == sorted_rows(wh.relation(name).collect()), name
+
+
+def test_a_batch_of_one_month_leaves_the_files_of_others(spark):
+    root, shop = fresh(), make_raw(spark, GOLDEN)
+    none = {n: df.limit(0) for n, df in shop.items()}
+    arriving = F.col("order_id").isin("o2", "o8")
+    batches.start_store(shop.replace(shop_orders=shop.shop_orders.where(~arriving)), root)
+    files = lambda: {(folder, f) for folder, _, names in os.walk(f"{root}/marts/fct_order_items") for f in names if f.startswith("part-")}
+    before = files()
+    assert batches.stored_mart(spark, root, "fct_order_items").where("purchase_month IS NULL").count() == 2
+    batches.apply_batch(RawTables.from_mapping(none | {"shop_orders": shop.shop_orders.where(arriving)}), root, "february")
+    assert all("2024-02" in folder for folder, _ in before ^ files())
+    assert batches.stored_mart(spark, root, "fct_order_items").where("purchase_month IS NULL").count() == 0
+    after = files()
+    batches.apply_batch(shop, root, "february")
+    assert files() == after
