@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +26,9 @@ CHUNK_BYTES = 1 << 20
 # A WARC header is recognised within this many decoded bytes.
 PROBE_BYTES = 8
 
+# Says of a revisit that its payload equals that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RECORD_SCHEMA = (
     "record_id string, record_type string, target_uri string, refers_to string, "
@@ -41,11 +45,11 @@ def _record(record_id: str, kind: str, uri: str, digest: str, length: int, refer
     # A header value ends with its line, so line ends inside it are encoded as in any URI.
     clean = uri.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
     lines = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id}>", f"WARC-Target-URI: {clean}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id}>", f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}", f"WARC-Target-URI: {clean}",
         f"WARC-Payload-Digest: sha256:{digest}", f"WARC-Payload-Length: {length}", f"Content-Length: {len(payload)}",
     ]
     if refers_to is not None:
-        lines.append(f"WARC-Refers-To: <{refers_to}>")
+        lines += [f"WARC-Refers-To: <{refers_to}>", f"WARC-Profile: {SAME_PAYLOAD}"]
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n") + packer.flush()
 
@@ -57,7 +61,7 @@ def write_warc(records: DataFrame, folder: str) -> DataFrame:
     payload_length and payload (string or binary; null: empty). One row per file
     comes back: path and bytes. A task writes under a name of its own and reports it
     only when the file is complete, so files of failed or repeated attempts are never
-    read. An empty partition writes no file.
+    read. An empty partition writes no file. Records are dated with the time of writing.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,15 +149,17 @@ def records_in_range(file: pa.NativeFile, start: int, end: int) -> Iterator[dict
     window = _Window(file, start)
     while _find_record(window, end):
         head, _, rest = _member(window).partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-        payload = rest[: int(fields.get("Content-Length", len(rest)))]
+        # Names count in any case, and blanks around a value do not.
+        lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+        fields = {name.strip().lower(): value.strip(" \t") for name, colon, value in lines if colon}
+        payload = rest[: int(fields.get("content-length", len(rest)))]
         yield {
-            "record_id": fields.get("WARC-Record-ID", "").strip("<>"),
-            "record_type": fields.get("WARC-Type"),
-            "target_uri": fields.get("WARC-Target-URI", "").replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
-            "refers_to": fields["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in fields else None,
-            "payload_digest": fields.get("WARC-Payload-Digest", "").removeprefix("sha256:"),
-            "payload_length": int(fields.get("WARC-Payload-Length", len(payload))),
+            "record_id": fields.get("warc-record-id", "").strip("<>"),
+            "record_type": fields.get("warc-type"),
+            "target_uri": fields.get("warc-target-uri", "").replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
+            "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:"),
+            "payload_length": int(fields.get("warc-payload-length", len(payload))),
             "payload": payload,
         }
 

@@ -1,5 +1,6 @@
 """URL rules, web archives, vectors and chats on small made-up rows."""
 
+import gzip
 import hashlib
 import uuid
 
@@ -117,3 +118,14 @@ def test_attachments_leave_placeholders(spark):
     assert rows[1].formatted == "<|im_start|>user\nsee <|image:2|><|audio:3|><|document:4|>end<|im_end|>\n"
     assert [(a.part, a.uri, a.tokens) for a in rows[1].turns[0].attachments] == [(2, "a.png", 20), (3, "b.wav", 50), (4, "c.pdf", 2400)]
     assert rows[1].turns[0].attachment_tokens == 2470 and rows[2].formatted == "<|im_start|>user\n<|im_end|>\n"
+
+
+def test_warc_headers_are_complete_and_read_in_any_spelling():
+    """A made-up record by another writer has no blank after a colon and other capitals."""
+    head = gzip.decompress(warc._record("urn:page:2", "revisit", "http://a/", "ab", 5, "urn:page:1", b"")).decode()
+    for name in ("WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length", "WARC-Profile"):
+        assert head.count(f"\r\n{name}: ") == 1
+    other = b"WARC/1.0\r\nwarc-type:response\r\nWarc-Record-Id:<urn:x>\r\nWARC-TARGET-URI: http://b/?q=a: b \r\ncontent-length:3\r\n\r\nabc\r\n\r\n"
+    data = gzip.compress(other)
+    (found,) = warc.records_in_range(pa.BufferReader(data), 0, len(data))
+    assert (found["record_type"], found["record_id"], found["target_uri"], found["payload"]) == ("response", "urn:x", "http://b/?q=a: b", b"abc")
