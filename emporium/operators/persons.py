@@ -1,19 +1,24 @@
-"""What is known of each person over time: where they lived, and whether they will buy again."""
+"""What is known of each person over time: who they are, where they lived, and whether they still buy and will buy again."""
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.expressions import add_months, month_offset, pct
+from emporium.operators.components import connected_components
+from emporium.operators.marts import person_active_months
 from emporium.operators.ranking import neighbour_within
 from emporium.session import cut_lineage
 
 ATTRIBUTES = ("customer_zip_code_prefix", "customer_state", "customer_segment")
 # The time in which a buyer may come back, and the least buyers from which a model is trained.
 HORIZON_DAYS, LEAST_BUYERS = 365, 100
+# A customer counts as active for so many months, that of the order included.
+ACTIVE_MONTHS = 12
 
 
 def dim_customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -73,3 +78,64 @@ def repurchase_probability(orders: DataFrame, customers: DataFrame) -> DataFrame
     model = LogisticRegression(featuresCol="traits", labelCol="reordered", regParam=1e-3).fit(vectors.transform(past.withColumns(traits)))
     scored = model.transform(vectors.transform(now.withColumns(traits)).drop("probability"))
     return scored.withColumn("probability", vector_to_array("probability")[1]).select(*result)
+
+
+def trailing_year_customers(customer_orders: DataFrame) -> DataFrame:
+    """Per month: persons with a delivered order in the last twelve months, and those gained, won back and lost.
+
+    Each active month of a person counts in the month itself, if the person was not active
+    before, and a year later, if no order follows until then. Everything after that works on
+    one row per month.
+    """
+    months = F.transform("months", lambda m, i: F.struct(m.alias("month"), F.get("months", i - 1).alias("earlier"), F.get("months", i + 1).alias("later")))
+    bought = person_active_months(customer_orders).select(F.inline(months))
+    back = F.coalesce(month_offset("month", "earlier") > ACTIVE_MONTHS, F.lit(False))
+    lost = F.coalesce(month_offset("later", "month") > ACTIVE_MONTHS, F.lit(True))
+    event = lambda month, new, returned, gone, orders: F.struct(
+        month.alias("month"), new.cast("int").alias("new"), returned.cast("int").alias("returned"), gone.cast("int").alias("lost"), F.lit(orders).alias("orders")
+    )
+    no = F.lit(0)
+    events = F.array(event(F.col("month"), F.col("earlier").isNull(), back, no, 1), event(add_months("month", ACTIVE_MONTHS), no, no, lost, 0))
+    counts = bought.select(F.inline(events)).groupBy("month").agg(*[F.sum(c).alias(c) for c in ("new", "returned", "lost", "orders")])
+
+    # From here on there is one row per calendar month.
+    in_time = Window.orderBy("month")
+    last = F.max(F.when(F.col("orders") > 0, F.col("month"))).over(Window.partitionBy())
+    known = counts.withColumn("last", last).where(F.col("month") <= F.col("last")).withColumn("next", F.lead("month").over(in_time))
+    until = F.coalesce(add_months("next", -1), F.col("month"))
+    filled = known.withColumn("purchase_month", F.explode(F.sequence("month", until, F.expr("interval 1 month"))))
+    here = F.col("purchase_month") == F.col("month")
+    filled = filled.select("purchase_month", *[F.when(here, F.col(c)).otherwise(0).alias(f"{c}_customers") for c in ("new", "returned", "lost")])
+    in_time = Window.orderBy("purchase_month")
+    gained = F.col("new_customers") + F.col("returned_customers") - F.col("lost_customers")
+    active = filled.withColumn("active_customers", F.sum(gained).over(in_time))
+    churn = pct("lost_customers", F.lag("active_customers").over(in_time))
+    return active.select("purchase_month", "active_customers", "new_customers", "returned_customers", "lost_customers", churn.alias("churn_rate_pct"))
+
+
+def customer_identity_links(customers: DataFrame) -> DataFrame:
+    """One row per customer record: the person behind it, with the number of their records and of their known ids.
+
+    Records belong together when they share the record id, the person id, or both name and
+    zip prefix, also through other records. Missing and blank names or prefixes link nothing.
+    Records are linked to what they share, not to one another, so a value shared by very many
+    records adds one link for each.
+    """
+    # Record ids sort before everything else, so the smallest node of a component is one.
+    record, known = F.concat(F.lit("a"), "customer_id"), F.concat(F.lit("b"), "customer_unique_id")
+    filled = lambda c: F.trim(F.col(c)) != ""
+    at_home = F.when(
+        filled("customer_name") & filled("customer_zip_code_prefix"),
+        F.concat(F.lit("c"), F.sha2(F.to_json(F.array("customer_name", "customer_zip_code_prefix")), 256)),
+    )
+    links = customers.select(record.alias("a"), F.explode(F.array(known, at_home)).alias("b"))
+    linked = connected_components(links)
+    kind = F.substring("node", 1, 1)
+    # A component's smallest node is a record itself and has no row of its own.
+    sizes = linked.groupBy("component").agg((F.count(F.when(kind == "a", 1)) + 1).alias("records"), F.count(F.when(kind == "b", 1)).alias("ids"))
+    records = customers.select("customer_id", record.alias("node")).distinct()
+    persons = records.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")).join(sizes, "component", "left")
+    return persons.select(
+        "customer_id", F.expr("substring(component, 2)").alias("person_id"),
+        F.coalesce("records", F.lit(1)).cast("bigint").alias("person_records"), F.coalesce("ids", F.lit(0)).cast("bigint").alias("known_ids"),
+    )

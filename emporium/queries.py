@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, dashboard, insights, marts, metrics, persons, quality, recommendations, seasonality
-from emporium.plans import csv_import, refresh, repair
+from emporium.operators import (
+    analytics, approx, cube, dashboard, forecast, insights, marts, metrics, persons, profile, quality, recommendations, seasonality, shipping,
+)
+from emporium.plans import csv_import, expiry, refresh, repair
 from emporium.plans.warehouse import Warehouse
 from emporium.session import store_root
 from emporium.sources.raw import RawTables, table_path
@@ -470,6 +472,17 @@ def grain_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.grain_repair(_raw(spark, data_dir), store_root(spark, data_dir, "grain_repair"))
 
 
+def personal_data_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store customers and reviews without the personal data of people who have not ordered for three years."""
+    raw = _raw(spark, data_dir)
+    return expiry.personal_data_expiry(raw.shop_orders, raw.customers, raw.order_reviews, store_root(spark, data_dir, "personal_data_expiry"))
+
+
+def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw table and column: missing, distinct, smallest, largest and most frequent values."""
+    return profile.raw_table_profile(_raw(spark, data_dir))
+
+
 # --- follow-up analyses --------------------------------------------------------
 
 
@@ -571,6 +584,33 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.product_recommendations(raw.shop_orders, raw.order_items, raw.customers)
 
 
+def trailing_year_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: persons who bought in the last twelve months, and those gained, won back and lost."""
+    return persons.trailing_year_customers(_wh(spark, data_dir).customer_orders)
+
+
+def customer_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer record: the person behind it, found through shared ids, names and zip prefixes."""
+    return persons.customer_identity_links(_raw(spark, data_dir).customers)
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales totals for every combination of month, category and customer state."""
+    wh = _wh(spark, data_dir)
+    return cube.sales_cube(wh.fct_order_items, wh.raw.shop_orders, wh.raw.customers)
+
+
+def regional_shipping_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer state: how far items travel, and how far from the nearest seller of the product."""
+    wh = _wh(spark, data_dir)
+    return shipping.regional_shipping_distance(wh.fct_order_items, wh.raw.shop_orders, wh.raw.customers, wh.raw.sellers, wh.stg_geolocation)
+
+
+def category_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: next year's monthly revenue, and last year's beside what the same method expected."""
+    return forecast.category_revenue_forecast(metrics.monthly_category_performance(_wh(spark, data_dir).fct_order_items))
+
+
 # --- streaming ----------------------------------------------------------------
 
 

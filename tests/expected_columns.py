@@ -102,4 +102,11 @@ EXPECTED_COLUMNS = {
     "streaming_order_status": "order_id string, rows_seen bigint, is_delivered int, is_canceled int, first_purchase_timestamp timestamp_ntz, delivered_customer_date timestamp_ntz",
     "top_products_by_month": "purchase_month date, product_id string, product_name string, net_revenue decimal(38,2), items_sold bigint, product_rank int",
     "zip_geo_sales": "customer_zip_code_prefix string, delivered_orders bigint, net_revenue decimal(38,2), avg_lat decimal(20,8), avg_lng decimal(20,8), geolocation_city string, geolocation_state string",
+    "category_revenue_forecast": "product_category_name string, purchase_month date, actual_revenue decimal(38,2), forecast_revenue double",
+    "customer_identity_links": "customer_id string, person_id string, person_records bigint, known_ids bigint",
+    "personal_data_expiry": "customer_id string, customer_unique_id string, customer_name string, customer_gender string, customer_age int, customer_zip_code_prefix string, customer_city string, customer_state string, customer_segment string",
+    "raw_table_profile": "table_name string, column_name string, rows_count bigint, null_count bigint, distinct_count bigint, min_value string, max_value string, top_value string, top_count bigint",
+    "regional_shipping_distance": "customer_state string, items_sold bigint, located_items bigint, avg_freight double, avg_distance_km double, avg_nearest_km double",
+    "sales_cube": "by_month int, by_category int, by_state int, purchase_month date, product_category_name string, customer_state string, items_sold bigint, orders_count bigint, customers_count bigint, net_revenue decimal(38,2), gross_profit decimal(38,2)",
+    "trailing_year_customers": "purchase_month date, active_customers bigint, new_customers bigint, returned_customers bigint, lost_customers bigint, churn_rate_pct decimal(20,2)",
 }

@@ -9,7 +9,7 @@ from expected_columns import EXPECTED_COLUMNS
 LAZY = [n for n in EXPECTED_COLUMNS if n != "incremental_month_refresh"]
 # Jobs that store or stream run when called; their schemas are checked in the storage tests.
 STORED = {
-    "raw_csv_import", "grain_repair",
+    "raw_csv_import", "grain_repair", "personal_data_expiry",
     "raw_file_load", "raw_table_refresh", "keyed_layout", "layered_views", "mart_export", "mart_build",
     "metrics_refresh", "dashboard_refresh", "full_refresh", "data_quality_report", "dq_failing_rows",
     "streaming_order_status", "streaming_monthly_sales", "streaming_item_quality", "revenue_seasonality_model",
