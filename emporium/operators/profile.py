@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, TimestampNTZType
+from pyspark.sql.types import DecimalType, StringType, StructField, TimestampNTZType
 
 from emporium.sources.raw import RawTables
 
@@ -23,6 +23,9 @@ def _value(field: StructField) -> Column:
         text = F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
     elif not isinstance(field.dataType, StringType):
         number = c
+        if isinstance(field.dataType, DecimalType) and field.dataType.scale > 6:
+            # A cast may write very small numbers with an exponent.
+            text = F.translate(F.format_number(c, field.dataType.scale), ",", "")
     return F.when(c.isNotNull(), F.struct(number.cast(NUMBER).alias("number"), text.alias("text")))
 
 

@@ -41,6 +41,30 @@ def test_history_of_one_person_with_nearly_all_orders(spark):
     assert [r["valid_to"] for r in rows] == [r["valid_from"] for r in rows[1:]] + [None]
 
 
+def test_trailing_year_by_hand(spark):
+    """One person returns after a gap of 13 months, one orders again just in time, and one stays away."""
+    months = {"back": ["2020-01", "2021-02"], "steady": ["2020-01", "2021-01"], "gone": ["2020-01"], None: ["2019-01"]}
+    shop = make_raw(spark, {
+        "customers": [dict(customer_id=str(u), customer_unique_id=u) for u in months],
+        "shop_orders": [order(f"{u}{m}", str(u), f"{m}-15") for u, all_ in months.items() for m in all_] * 2,
+    })
+    rows = [tuple(r) for r in persons.trailing_year_customers(Warehouse(shop).customer_orders).orderBy("purchase_month").collect()]
+    assert [r[0] for r in rows] == [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(14)]
+    assert rows[0][1:] == (3, 3, 0, 0, None) and {r[1:] for r in rows[1:12]} == {(3, 0, 0, 0, Decimal("0.00"))}
+    assert [r[1:] for r in rows[12:]] == [(1, 0, 0, 2, Decimal("66.67")), (2, 0, 1, 0, Decimal("0.00"))]
+    assert persons.trailing_year_customers(Warehouse(make_raw(spark, {})).customer_orders).count() == 0
+
+
+def test_identity_links_follow_long_chains(spark):
+    """Records of one person, each sharing only its id or its home with the next one."""
+    chain = [dict(customer_id=f"r{(i * 37) % 101:03}", customer_unique_id=f"u{i // 2}", customer_name=f"n{(i + 1) // 2}", customer_zip_code_prefix="00501") for i in range(101)]
+    alone = [dict(customer_id="x", customer_name=" ", customer_zip_code_prefix="00501"), dict(customer_id="y", customer_name=" ", customer_zip_code_prefix="00501"),
+             dict(customer_id="z", customer_unique_id="r000"), dict(customer_id="z", customer_unique_id="other")]
+    found = {r[0]: r[1:] for r in map(tuple, persons.customer_identity_links(make_raw(spark, {"customers": (chain + alone) * 2}).customers).collect())}
+    assert {found[r["customer_id"]] for r in chain} == {("r000", 101, 51)}
+    assert (found["x"], found["y"], found["z"], len(found)) == (("x", 1, 0), ("y", 1, 0), ("z", 1, 2), 104)
+
+
 def test_repurchase_probability_uses_nothing_later(spark):
     rng = random.Random(2)
     customers = [dict(customer_id=f"c{i}", customer_unique_id=f"u{i}") for i in range(400)]
