@@ -188,3 +188,59 @@ def test_order_gaps_same_day_and_first(spark):
     assert rows[("u1", "o3")] == (2, 32)
     assert rows[("u1", "o0")] == (3, 28)
     assert rows[("u1", "o2")] == (4, 0)
+
+
+def test_items_per_order(wh):
+    rows = {r[0]: r[1:] for r in map(tuple, wh.order_items_agg.collect())}
+    assert rows["o1"] == (2, 2, 1, D("110.05"), D("1.01"), D("109.05"), D("6.00"))
+    assert rows["o4"] == (2, 1, 2, D("40.00"), D("10.00"), D("30.00"), D("0.00"))
+    assert rows["o8"] == (1, 1, 1, D("30.00"), None, None, None)
+    assert set(rows) == {"o1", "o2", "o4", "o5", "o7", "o8"}
+
+
+def test_categories_by_month(wh):
+    december, february = dt.date(2023, 12, 1), dt.date(2024, 2, 1)
+    assert {tuple(r) for r in metrics.monthly_category_performance(wh.fct_order_items).collect()} == {
+        (december, "toys", 3, 2, D("39.05"), D("27.05"), D("69.27"), D("13.02")),
+        (december, "electronics", 1, 1, D("100.00"), D("30.00"), D("30.00"), D("100.00")),
+        (february, "toys", 1, 1, D("50.00"), D("46.00"), D("92.00"), D("50.00")),
+        (february, "electronics", 1, 1, D("50.00"), D("-20.00"), D("-40.00"), D("50.00")),
+        (february, None, 1, 1, None, None, None, None),
+    }
+
+
+def test_category_shares_and_ranks(wh):
+    assert {tuple(r) for r in dashboard.category_revenue_share(wh.fct_order_items).collect()} == {
+        (None, 1, 1, None, None, None, None, None, 1, 1),
+        ("electronics", 2, 2, D("150.00"), D("10.00"), D("6.67"), D("75.00"), D("62.75"), 2, 3),
+        ("toys", 4, 3, D("89.05"), D("73.05"), D("82.03"), D("22.26"), D("37.25"), 3, 2),
+    }
+
+
+def test_seasons(wh):
+    assert {tuple(r) for r in dashboard.revenue_seasonality(wh.fct_order_items).collect()} == {
+        (12, "toys", D("39.05"), D("139.05"), D("28.08")),
+        (12, "electronics", D("100.00"), D("139.05"), D("71.92")),
+        (2, "toys", D("50.00"), D("100.00"), D("50.00")),
+        (2, "electronics", D("50.00"), D("100.00"), D("50.00")),
+        (2, None, None, D("100.00"), None),
+    }
+
+
+def test_customer_kpis(wh):
+    # u1 placed three orders worth 159.05 together, u2 one worth 30.00.
+    assert tuple(dashboard.customer_kpis(wh.fct_customer_value).first()) == (2, 1, D("50.00"), D("84.13"), D("94.53"), D("2.00"))
+
+
+def test_retention_matrix_and_curve(wh):
+    matrix = [tuple(r) for r in dashboard.retention_matrix(wh.fct_cohort_retention).collect()]
+    assert matrix == [(dt.date(2023, 12, 1), 2, D("100.00"), None, D("50.00"), *[None] * 10)]
+    # The latest orders came two months after the only cohort's first ones.
+    curve = [tuple(r) for r in dashboard.retention_curve(wh.fct_cohort_retention).collect()]
+    assert curve == [(1, 0, 2, D("0.00")), (2, 1, 2, D("50.00"))]
+
+
+def test_date_range(wh, spark):
+    days = quality.dq_date_range(wh.raw).first()
+    assert tuple(days) == (ts("2023-12-05 12:00:00"), ts("2024-02-29 10:00:00"), None, None, None, None)
+    assert tuple(quality.dq_date_range(make_raw(spark, {})).first()) == (None,) * 6
