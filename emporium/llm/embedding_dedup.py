@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.buckets import by_group, comparable, deal_blocks, groups
-from emporium.llm.components import connected_components, spanning_forest
+from emporium.llm.components import spanning_forest
+from emporium.operators.components import connected_components
 from emporium.session import cut_lineage
 
 MIN_COSINE = 0.98

@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.buckets import by_group, comparable, deal_blocks, groups
-from emporium.llm.components import connected_components, spanning_forest
+from emporium.llm.components import spanning_forest
 from emporium.llm.steps import Steps
 from emporium.llm.textbytes import LOWER, WORD_BYTES, Fingerprints, mix, owners, runs, text_slices
+from emporium.operators.components import connected_components
 
 # A band's largest sets are this much larger than its smallest ones.
 BAND_GROWTH = 1.4
