@@ -6,6 +6,7 @@ All names, ids and texts are made up for the tests.
 import datetime as dt
 import math
 import random
+import re
 import tempfile
 from collections import defaultdict
 
@@ -32,6 +33,15 @@ def test_cube_of_the_small_shop(spark):
     assert cube.sales_cube(empty.fct_order_items, empty.raw.shop_orders, empty.raw.customers).count() == 0
 
 
+def test_cube_keeps_one_row_per_order_and_person(spark):
+    """No step groups by order or person together with the cells, which would take eight rows for each."""
+    wh = Warehouse(make_raw(spark, GOLDEN))
+    plan = cube.sales_cube(wh.fct_order_items, wh.raw.shop_orders, wh.raw.customers)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.findall(r"Aggregate \[([^\]]*)\]", plan)
+    assert any("order_id" in keys for keys in grouped)
+    assert not any(re.search("order_id|customer_unique_id", keys) and "by_month" in keys for keys in grouped)
+
+
 def kilometres(a, b):
     (lat1, lng1), (lat2, lng2) = (tuple(map(math.radians, p)) for p in (a, b))
     cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lng1 - lng2)
