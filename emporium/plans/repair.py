@@ -32,12 +32,18 @@ def grain_repair(raw: RawTables, target: str) -> DataFrame:
     counts = []
     for name, key in GRAIN_KEYS.items():
         df: DataFrame = getattr(raw, name)
-        rows = replace_table(_numbered(df, name), f"{target}/distinct_{name}")
+        # Most keys have one row, which is clean as it is. Keys with one hash may differ: then their rows are compared for nothing.
+        coded = df.withColumn("_code", F.xxhash64(*key))
+        shared = coded.groupBy("_code").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_code")
+        shared = replace_table(shared, f"{target}/shared_{name}")
+        single = coded.join(shared, "_code", "left_anti").select(df.columns)
+        rows = replace_table(_numbered(coded.join(shared, "_code", "left_semi").select(df.columns), name), f"{target}/distinct_{name}")
         kept = rows.groupBy(*key).agg(F.min("_rank").alias("_rank")).select(F.col("_rank._digest").alias("_kept"))
-        clean = rows.join(kept, rows["_digest"] == kept["_kept"], "left_semi").select(df.columns)
+        clean = single.unionByName(rows.join(kept, rows["_digest"] == kept["_kept"], "left_semi").select(df.columns))
         aside = rows.join(kept, rows["_digest"] == kept["_kept"], "left_anti").select(df.columns)
         stored = replace_tables({f"{target}/clean_{name}": clean, f"{target}/aside_{name}": aside})
-        read = rows.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"), F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeats_dropped"))
-        size = lambda part: row_count(stored[f"{target}/{part}_{name}"]).scalar()
-        counts.append(read.select(F.lit(name).alias("table_name"), "*", size("aside").alias("rows_set_aside"), size("clean").alias("rows_kept")))
+        repeats = rows.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeats_dropped"))
+        size = lambda part: row_count(part).scalar()
+        sizes = [size(df).alias("rows_read"), "repeats_dropped", size(stored[f"{target}/aside_{name}"]).alias("rows_set_aside"), size(stored[f"{target}/clean_{name}"]).alias("rows_kept")]
+        counts.append(repeats.select(F.lit(name).alias("table_name"), *sizes))
     return reduce(DataFrame.unionByName, counts)

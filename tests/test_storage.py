@@ -125,6 +125,8 @@ def test_grain_repair_keeps_delivered_orders_and_counts_every_row(spark):
     assert counts["shop_orders"] == (5, 1, 2, 2) and counts["order_items"] == (3, 0, 1, 2) and counts["sellers"] == (0, 0, 0, 0)
     assert sorted(r["order_status"] for r in read_table(spark, f"{root}/clean_shop_orders").collect()) == ["canceled", "delivered"]
     assert {r["order_status"] for r in read_table(spark, f"{root}/aside_shop_orders").collect()} == {"shipped", None}
+    # Only rows that share their key are compared; o2 is clean as it is.
+    assert {r["order_id"] for r in read_table(spark, f"{root}/distinct_shop_orders").collect()} == {"o1"}
 
 
 def test_csv_bad_value_fails_the_load(spark):
