@@ -19,6 +19,8 @@ ATTRIBUTES = ("customer_zip_code_prefix", "customer_state", "customer_segment")
 HORIZON_DAYS, LEAST_BUYERS = 365, 100
 # A customer counts as active for so many months, that of the order included.
 ACTIVE_MONTHS = 12
+# What rows of one person can share: the record id, the person id, or name and zip prefix.
+RECORD, PERSON, HOME = range(3)
 
 
 def dim_customer_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -118,24 +120,30 @@ def customer_identity_links(customers: DataFrame) -> DataFrame:
 
     Records belong together when they share the record id, the person id, or both name and
     zip prefix, also through other records. Missing and blank names or prefixes link nothing.
-    Records are linked to what they share, not to one another, so a value shared by very many
-    records adds one link for each.
+    Rows are numbered, and each is linked to the first row with the same value, so a value
+    shared by very many rows adds one link for each, and one that nobody shares adds none.
     """
-    # Record ids sort before everything else, so the smallest node of a component is one.
-    record, known = F.concat(F.lit("a"), "customer_id"), F.concat(F.lit("b"), "customer_unique_id")
     filled = lambda c: F.trim(F.col(c)) != ""
     at_home = F.when(
         filled("customer_name") & filled("customer_zip_code_prefix"),
-        F.concat(F.lit("c"), F.sha2(F.to_json(F.array("customer_name", "customer_zip_code_prefix")), 256)),
+        F.sha2(F.to_json(F.array("customer_name", "customer_zip_code_prefix")), 256),
     )
-    links = customers.select(record.alias("a"), F.explode(F.array(known, at_home)).alias("b"))
-    linked = connected_components(links)
-    kind = F.substring("node", 1, 1)
-    # A component's smallest node is a record itself and has no row of its own.
-    sizes = linked.groupBy("component").agg((F.count(F.when(kind == "a", 1)) + 1).alias("records"), F.count(F.when(kind == "b", 1)).alias("ids"))
-    records = customers.select("customer_id", record.alias("node")).distinct()
-    persons = records.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")).join(sizes, "component", "left")
-    return persons.select(
-        "customer_id", F.expr("substring(component, 2)").alias("person_id"),
-        F.coalesce("records", F.lit(1)).cast("bigint").alias("person_records"), F.coalesce("ids", F.lit(0)).cast("bigint").alias("known_ids"),
+    value = lambda kind, c: F.struct(F.lit(kind).alias("kind"), c.alias("value"))
+    values = F.array(value(RECORD, F.col("customer_id")), value(PERSON, F.col("customer_unique_id")), value(HOME, at_home))
+    # Stored, as the numbers must stay the same.
+    rows = customers.where(F.col("customer_id").isNotNull()).select(F.monotonically_increasing_id().alias("row"), values.alias("values"))
+    shown = cut_lineage(rows.select("row", F.inline("values")).where("value IS NOT NULL"))
+    first = shown.groupBy("kind", "value").agg(F.min("row").alias("first"))
+    others = shown.join(first, ["kind", "value"]).where(F.col("row") != F.col("first"))
+    linked = connected_components(others.select("row", "first"), "row", "first")
+
+    # The first row with a value stands for it.
+    known = first.where(F.col("kind") != HOME).join(linked, F.col("first") == F.col("node"), "left")
+    known = known.select("kind", F.when(F.col("kind") == RECORD, F.col("value")).alias("customer_id"), F.coalesce("component", "first").alias("component"))
+    persons = known.groupBy("component").agg(
+        F.min("customer_id").alias("person_id"), F.count(F.when(F.col("kind") == RECORD, 1)).alias("person_records"), F.count(F.when(F.col("kind") == PERSON, 1)).alias("known_ids")
     )
+    found = known.where(F.col("kind") == RECORD).join(persons, "component").select("customer_id", "person_id", "person_records", "known_ids")
+    # Records without an id link nothing and share one row.
+    nameless = customers.where(F.col("customer_id").isNull()).select("customer_id", F.col("customer_id").alias("person_id"), F.lit(1).cast("bigint").alias("person_records"), F.lit(0).cast("bigint").alias("known_ids"))
+    return found.unionByName(nameless.distinct())

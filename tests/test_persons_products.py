@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from emporium.operators import insights, metrics, persons, recommendations
+from emporium.operators.components import connected_components
 from emporium.plans.warehouse import Warehouse
 from golden import GOLDEN, dec, make_raw, ts
 
@@ -65,6 +66,16 @@ def test_identity_links_follow_long_chains(spark):
     assert (found["x"], found["y"], found["z"], len(found)) == (("x", 1, 0), ("y", 1, 0), ("z", 1, 2), 104)
 
 
+def test_identity_links_join_only_what_is_shared(spark, monkeypatch):
+    """Two of fifty records share a home; the ids and homes of the others take no part in the search for components."""
+    links = []
+    monkeypatch.setattr(persons, "connected_components", lambda edges, *ends: links.append(edges.count()) or connected_components(edges, *ends))
+    rows = [dict(customer_id=f"r{i:02}", customer_unique_id=f"u{i}", customer_name=f"n{max(i, 1)}", customer_zip_code_prefix="00501") for i in range(50)]
+    found = {r[0]: r[1:] for r in map(tuple, persons.customer_identity_links(make_raw(spark, {"customers": rows}).customers).collect())}
+    assert links == [1]
+    assert found["r00"] == found["r01"] == ("r00", 2, 2) and found["r02"] == ("r02", 1, 1) and len(found) == 50
+
+
 def test_repurchase_probability_uses_nothing_later(spark):
     rng = random.Random(2)
     customers = [dict(customer_id=f"c{i}", customer_unique_id=f"u{i}") for i in range(400)]
