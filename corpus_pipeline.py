@@ -25,6 +25,8 @@ from emporium.session import shared_dir
 
 # Near duplicates share this many hundredths of their distinct five-word shingles.
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
+# Passages of fifty words count as repeated. In the languages of the corpus nearly all have so many bytes.
+PASSAGE_BYTES = 250
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts; documents with nothing left go, as do null texts."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeats(docs, carry=others).where("trim(kept_text) <> ''")
+    cut = remove_repeats(docs, length=PASSAGE_BYTES, carry=others).where("trim(kept_text) <> ''")
     columns = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     return cut.select(*(columns.get(c, F.col(f"carried.`{c}`")).alias(c) for c in docs.columns))
 

@@ -182,6 +182,17 @@ def test_similar_sets_equal_brute_force(documents, texts, words, percent):
     assert sorted(map(tuple, rows)) == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+def test_corpus_loses_repeated_passages_of_fifty_words(spark):
+    """The words are made up for the test."""
+    own = lambda tag, n: " ".join(f"{tag}{i:04}" for i in range(n))
+    passage = own("w", 51)
+    docs = spark.createDataFrame([(1, f"{own('a', 60)} {passage} {own('b', 60)}"), (2, f"{own('c', 61)} {passage} {own('d', 60)}"), (3, own("e", 60))], "doc_id long, text string")
+    assert len(passage.encode()) < suffix_dedup.MIN_REPEAT_BYTES
+    # The blanks around the passage repeat with it.
+    left = {k: t.replace(" ", "") for k, t in map(tuple, corpus_pipeline.without_repeated_passages(spark, docs, "").collect())}
+    assert left == {k: "".join(own(c, 60 + (c == 'c')) for c in parts).replace(" ", "") for k, parts in ((1, "ab"), (2, "cd"), (3, "e"))}
+
+
 def test_one_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = (" ".join(f"{letter}{i}" for i in range(200)) for letter in "abc")
     rows = [(1, a), (1, a + " more"), (None, a + " less"), (None, b), (5, b + " more"), (3, b + " less"), (None, c), (None, c), (1, "short"), (None, None)]
