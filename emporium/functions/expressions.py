@@ -74,6 +74,11 @@ def sum_if(cond: Column, x: Column | str) -> Column:
     return F.sum(F.when(cond, col(x))).cast(MONEY_SUM)
 
 
+def key_digest(key: Column | str) -> Column:
+    """A 16-byte digest of an id, to count distinct ids or match them: a shuffle of it moves half as much as the id's text."""
+    return F.unhex(F.md5(col(key)))
+
+
 def count_if(cond: Column) -> Column:
     """Aggregate: number of rows where ``cond`` is true; NULL counts as false."""
     return F.count(F.when(cond, F.lit(1))).cast("bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.expressions import (
     MONEY,
+    key_digest,
     money_sum,
     month_offset,
     month_start,
@@ -58,11 +59,16 @@ def canceled(df: DataFrame) -> DataFrame:
 
 
 def order_items_agg(stg_items: DataFrame) -> DataFrame:
-    """Per order: item rows, distinct products and sellers, and money sums."""
+    """Per order: item rows, distinct products and sellers, and money sums.
+
+    The ids of an order are gathered as sets of digests, so items are combined before the one shuffle. Distinct
+    counts would shuffle every item three times. A set is never larger than the catalog.
+    """
+    distinct = lambda key: F.size(F.collect_set(key_digest(key))).cast("bigint")
     return stg_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_count"),
-        F.count_distinct("product_id").alias("products_count"),
-        F.count_distinct("seller_id").alias("sellers_count"),
+        distinct("product_id").alias("products_count"),
+        distinct("seller_id").alias("sellers_count"),
         money_sum("price").alias("gross_item_revenue"),
         money_sum("discount_amount").alias("total_discount_amount"),
         money_sum("net_item_revenue").alias("net_item_revenue"),
@@ -167,7 +173,7 @@ def dim_date(stg_orders: DataFrame) -> DataFrame:
 
 def person_measures() -> list:
     """Per-person order measures shared by the customer-value relations."""
-    n_orders = F.count_distinct("order_id")
+    n_orders = F.count_distinct(key_digest("order_id"))
     return [
         F.min("purchase_date").alias("first_purchase_date"),
         F.max("purchase_date").alias("last_purchase_date"),

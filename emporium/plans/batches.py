@@ -18,7 +18,7 @@ from emporium.operators import marts
 from emporium.plans.refresh import stored_loads, store_load
 from emporium.plans.warehouse import Warehouse
 from emporium.sources.raw import RawTables
-from emporium.sources.store import export_table, read_table, replace_partitions, replace_table
+from emporium.sources.store import CODEC, export_table, read_table, replace_partitions, replace_table
 
 FACTS = ("fct_orders", "fct_order_items")
 ORDER_KEYED = ("shop_orders", "order_items", "order_payments", "order_reviews")
@@ -33,7 +33,8 @@ def stored_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in FACTS:
         return read_table(spark, f"{root}/marts/{name}")
     undated = read_table(spark, f"{root}/marts/{name}_undated")
-    return spark.read.schema(undated.schema).parquet(f"{root}/marts/{name}").select(undated.columns).unionByName(undated)
+    dated = spark.read.schema(undated.schema).parquet(f"{root}/marts/{name}").where("purchase_month IS NOT NULL")
+    return dated.select(undated.columns).unionByName(undated)
 
 
 def _store_followers(spark: SparkSession, root: str) -> None:
@@ -44,17 +45,39 @@ def _store_followers(spark: SparkSession, root: str) -> None:
     replace_table(marts.fct_cohort_retention(marts.cohort_activity(orders)), f"{root}/marts/fct_cohort_retention")
 
 
+def _store_undated(everything: RawTables, root: str) -> None:
+    """Store the rows of both facts that have no purchase month.
+
+    They belong to order rows without a time and to items without an order. These are found first,
+    from the keys alone, and stored: they are few as a rule, and Spark then picks their rows
+    out of the large tables without shuffling these.
+    """
+    timeless = replace_table(everything.shop_orders.where("order_purchase_timestamp IS NULL"), f"{root}/undated_orders")
+    unknown = everything.order_items.select("order_id").distinct().join(everything.shop_orders.select("order_id"), "order_id", "left_anti")
+    ids = replace_table(timeless.select("order_id").unionByName(unknown).distinct(), f"{root}/undated_ids")
+
+    def of(table: str, chosen: DataFrame, key: str = "order_id") -> DataFrame:
+        df, keys = getattr(everything, table), chosen.select(F.col(key).alias("chosen"))
+        return df.join(keys, df[key].eqNullSafe(keys["chosen"]), "left_semi")
+
+    around = {t: of(t, timeless) for t in ORDER_KEYED[1:]}
+    orders = Warehouse(everything.replace(shop_orders=timeless, customers=of("customers", timeless, "customer_id"), **around))
+    replace_table(orders.fct_orders, f"{root}/marts/fct_orders_undated")
+    items = Warehouse(everything.replace(shop_orders=timeless, order_items=of("order_items", ids)))
+    replace_table(items.fct_order_items, f"{root}/marts/fct_order_items_undated")
+
+
 def start_store(first: RawTables, root: str) -> None:
     """Begin a store under ``root`` with a first load, replacing any earlier store there."""
     spark = first.shop_orders.sparkSession
     for name, df in first.items():
-        export_table(df.withColumn("load_id", F.lit("first")), f"{root}/raw_loads/{name}", ("load_id",))
+        export_table(df.withColumn("load_id", F.lit("first")), f"{root}/raw_loads/{name}", ("load_id",), CODEC)
     replace_table(spark.createDataFrame([], "batch string"), f"{root}/ledger")
     wh = Warehouse(stored_loads(spark, root))
     for name in FACTS:
-        fact = wh.relation(name)
-        export_table(fact.where("purchase_month IS NOT NULL"), f"{root}/marts/{name}", ("purchase_month",))
-        replace_table(fact.where("purchase_month IS NULL"), f"{root}/marts/{name}_undated")
+        stored = export_table(wh.relation(name), f"{root}/marts/{name}", ("purchase_month",), CODEC)
+        # Copied from the one folder without a month, which is not read again.
+        replace_table(stored.where("purchase_month IS NULL"), f"{root}/marts/{name}_undated")
     _store_followers(spark, root)
 
 
@@ -84,22 +107,15 @@ def apply_batch(batch: RawTables, root: str, name: str) -> None:
     # The touched orders are read several times.
     touched = replace_table(touched_orders(everything, batch), f"{root}/touched")
     month = month_start("order_purchase_timestamp")
-    # One row per calendar month at most.
+    # One row per calendar month at most, read for both facts.
     months = everything.shop_orders.join(touched, "order_id", "left_semi").select(month.alias("month")).where("month IS NOT NULL").distinct()
+    months = replace_table(months, f"{root}/touched_months")
     orders = everything.shop_orders.join(F.broadcast(months), month == months["month"], "left_semi")
 
-    waiting = _union([stored_mart(spark, root, fact).where("purchase_month IS NULL").select("order_id") for fact in FACTS])
-    # All rows of these orders decide whether they have a month now.
-    undated = waiting.unionByName(touched).distinct()
-
-    def within(ids: DataFrame, chosen: DataFrame) -> Warehouse:
-        return Warehouse(everything.replace(shop_orders=chosen, **{t: getattr(everything, t).join(ids, "order_id", "left_semi") for t in ORDER_KEYED[1:]}))
-
-    dated = within(orders.select("order_id").distinct(), orders)
-    rest = within(undated, everything.shop_orders.join(undated, "order_id", "left_semi"))
+    # The facts join on the order, which leaves out what belongs to other months.
+    dated = Warehouse(everything.replace(shop_orders=orders))
     for fact in FACTS:
         replace_partitions(dated.relation(fact).where("purchase_month IS NOT NULL"), f"{root}/marts/{fact}", ("purchase_month",))
-    for fact in FACTS:
-        replace_table(rest.relation(fact).where("purchase_month IS NULL"), f"{root}/marts/{fact}_undated")
+    _store_undated(everything, root)
     _store_followers(spark, root)
     replace_table(ledger.unionByName(spark.createDataFrame([(name,)], "batch string")), f"{root}/ledger")

@@ -23,6 +23,9 @@ CONCURRENT_WRITES = 8
 
 SLOTS = ("slot-a", "slot-b")
 
+# Ids are long texts of few different characters: zstd stores them in about half the room of the default codec.
+CODEC = "zstd"
+
 
 def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """When each slot of a table was completed (0: not complete), latest first."""
@@ -38,13 +41,13 @@ def _slots(spark: SparkSession, path: str) -> list[tuple[int, str]]:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as the table at ``path`` in place of what it held, and return the stored table."""
     free = _slots(df.sparkSession, path)[-1][1]
-    df.write.mode("overwrite").parquet(f"{path}/{free}")
+    df.write.mode("overwrite").parquet(f"{path}/{free}", compression=CODEC)
     return read_table(df.sparkSession, path, df)
 
 
-def export_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def export_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), codec: str | None = None) -> DataFrame:
     """Write ``df`` to the folder ``path`` itself, replacing its content, for tools that read plain Parquet folders."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -72,7 +75,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...])
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
-        .parquet(path)
+        .parquet(path, compression=CODEC)
     )
 
 

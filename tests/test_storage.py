@@ -260,3 +260,20 @@ def test_a_batch_of_one_month_leaves_the_files_of_others(spark):
     after = files()
     batches.apply_batch(shop, root, "february")
     assert files() == after
+
+
+def test_order_totals_shuffle_items_once(spark, odd_raw):
+    plan = Warehouse(odd_raw).order_items_agg._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan and plan.count("HashAggregate") == 2
+
+
+def test_an_order_without_a_time_stays_undated_through_batches(spark):
+    """One order has a dated row and one without a time; its items belong to both."""
+    root, shop = fresh(), make_raw(spark, GOLDEN)
+    timeless = shop.shop_orders.where("order_id = 'o1'").withColumn("order_purchase_timestamp", F.lit(None).cast("timestamp_ntz"))
+    none = {n: df.limit(0) for n, df in shop.items()}
+    batches.start_store(shop, root)
+    batches.apply_batch(RawTables.from_mapping(none | {"shop_orders": timeless}), root, "timeless")
+    wh = Warehouse(shop.replace(shop_orders=shop.shop_orders.unionByName(timeless)))
+    for name in ("fct_orders", "fct_order_items"):
+        assert sorted_rows(batches.stored_mart(spark, root, name).select(wh.relation(name).columns).collect()) == sorted_rows(wh.relation(name).collect()), name
