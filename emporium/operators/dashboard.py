@@ -53,11 +53,15 @@ def executive_scorecard(fct_orders_df: DataFrame, fct_order_items_df: DataFrame)
 
 
 def category_revenue_share(fct_order_items_df: DataFrame) -> DataFrame:
-    """Category measures with each category's share of all revenue and its revenue and margin ranks.
+    """Category measures with each category's share of all revenue and its revenue and margin ranks."""
+    return share_of_categories(metrics.item_measures(delivered(fct_order_items_df), "product_category_name"))
+
+
+def share_of_categories(cats: DataFrame) -> DataFrame:
+    """Shares and ranks from the item measures per category.
 
     The windows span the aggregated category rows only (one per category).
     """
-    cats = metrics.item_measures(delivered(fct_order_items_df), "product_category_name")
     everything = Window.partitionBy()
     out = cats.withColumns(
         {

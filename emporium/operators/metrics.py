@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from emporium.functions.expressions import (
     count_if,
     exact_mean,
+    key_digest,
     money_sum,
     pct,
     ratio,
@@ -31,6 +32,11 @@ ITEM_MEASURES = [
     "items_sold", "orders_count", "net_revenue", "gross_profit", "gross_margin_pct", "avg_item_revenue",
 ]
 
+CUSTOMER_VALUE = [
+    "customer_unique_id", "first_purchase_date", "last_purchase_date", "orders_count",
+    "is_repeat_customer", "customer_lifetime_days", "net_revenue", "avg_order_value",
+]
+
 
 def order_measures(fct_orders_df: DataFrame, *keys: str) -> DataFrame:
     """Order counts, cancellation rate, delivered money sums and AOV per group.
@@ -68,7 +74,7 @@ def item_measures(items: DataFrame, *keys: str, extra: dict | None = None) -> Da
     g = items.groupBy(*keys).agg(
         *[agg.alias(name) for name, agg in (extra or {}).items()],
         F.count(F.lit(1)).alias("items_sold"),
-        F.count_distinct("order_id").alias("orders_count"),
+        F.count_distinct(key_digest("order_id")).alias("orders_count"),
         money_sum("net_item_revenue").alias("net_revenue"),
         money_sum("gross_profit").alias("gross_profit"),
     )
@@ -106,12 +112,16 @@ def monthly_category_performance(fct_order_items_df: DataFrame) -> DataFrame:
 
 
 def monthly_category_share(fct_order_items_df: DataFrame) -> DataFrame:
-    """Each category's share of its month's revenue and its revenue rank in the month.
+    """Each category's share of its month's revenue and its revenue rank in the month."""
+    return share_of_month(item_measures(delivered(fct_order_items_df), "purchase_month", "product_category_name"))
+
+
+def share_of_month(m: DataFrame) -> DataFrame:
+    """Shares and ranks within the month, from the item measures per month and category.
 
     A NULL revenue ranks first, as the highest value. The windows run over
     the aggregated month-and-category rows only.
     """
-    m = item_measures(delivered(fct_order_items_df), "purchase_month", "product_category_name")
     month = Window.partitionBy("purchase_month")
     total = F.sum("net_revenue").over(month).cast("decimal(38,2)")
     rank = F.rank().over(month.orderBy(F.col("net_revenue").desc_nulls_first())).cast("int")
@@ -128,11 +138,12 @@ def customer_value(fct_orders_df: DataFrame) -> DataFrame:
     """Per-person delivered value, with all orders lacking a person as one NULL group."""
     rows = delivered(fct_orders_df)
     g = rows.groupBy("customer_unique_id").agg(*marts.person_measures())
-    g = marts.person_derived(g)
-    return g.select(
-        "customer_unique_id", "first_purchase_date", "last_purchase_date", "orders_count",
-        "is_repeat_customer", "customer_lifetime_days", "net_revenue", "avg_order_value",
-    )
+    return marts.person_derived(g).select(CUSTOMER_VALUE)
+
+
+def customer_value_from_marts(fct_customer_value_df: DataFrame, fct_orders_df: DataFrame) -> DataFrame:
+    """The same rows as ``customer_value``: persons as in their mart, and the group of orders lacking a person."""
+    return fct_customer_value_df.select(CUSTOMER_VALUE).unionByName(customer_value(fct_orders_df.where(F.col("customer_unique_id").isNull())))
 
 
 def repeat_customer_contribution(customer_value_df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.expressions import count_if, pct
+from emporium.functions.expressions import count_if, key_digest, pct
 from emporium.sources.raw import RawTables
 from emporium.sources.schemas import GRAIN_KEYS
 
@@ -35,8 +35,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def _distinct_key(cols: tuple[str, ...]) -> Column:
     """Distinct count of a key; a composite key counts even with NULL parts (NULL equals NULL)."""
     if len(cols) == 1:
-        return F.count_distinct(cols[0])
-    return F.count_distinct(F.struct(*cols))
+        return F.count_distinct(key_digest(cols[0]))
+    return F.count_distinct(F.struct(key_digest(cols[0]), *cols[1:]))
 
 
 def dq_grain_counts(raw: RawTables) -> DataFrame:
@@ -91,9 +91,9 @@ def _orphan_count(child: DataFrame, key: str, parent: DataFrame, parent_key: str
     and left in the join they would all hash to a single task.
     """
     k = F.col(key)
-    parents = parent.select(F.col(parent_key).alias(key))
-    unmatched = child.select(key).where(k.isNotNull()).join(parents, key, "left_anti")
-    orphans = child.select(key).where(k.isNull()).unionByName(unmatched)
+    keys, parents = child.select(key_digest(key).alias(key)), parent.select(key_digest(parent_key).alias(key))
+    unmatched = keys.where(k.isNotNull()).join(parents, key, "left_anti")
+    orphans = keys.where(k.isNull()).unionByName(unmatched)
     return orphans.agg(F.count(F.lit(1)).alias(name))
 
 

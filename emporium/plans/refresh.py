@@ -78,14 +78,16 @@ METRIC_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "monthly_sales": lambda wh: metrics.monthly_sales(wh.fct_orders),
     "category_performance": lambda wh: metrics.category_performance(wh.fct_order_items),
     "monthly_category_performance": lambda wh: metrics.monthly_category_performance(wh.fct_order_items),
-    "monthly_category_share": lambda wh: metrics.monthly_category_share(wh.fct_order_items),
-    "customer_value": lambda wh: metrics.customer_value(wh.fct_orders),
-    "repeat_customer_contribution": lambda wh: metrics.repeat_customer_contribution(
-        metrics.customer_value(wh.fct_orders)
-    ),
+    "customer_value": lambda wh: metrics.customer_value_from_marts(wh.fct_customer_value, wh.fct_orders),
     "cohort_retention": lambda wh: metrics.cohort_retention(wh.customer_orders),
 }
 
+# Metrics that follow from another one as stored, so that the facts are not grouped again.
+FOLLOWING_METRICS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "monthly_category_share": ("monthly_category_performance", metrics.share_of_month),
+    "repeat_customer_contribution": ("customer_value", metrics.repeat_customer_contribution),
+}
+
 DASHBOARD_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "executive_scorecard": lambda wh: dashboard.executive_scorecard(wh.fct_orders, wh.fct_order_items),
     "category_revenue_share": lambda wh: dashboard.category_revenue_share(wh.fct_order_items),
@@ -103,14 +105,13 @@ DASHBOARD_SETS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
-def _store_sets(wh: Warehouse, sets: dict[str, Callable[[Warehouse], DataFrame]], folder: str, label: str) -> DataFrame:
-    frames = {f"{folder}/{name}": build(wh) for name, build in sets.items()}
-    stored = replace_tables(frames)
-    counts = [
-        row_count(stored[f"{folder}/{name}"], **{label: name}).withColumnRenamed("rows", "row_count")
-        for name in sets
-    ]
-    return _union(counts)
+def _store_sets(frames: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    stored = replace_tables({f"{folder}/{name}": df for name, df in frames.items()})
+    return {name: stored[f"{folder}/{name}"] for name in frames}
+
+
+def _set_counts(stored: dict[str, DataFrame], label: str) -> DataFrame:
+    return _union([row_count(df, **{label: name}).withColumnRenamed("rows", "row_count") for name, df in stored.items()])
 
 
 # --- raw layer ----------------------------------------------------------------
@@ -231,12 +232,20 @@ def read_table_session(wh: Warehouse) -> SparkSession:
 
 def metrics_refresh(wh: Warehouse, target: str) -> DataFrame:
     """Store the eight metric result sets under ``target``."""
-    return _store_sets(wh, METRIC_SETS, target, "metric_name")
+    stored = _store_sets({name: build(wh) for name, build in METRIC_SETS.items()}, target)
+    following = _store_sets({name: build(stored[source]) for name, (source, build) in FOLLOWING_METRICS.items()}, target)
+    return _set_counts(stored | following, "metric_name")
+
 
+def dashboard_refresh(wh: Warehouse, target: str, categories: DataFrame | None = None) -> DataFrame:
+    """Store the ten dashboard datasets under ``target``.
 
-def dashboard_refresh(wh: Warehouse, target: str) -> DataFrame:
-    """Store the ten dashboard datasets under ``target``."""
-    return _store_sets(wh, DASHBOARD_SETS, target, "dataset_name")
+    ``categories`` is the stored ``category_performance`` metric, when there is one: category shares then follow from it.
+    """
+    frames = {name: build(wh) for name, build in DASHBOARD_SETS.items()}
+    if categories is not None:
+        frames["category_revenue_share"] = dashboard.share_of_categories(categories)
+    return _set_counts(_store_sets(frames, target), "dataset_name")
 
 
 def mart_export(wh: Warehouse, target: str) -> DataFrame:
@@ -305,7 +314,7 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str, fmt: str = "parq
     data_quality_job(raw, f"{root}/quality")
     wh = stored_marts(Warehouse(raw), f"{root}/marts")
     metrics_refresh(wh, f"{root}/metrics")
-    dashboard_refresh(wh, f"{root}/dashboard")
+    dashboard_refresh(wh, f"{root}/dashboard", read_table(spark, f"{root}/metrics/category_performance"))
     return read_table(spark, f"{root}/metrics/executive_overview")
 
 

@@ -277,3 +277,20 @@ def test_an_order_without_a_time_stays_undated_through_batches(spark):
     wh = Warehouse(shop.replace(shop_orders=shop.shop_orders.unionByName(timeless)))
     for name in ("fct_orders", "fct_order_items"):
         assert sorted_rows(batches.stored_mart(spark, root, name).select(wh.relation(name).columns).collect()) == sorted_rows(wh.relation(name).collect()), name
+
+
+def test_metrics_from_stored_ones_equal_those_from_the_facts(spark, odd_raw):
+    from emporium.operators import dashboard, metrics
+
+    root = fresh()
+    orphaned = odd_raw.replace(customers=odd_raw.customers.where(F.pmod(F.xxhash64("customer_id"), F.lit(4)) != 0))
+    wh = refresh.stored_marts(Warehouse(orphaned), f"{root}/marts")
+    refresh.metrics_refresh(wh, f"{root}/metrics")
+    stored = lambda name: read_table(spark, f"{root}/metrics/{name}")
+    values = metrics.customer_value(wh.fct_orders)
+    assert values.where("customer_unique_id IS NULL").count() == 1
+    assert sorted_rows(stored("customer_value").collect()) == sorted_rows(values.collect())
+    assert sorted_rows(stored("repeat_customer_contribution").collect()) == sorted_rows(metrics.repeat_customer_contribution(values).collect())
+    assert sorted_rows(stored("monthly_category_share").collect()) == sorted_rows(metrics.monthly_category_share(wh.fct_order_items).collect())
+    shares = dashboard.share_of_categories(stored("category_performance"))
+    assert sorted_rows(shares.collect()) == sorted_rows(dashboard.category_revenue_share(wh.fct_order_items).collect())
