@@ -165,6 +165,24 @@ def test_repeated_passages_equal_brute_force(documents, texts):
         assert rows[i].kept_sha256 == hashlib.sha256(kept).hexdigest() and rows[i].carried.n_words == "x"
 
 
+def test_copies_of_a_text_do_not_meet_in_one_task(spark):
+    """Each of three tasks reads a hundred copies; each sends one on, next to the nine chosen ids."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        texts = spark.range(0, 300, 1, 3).selectExpr("id div 300 AS text_id", "repeat('same', 1 + int(id div 300)) AS text")
+        found = suffix_dedup._one_of_each(texts, spark.range(0, 9, 1, 1).selectExpr("id AS text_id", "-id AS ranges").hint("merge"))
+        assert list(map(tuple, found.collect())) == [(0, "same", 0)]
+        plans, sent = [found._jdf.queryExecution().executedPlan()], 0
+        for plan in plans:
+            plans += [plan.children().apply(i) for i in range(plan.children().size())]
+            if plan.nodeName() == "Exchange":
+                sent += plan.metrics().apply("shuffleRecordsWritten").value()
+        assert sent == 3 + 9
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_similar_sets_equal_brute_force(documents, texts, words, percent):
     lower = str.maketrans({c: c + 32 for c in range(65, 91)})
